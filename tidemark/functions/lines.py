@@ -37,22 +37,17 @@ def is_utf8(content: Column) -> Column:
 def split_lines(text: Column) -> Column:
     """Lines of a text without their LF or CRLF endings.
 
-    The empty piece after a final line ending is not a line; empty lines
-    elsewhere are kept so that positions stay true.
+    Splitting at ``\r?\n`` removes exactly one ending per line; a lone CR
+    stays in its line. The empty piece after a final line ending is not a
+    line; empty lines elsewhere are kept so that positions stay true.
     """
-    pieces = F.split(text, "\n", -1)
-    n = F.size(pieces)
-    lines = F.transform(
-        pieces,
-        lambda line, i: F.when((i < n - 1) & line.endswith("\r"),
-                               line.substr(F.lit(1), F.length(line) - 1)).otherwise(line),
-    )
-    return F.when(F.element_at(pieces, -1) == "", F.slice(lines, 1, n - 1)).otherwise(lines)
+    pieces = F.split(text, "\r?\n", -1)
+    return F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
 
 
 def parse_date(field: Column) -> Column:
     """A ``yyyy-MM-dd`` calendar date, else null."""
-    return F.when(field.rlike(DATE_PATTERN), F.try_to_date(field, F.lit("yyyy-MM-dd")))
+    return F.when(field.rlike(DATE_PATTERN), F.try_to_date(field, "yyyy-MM-dd"))
 
 
 def parse_value(field: Column) -> Column:
@@ -78,21 +73,28 @@ def parse_line(line: Column) -> dict[str, Column]:
     return {"obs_date": obs_date, "value": value, "corrupt_record": F.when(corrupt, line)}
 
 
-def validation_reason(content: Column) -> tuple[Column, Column]:
-    """First failed well-formedness rule of a payload (null when valid) and its data line count."""
+def payload_text_lines(content: Column) -> Column:
+    """Lines of a payload after one leading byte order mark is dropped."""
+    return split_lines(decode_utf8(strip_bom(content)))
+
+
+def validation_reason(content: Column, payload_lines: Column) -> tuple[Column, Column]:
+    """First failed well-formedness rule of a payload (null when valid) and its data line count.
+
+    ``payload_lines`` is :func:`payload_text_lines` of ``content``, passed as
+    an already computed column. Rules, in order: ``empty``, ``not_utf8``,
+    ``bad_header``, ``no_rows``, ``bad_line``, ``dates_not_increasing``.
+    """
     body = strip_bom(content)
-    lines = split_lines(decode_utf8(body))
-    rows = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
-    header = F.split(F.element_at(lines, 1), ",", -1)
+    rows = F.slice(payload_lines, 2, F.greatest(F.size(payload_lines) - 1, F.lit(0)))
+    header = F.split(F.element_at(payload_lines, 1), ",", -1)
     header_ok = (F.size(header) == 2) & F.element_at(header, 1).isin(*HEADER_DATE_NAMES)
     bad_line = F.exists(rows, lambda r: ~r.rlike(DATA_LINE_PATTERN)
-                        | F.try_to_date(r.substr(1, 10), F.lit("yyyy-MM-dd")).isNull())
-    dates = F.transform(rows, lambda r: F.try_to_date(r.substr(1, 10), F.lit("yyyy-MM-dd")))
+                        | F.try_to_date(r.substr(1, 10), "yyyy-MM-dd").isNull())
+    dates = F.transform(rows, lambda r: F.try_to_date(r.substr(1, 10), "yyyy-MM-dd"))
+    # Dates (all valid at this point) increase strictly iff they equal their sorted distinct values.
+    not_increasing = F.array_sort(F.array_distinct(dates)) != dates
     n_rows = F.size(rows)
-    not_increasing = F.when(
-        n_rows > 1,
-        F.exists(F.sequence(F.lit(1), n_rows - 1), lambda i: F.get(dates, i) <= F.get(dates, i - 1)),
-    ).otherwise(F.lit(False))
     reason = (F.when(F.length(body) == 0, F.lit("empty"))
               .when(~is_utf8(body), F.lit("not_utf8"))
               .when(~header_ok, F.lit("bad_header"))

@@ -1,17 +1,40 @@
 """Table-level jobs: each reads the service tables below ``root`` and returns a DataFrame.
 
-Every function here has the signature ``(spark, root)``; parameters that a
-job needs beyond the tables take the documented defaults, and the underlying
-operators accept them explicitly.
+Every function here has the signature ``(spark, root)``. Parameters beyond
+the tables take the defaults below; the operators they call accept them
+explicitly. Jobs that write (stores, outboxes, stream sinks) write below a
+new folder under the session's ``spark.checkpoint.dir`` and return what they
+wrote as read back.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.operators import catalog, changes, fingerprint
+from tidemark.operators import (catalog, changes, fingerprint, health, imports, models, payloads, publishing,
+                                revisions, similarity, stats)
+from tidemark.plans import initial, refresh, replay, store
+from tidemark.session import fresh_dir
 from tidemark.sources.tables import Tables
+from tidemark.streaming import alerts, change_stream as change_stream_op, import_status as import_stream
+from tidemark.streaming import incremental, runner, volume
+
+UTC = dt.timezone.utc
+# Point in time for the "as of" reports on the fetch log.
+REPORT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=UTC)
+# Point in time after the whole history, for revision audits and first publication.
+AUDIT_AS_OF = dt.datetime(2027, 2, 1, tzinfo=UTC)
+STALE_DAYS = 90
+LATE_AFTER_HOURS = 1.0
+RUN_ID = 1
+SNAPSHOT_FILES = "snapshots.parquet"
+EVENT_FILES = "import_job_events.parquet"
+
 
+# Settings and catalog
 
 def asset_keys(spark: SparkSession, root: str) -> DataFrame:
     return catalog.asset_keys(Tables(spark, root).asset_sources)
@@ -34,6 +57,8 @@ def product_link_check(spark: SparkSession, root: str) -> DataFrame:
     return catalog.product_link_check(t.data_sets, t.products)
 
 
+# Fingerprints and change detection
+
 def content_md5(spark: SparkSession, root: str) -> DataFrame:
     return fingerprint.content_md5(Tables(spark, root).snapshots)
 
@@ -65,3 +90,317 @@ def select_revision_assets(spark: SparkSession, root: str) -> DataFrame:
 def batch_assets(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return changes.batch_assets(t.snapshots, t.stored_objects)
+
+
+# Revision history
+
+def current_manifest(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return revisions.current_manifest(t.revisions, t.revision_assets)
+
+
+def latest_revision(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return revisions.latest_revision(t.data_sets, t.revisions)
+
+
+def revision_diff(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return revisions.revision_diff(t.revisions, t.revision_assets)
+
+
+def revision_history_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return revisions.revision_history_summary(t.revisions, t.revision_assets)
+
+
+def stuck_revisions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return revisions.stuck_revisions(t.revisions, imports.import_status(t.import_job_events), AUDIT_AS_OF)
+
+
+def redundant_revisions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return revisions.redundant_revisions(t.revisions, t.revision_assets)
+
+
+def comment_date_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return revisions.comment_date_mismatch(Tables(spark, root).revisions)
+
+
+def orphan_objects(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return revisions.orphan_objects(t.stored_objects, t.asset_sources, t.revisions, t.revision_assets)
+
+
+def missing_objects(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return revisions.missing_objects(t.revisions, t.revision_assets, t.stored_objects)
+
+
+def manifest_drift(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return revisions.manifest_drift(t.revisions, t.revision_assets, t.stored_objects)
+
+
+def publish_latency(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return revisions.publish_latency(t.revisions, t.revision_assets, t.snapshots)
+
+
+# Imports and publishing
+
+def import_status(spark: SparkSession, root: str) -> DataFrame:
+    return imports.import_status(Tables(spark, root).import_job_events)
+
+
+def import_job_durations(spark: SparkSession, root: str) -> DataFrame:
+    return imports.import_job_durations(Tables(spark, root).import_job_events)
+
+
+def product_change_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Build the change-set requests and write them as an outbox table."""
+    t = Tables(spark, root)
+    requests = publishing.product_change_sets(t.revisions, t.data_sets, t.products, t.change_set_receipts)
+    path = fresh_dir(spark, "change_set_outbox")
+    requests.write.mode("overwrite").parquet(path)
+    return spark.read.schema(requests.schema).parquet(path)
+
+
+def run_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return publishing.run_outcomes(t.revisions, t.import_job_events, t.data_sets, t.change_set_receipts)
+
+
+def unacknowledged_revisions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return publishing.unacknowledged_revisions(t.revisions, t.data_sets, t.change_set_receipts)
+
+
+def dataset_status_board(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return publishing.dataset_status_board(t.data_sets, t.asset_sources, t.snapshots, t.revisions,
+                                           t.import_job_events, t.change_set_receipts)
+
+
+def initial_publication(spark: SparkSession, root: str) -> DataFrame:
+    """Check never-revised datasets and publish a first revision of each publishable one."""
+    t = Tables(spark, root)
+    report = publishing.initial_publication(t.data_sets, t.asset_sources, t.snapshots, t.revisions, AUDIT_AS_OF)
+    path = fresh_dir(spark, "initial_publication")
+    report.write.mode("overwrite").parquet(f"{path}/report")
+    report = spark.read.schema(report.schema).parquet(f"{path}/report")
+    initial.publish_initial(spark, report, t.asset_sources, t.snapshots, t.data_sets, f"{path}/store",
+                            AUDIT_AS_OF, RUN_ID)
+    return report
+
+
+# Fetch log
+
+def snapshot_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Write the deduplicated fetch log as a table and return it as read back."""
+    deduped = health.snapshot_dedup(Tables(spark, root).snapshots)
+    path = fresh_dir(spark, "snapshot_dedup")
+    deduped.write.mode("overwrite").parquet(path)
+    return spark.read.schema(deduped.schema).parquet(path)
+
+
+def fetch_health(spark: SparkSession, root: str) -> DataFrame:
+    return health.fetch_health(Tables(spark, root).snapshots)
+
+
+def fetch_error_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return health.fetch_error_breakdown(Tables(spark, root).snapshots)
+
+
+def failure_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return health.failure_streaks(Tables(spark, root).snapshots)
+
+
+def late_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return health.late_snapshots(Tables(spark, root).snapshots, LATE_AFTER_HOURS)
+
+
+def latest_good_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return health.latest_good_snapshot(Tables(spark, root).snapshots, REPORT_AS_OF)
+
+
+def source_freshness(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return health.source_freshness(t.asset_sources, t.snapshots, REPORT_AS_OF)
+
+
+def stale_sources(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return health.stale_sources(t.asset_sources, t.snapshots, REPORT_AS_OF, STALE_DAYS)
+
+
+def change_cadence(spark: SparkSession, root: str) -> DataFrame:
+    return health.change_cadence(Tables(spark, root).snapshots)
+
+
+def missed_fetch_weeks(spark: SparkSession, root: str) -> DataFrame:
+    return health.missed_fetch_weeks(Tables(spark, root).snapshots)
+
+
+def weekly_ingest_volume(spark: SparkSession, root: str) -> DataFrame:
+    return health.weekly_ingest_volume(Tables(spark, root).snapshots)
+
+
+def cosmetic_changes(spark: SparkSession, root: str) -> DataFrame:
+    return health.cosmetic_changes(Tables(spark, root).snapshots)
+
+
+def duplicate_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return health.duplicate_payloads(Tables(spark, root).snapshots)
+
+
+# Payload contents
+
+def payload_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Validate every payload and write the invalid ones with their reason to a quarantine table."""
+    snaps = Tables(spark, root).snapshots
+    path = fresh_dir(spark, "quarantine")
+    payloads.quarantine(snaps).write.mode("overwrite").parquet(path)
+    return payloads.payload_validation(snaps)
+
+
+def snapshot_observations(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.snapshot_observations(Tables(spark, root).snapshots)
+
+
+def latest_observations(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.latest_observations(Tables(spark, root).snapshots)
+
+
+def observation_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.observation_restatements(Tables(spark, root).snapshots)
+
+
+def first_release_values(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.first_release_values(Tables(spark, root).snapshots)
+
+
+def series_calendar_check(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return payloads.series_calendar_check(t.asset_sources, t.snapshots)
+
+
+def missing_value_report(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.missing_value_report(Tables(spark, root).snapshots)
+
+
+def payload_size_stats(spark: SparkSession, root: str) -> DataFrame:
+    return stats.payload_size_stats(Tables(spark, root).snapshots)
+
+
+def payload_size_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    return stats.payload_size_quantiles_approx(Tables(spark, root).snapshots)
+
+
+def distinct_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return stats.distinct_payloads(Tables(spark, root).snapshots)
+
+
+def distinct_payloads_approx(spark: SparkSession, root: str) -> DataFrame:
+    return stats.distinct_payloads_approx(Tables(spark, root).snapshots)
+
+
+def near_duplicate_series(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.near_duplicate_series(Tables(spark, root).snapshots)
+
+
+def next_change_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return models.next_change_forecast(t.asset_sources, t.snapshots)
+
+
+def payload_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.payload_anomaly_model(Tables(spark, root).snapshots)
+
+
+# Runs
+
+def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The scheduled run at the first Friday noon after the newest fetch, into a new store."""
+    t = Tables(spark, root)
+    snaps = t.snapshots
+    return refresh.refresh(spark, snaps, t.stored_objects, t.data_sets, t.products, fresh_dir(spark, "store"),
+                           refresh.default_run_at(snaps), RUN_ID)
+
+
+def write_changed_objects(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    snaps = t.snapshots
+    path = fresh_dir(spark, "store")
+    plan = refresh.prepare_run(spark, snaps, t.stored_objects, t.data_sets, path, refresh.default_run_at(snaps), RUN_ID)
+    refresh.write_objects(snaps, plan, path, RUN_ID)
+    return refresh.written_objects(spark, path, RUN_ID)
+
+
+def commit_revisions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    snaps = t.snapshots
+    path = fresh_dir(spark, "store")
+    refresh.refresh(spark, snaps, t.stored_objects, t.data_sets, t.products, path, refresh.default_run_at(snaps), RUN_ID)
+    return refresh.committed_revisions(spark, path, RUN_ID)
+
+
+def resume_interrupted_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Stop a run before its revision rows, run it again, and report the visible revisions."""
+    t = Tables(spark, root)
+    snaps = t.snapshots
+    path = fresh_dir(spark, "store")
+    run_at = refresh.default_run_at(snaps)
+    refresh.refresh(spark, snaps, t.stored_objects, t.data_sets, t.products, path, run_at, RUN_ID,
+                    stop_before_revisions=True)
+    refresh.refresh(spark, snaps, t.stored_objects, t.data_sets, t.products, path, run_at, RUN_ID)
+    revs = store.visible_revisions(spark, path).filter(F.col("run_id") == RUN_ID)
+    assets = store.visible_revision_assets(spark, path).filter(F.col("run_id") == RUN_ID)
+    n_assets = assets.groupBy("revision_id").agg(F.count("*").alias("n_assets"))
+    return (revs.join(n_assets, "revision_id", "left").groupBy("dataset_name")
+            .agg(F.count("*").alias("n_revisions"), F.coalesce(F.sum("n_assets"), F.lit(0)).cast("long").alias("n_assets")))
+
+
+def replay_weekly_runs(spark: SparkSession, root: str) -> DataFrame:
+    return replay.replay_weekly_runs(Tables(spark, root).snapshots)
+
+
+# Streams
+
+def change_stream(spark: SparkSession, root: str) -> DataFrame:
+    path = fresh_dir(spark, "change_stream")
+    stream = runner.read_stream(spark, root, "snapshots", SNAPSHOT_FILES)
+    runner.run_to_parquet(change_stream_op.change_stream(stream), f"{path}/out", f"{path}/checkpoint")
+    return spark.read.parquet(f"{path}/out")
+
+
+def fetch_failure_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
+    path = fresh_dir(spark, "failure_alerts")
+    stream = runner.read_stream(spark, root, "snapshots", SNAPSHOT_FILES)
+    runner.run_to_parquet(alerts.fetch_failure_alerts(stream), f"{path}/out", f"{path}/checkpoint")
+    return spark.read.parquet(f"{path}/out")
+
+
+def ingest_volume_stream(spark: SparkSession, root: str) -> DataFrame:
+    path = fresh_dir(spark, "ingest_volume")
+    stream = runner.read_stream(spark, root, "snapshots", SNAPSHOT_FILES)
+    sink = volume.VolumeTableWriter(spark, f"{path}/table")
+    runner.run_foreach_batch(volume.weekly_volume(stream), sink, f"{path}/checkpoint", "update")
+    return volume.current_volume(spark, f"{path}/table")
+
+
+def import_status_stream(spark: SparkSession, root: str) -> DataFrame:
+    path = fresh_dir(spark, "import_status")
+    stream = runner.read_stream(spark, root, "import_job_events", EVENT_FILES)
+    sink = import_stream.StatusTableWriter(spark, f"{path}/table")
+    runner.run_foreach_batch(import_stream.job_end_updates(stream), sink, f"{path}/checkpoint", "update")
+    return import_stream.current_status(spark, f"{path}/table")
+
+
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    path = fresh_dir(spark, "incremental_refresh")
+    stream = runner.read_stream(spark, root, "snapshots", SNAPSHOT_FILES)
+    handler = incremental.RefreshBatch(spark, f"{path}/store", Tables(spark, root).data_sets)
+    runner.run_foreach_batch(stream, handler, f"{path}/checkpoint")
+    return incremental.key_versions(spark, f"{path}/store")
