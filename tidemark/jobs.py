@@ -404,3 +404,13 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     handler = incremental.RefreshBatch(spark, f"{path}/store", Tables(spark, root).data_sets)
     runner.run_foreach_batch(stream, handler, f"{path}/checkpoint")
     return incremental.key_versions(spark, f"{path}/store")
+
+
+# Reference SQL of the jobs whose parameters are fixed above (DuckDB timestamp literals).
+_REPORT_AS_OF_SQL = "2026-07-01 00:00:00+00"
+_AUDIT_AS_OF_SQL = "2027-02-01 00:00:00+00"
+STUCK_REVISIONS_SQL = revisions.stuck_revisions_sql(_AUDIT_AS_OF_SQL)
+INITIAL_PUBLICATION_SQL = publishing.initial_publication_sql(_AUDIT_AS_OF_SQL)
+LATEST_GOOD_SNAPSHOT_SQL = health.latest_good_snapshot_sql(_REPORT_AS_OF_SQL)
+SOURCE_FRESHNESS_SQL = health.source_freshness_sql(_REPORT_AS_OF_SQL)
+STALE_SOURCES_SQL = health.stale_sources_sql(_REPORT_AS_OF_SQL, STALE_DAYS)

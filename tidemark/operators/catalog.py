@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import keys
+from tidemark.operators import sql_fragments as _sql
 
 # Publishing limits, inclusive: a dataset name of exactly 53 characters and a
 # product name of exactly 72 characters pass.
@@ -75,3 +76,45 @@ def product_link_check(data_sets: DataFrame, products: DataFrame) -> DataFrame:
              .when(n == 0, F.lit("unused_product"))
              .when(n > 1, F.lit("shared_product")))
     return joined.select("product_id", n.alias("n_datasets"), in_products.alias("in_products"), issue.alias("issue"))
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what each query returns.
+ASSET_KEYS_SQL = f"""
+SELECT source_id, dataset_name, {_sql.object_name()} AS object_name, {_sql.object_key()} AS object_key
+FROM asset_sources"""
+
+VALIDITY_CTE = """validity AS (
+    SELECT dataset_name, dataset_id, violations, len(violations) = 0 AS is_valid FROM (
+        SELECT dataset_name, dataset_id, list_filter([
+            CASE WHEN bucket IS NULL OR bucket = '' THEN 'empty_bucket' END,
+            CASE WHEN dataset_name = '' THEN 'empty_dataset_name' END,
+            CASE WHEN dataset_id IS NULL OR dataset_id = '' THEN 'bad_dataset_arn' END,
+            CASE WHEN product_id IS NULL OR product_id = '' THEN 'empty_product_id' END,
+            CASE WHEN length(dataset_name) > 53 THEN 'dataset_name_too_long' END,
+            CASE WHEN length(product_name) > 72 THEN 'product_name_too_long' END], lambda x: x IS NOT NULL) AS violations
+        FROM (SELECT *, CASE WHEN strpos(dataset_arn, '/') > 0
+                             THEN substr(dataset_arn, strpos(dataset_arn, '/') + 1) END AS dataset_id FROM data_sets)))"""
+
+VALIDATE_DATA_SETS_SQL = f"""
+WITH {VALIDITY_CTE}
+SELECT dataset_name, dataset_id, violations, is_valid FROM validity"""
+
+KEY_COLLISIONS_SQL = f"""
+WITH k AS (SELECT source_id, bucket, {_sql.object_key()} AS object_key FROM asset_sources)
+SELECT bucket, object_key, count(DISTINCT source_id)::BIGINT AS n_sources, list_sort(list(DISTINCT source_id)) AS source_ids
+FROM k GROUP BY bucket, object_key HAVING count(DISTINCT source_id) >= 2"""
+
+SHARED_SOURCE_URLS_SQL = """
+SELECT url, count(*)::BIGINT AS n_sources, list_sort(list(source_id)) AS source_ids,
+       list_sort(list(DISTINCT dataset_name)) AS datasets
+FROM asset_sources GROUP BY url HAVING count(*) >= 2"""
+
+PRODUCT_LINK_CHECK_SQL = """
+WITH used AS (
+    SELECT product_id, count(*)::BIGINT AS n FROM data_sets
+    WHERE product_id IS NOT NULL AND product_id <> '' AND product_id <> 'blank' GROUP BY product_id),
+ids AS (SELECT product_id FROM used UNION SELECT product_id FROM products)
+SELECT i.product_id, coalesce(u.n, 0)::BIGINT AS n_datasets, p.product_id IS NOT NULL AS in_products,
+       CASE WHEN p.product_id IS NULL THEN 'missing_product' WHEN coalesce(u.n, 0) = 0 THEN 'unused_product'
+            WHEN u.n > 1 THEN 'shared_product' END AS issue
+FROM ids i LEFT JOIN used u USING (product_id) LEFT JOIN (SELECT DISTINCT product_id FROM products) p USING (product_id)"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import digests
 from tidemark.operators import fetch_log, fingerprint, ranking
+from tidemark.operators import sql_fragments as _sql
 
 IMPORT_BATCH_SIZE = 100
 
@@ -105,3 +106,28 @@ def batch_assets(snapshots: DataFrame, stored_objects: DataFrame, size: int = IM
     """Import batches of each revision's asset list."""
     assets = select_revision_assets(snapshots, stored_objects, part_size)
     return batch_numbers(assets, size).select("dataset_name", "source_id", "object_key", "job_num", "total_jobs")
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what each query returns.
+DETECT_CHANGES_SQL = f"""
+WITH {_sql.STATUS_CTE}
+SELECT fetch_id, dataset_name, object_key, md5, status, status IN ('new', 'modified') AS has_changes FROM status"""
+
+CHANGE_SUMMARY_SQL = f"""
+WITH {_sql.LATEST_STATUS_CTE}
+SELECT dataset_name, n_assets, n_changed, n_failed, n_changed > 0 AND n_failed = 0 AS needs_revision FROM summary"""
+
+SELECT_REVISION_ASSETS_SQL = f"""
+WITH {_sql.LATEST_STATUS_CTE}
+SELECT l.dataset_name, l.source_id, l.bucket, l.object_key, l.md5, l.status
+FROM latest l JOIN summary s USING (dataset_name) WHERE s.n_changed > 0 AND s.n_failed = 0"""
+
+BATCH_ASSETS_SQL = f"""
+WITH {_sql.LATEST_STATUS_CTE},
+assets AS (
+    SELECT l.dataset_name, l.source_id, l.object_key,
+           row_number() OVER (PARTITION BY l.dataset_name ORDER BY l.object_key COLLATE "C", l.source_id) AS rnk,
+           count(*) OVER (PARTITION BY l.dataset_name) AS n
+    FROM latest l JOIN summary s USING (dataset_name) WHERE s.n_changed > 0 AND s.n_failed = 0)
+SELECT dataset_name, source_id, object_key, ((rnk - 1) // 100 + 1)::INT AS job_num, ceil(n / 100)::INT AS total_jobs
+FROM assets"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import digests
 from tidemark.operators import fetch_log
+from tidemark.operators import sql_fragments as _sql
 
 
 def content_md5(snapshots: DataFrame) -> DataFrame:
@@ -39,3 +40,22 @@ def verify_etags(snapshots: DataFrame, stored_objects: DataFrame,
     tag = F.col("tag")
     return joined.select("fetch_id", "object_key", digests.tag_kind(tag).alias("etag_kind"),
                          digests.tag_differs(tag, F.col("md5"), F.col("multipart_etag")).alias("differs"))
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what each query returns.
+CONTENT_MD5_SQL = """
+SELECT DISTINCT fetch_id, md5(content) AS md5, octet_length(content)::BIGINT AS size
+FROM snapshots WHERE content IS NOT NULL"""
+
+MULTIPART_ETAG_SQL = f"""
+SELECT DISTINCT fetch_id, {_sql.multipart()} AS multipart_etag, ceil(octet_length(content) / 8388608)::INT AS n_parts
+FROM snapshots WHERE content IS NOT NULL"""
+
+VERIFY_ETAGS_SQL = f"""
+WITH {_sql.FETCHES_CTE}
+SELECT f.fetch_id, f.object_key,
+       CASE WHEN contains(s.tag, '-') THEN 'multipart' ELSE 'md5' END AS etag_kind,
+       CASE WHEN contains(s.tag, '-') THEN s.tag <> f.multipart_etag ELSE s.tag <> f.md5 END AS differs
+FROM fetches f JOIN (SELECT bucket, object_key, {_sql.unquote('etag')} AS tag FROM stored_objects) s
+  USING (bucket, object_key)
+WHERE NOT f.failed"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import calendar, lines
 from tidemark.operators import fetch_log
+from tidemark.operators import sql_fragments as _sql
 
 HOUR_MICROS = 3_600_000_000
 
@@ -186,3 +187,110 @@ def duplicate_payloads(snapshots: DataFrame) -> DataFrame:
                  F.sort_array(F.collect_set("source_id")).alias("source_ids"))
             .filter(F.col("n_sources") >= 2)
             .select("md5", "size", "n_sources", "n_fetches", "source_ids"))
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what each query returns.
+SNAPSHOT_DEDUP_SQL = """
+SELECT DISTINCT ON (fetch_id) fetch_id, source_id, dataset_name, asset_name, bucket, url, fetched_at, landed_at,
+       attempts, http_status, error, content
+FROM snapshots ORDER BY fetch_id"""
+
+FETCH_HEALTH_SQL = f"""
+WITH {_sql.FETCHES_CTE}
+SELECT source_id, count(*)::BIGINT AS n_fetches, count(*) FILTER (WHERE failed)::BIGINT AS n_failed,
+       count(*) FILTER (WHERE NOT failed AND attempts > 1)::BIGINT AS n_retried, max(attempts) AS max_attempts,
+       (count(*) FILTER (WHERE failed)) / count(*) AS failure_rate,
+       last(error ORDER BY fetched_at, fetch_id) FILTER (WHERE failed) AS last_error
+FROM fetches GROUP BY source_id"""
+
+FETCH_ERROR_BREAKDOWN_SQL = f"""
+WITH {_sql.FETCHES_CTE}
+SELECT {_sql.week('fetched_at')} AS week, http_status, error, count(*)::BIGINT AS n_fetches,
+       count(DISTINCT source_id)::BIGINT AS n_sources
+FROM fetches WHERE error IS NOT NULL GROUP BY ALL"""
+
+FAILURE_STREAKS_SQL = f"""
+WITH {_sql.FETCHES_CTE},
+m AS (
+    SELECT fetch_id, source_id, fetched_at, failed,
+           sum(CASE WHEN failed THEN 0 ELSE 1 END) OVER w AS grp, lead(fetched_at) OVER w AS next_at
+    FROM fetches WINDOW w AS (PARTITION BY source_id ORDER BY fetched_at, fetch_id))
+SELECT source_id, first(fetch_id ORDER BY fetched_at, fetch_id) AS first_fetch_id, min(fetched_at) AS started_at,
+       max(fetched_at) AS ended_at, count(*)::BIGINT AS n_failed,
+       last(next_at ORDER BY fetched_at, fetch_id) AS recovered_at
+FROM m WHERE failed GROUP BY source_id, grp"""
+
+LATE_SNAPSHOTS_SQL = f"""
+WITH {_sql.FETCHES_CTE}
+SELECT f.fetch_id, f.source_id, f.fetched_at, f.landed_at,
+       floor((epoch_us(f.landed_at) - epoch_us(f.fetched_at)) / 1000000)::BIGINT AS delay_seconds,
+       EXISTS (SELECT 1 FROM fetches g WHERE g.source_id = f.source_id AND g.fetched_at > f.fetched_at
+                                        AND g.landed_at < f.landed_at) AS superseded
+FROM fetches f WHERE epoch_us(f.landed_at) - epoch_us(f.fetched_at) > 3600000000"""
+
+
+def latest_good_snapshot_sql(as_of_literal: str) -> str:
+    return f"""
+WITH {_sql.FETCHES_CTE}
+SELECT source_id, fetch_id, fetched_at, md5, size FROM fetches
+WHERE NOT failed AND fetched_at <= TIMESTAMPTZ '{as_of_literal}' AND landed_at <= TIMESTAMPTZ '{as_of_literal}'
+QUALIFY row_number() OVER (PARTITION BY source_id ORDER BY fetched_at DESC, fetch_id DESC) = 1"""
+
+
+def source_freshness_sql(as_of_literal: str) -> str:
+    known = f"(SELECT * FROM snapshots WHERE fetched_at <= TIMESTAMPTZ '{as_of_literal}')"
+    return f"""
+WITH {_sql.change_points_cte(known)},
+agg AS (SELECT source_id, max(fetched_at) AS last_fetch_at, max(fetched_at) FILTER (WHERE NOT failed) AS last_success_at
+        FROM fetches GROUP BY source_id),
+chg AS (SELECT source_id, max(fetched_at) AS last_change_at FROM points WHERE changed GROUP BY source_id)
+SELECT a.source_id, g.last_fetch_at, g.last_success_at, c.last_change_at,
+       (epoch_us(TIMESTAMPTZ '{as_of_literal}') - epoch_us(c.last_change_at)) / 86400000000.0 AS days_since_change
+FROM asset_sources a LEFT JOIN agg g USING (source_id) LEFT JOIN chg c USING (source_id)"""
+
+
+def stale_sources_sql(as_of_literal: str, stale_days: int) -> str:
+    known = f"(SELECT * FROM snapshots WHERE fetched_at <= TIMESTAMPTZ '{as_of_literal}')"
+    return f"""
+WITH {_sql.change_points_cte(known)},
+chg AS (SELECT source_id, max(fetched_at) AS last_change_at FROM points WHERE changed GROUP BY source_id),
+recent AS (SELECT DISTINCT source_id FROM fetches
+           WHERE NOT failed AND fetched_at > TIMESTAMPTZ '{as_of_literal}' - INTERVAL 14 DAY)
+SELECT c.source_id, a.frequency, c.last_change_at,
+       (SELECT count(DISTINCT fetch_id) FROM fetches f
+        WHERE f.source_id = c.source_id AND NOT f.failed AND f.fetched_at > c.last_change_at)::BIGINT AS n_unchanged
+FROM chg c LEFT JOIN asset_sources a USING (source_id)
+WHERE c.source_id IN (SELECT source_id FROM recent)
+  AND c.last_change_at <= TIMESTAMPTZ '{as_of_literal}' - INTERVAL {stale_days} DAY"""
+
+
+CHANGE_CADENCE_SQL = f"""
+WITH {_sql.CHANGE_POINTS_CTE},
+ch AS (SELECT source_id, (epoch_us(fetched_at) - epoch_us(lag(fetched_at) OVER
+                          (PARTITION BY source_id ORDER BY fetched_at, fetch_id))) / 86400000000.0 AS gap
+       FROM points WHERE changed),
+agg AS (SELECT source_id, count(*) AS n, median(gap) AS median_days, min(gap) AS min_days, max(gap) AS max_days
+        FROM ch GROUP BY source_id)
+SELECT s.source_id, coalesce(a.n, 0)::BIGINT AS n_changes, a.median_days, a.min_days, a.max_days
+FROM (SELECT DISTINCT source_id FROM points) s LEFT JOIN agg a USING (source_id)"""
+
+MISSED_FETCH_WEEKS_SQL = f"""
+WITH {_sql.FETCHES_CTE},
+w AS (SELECT DISTINCT source_id, {_sql.week('fetched_at')} AS wk FROM fetches),
+r AS (SELECT source_id, min(wk) AS lo, max(wk) AS hi FROM w GROUP BY source_id),
+g AS (SELECT source_id, lo, hi, unnest(generate_series(lo::TIMESTAMP, hi::TIMESTAMP, INTERVAL 7 DAY))::DATE AS wk FROM r)
+SELECT g.source_id, g.wk AS week FROM g
+WHERE g.wk > g.lo AND g.wk < g.hi AND NOT EXISTS (SELECT 1 FROM w WHERE w.source_id = g.source_id AND w.wk = g.wk)"""
+
+WEEKLY_INGEST_VOLUME_SQL = f"""
+WITH {_sql.CHANGE_POINTS_CTE}
+SELECT {_sql.week('f.fetched_at')} AS week, f.dataset_name, count(*)::BIGINT AS n_fetches,
+       count(*) FILTER (WHERE f.failed)::BIGINT AS n_failed, coalesce(sum(f.size), 0)::BIGINT AS bytes,
+       count(*) FILTER (WHERE p.changed)::BIGINT AS n_changed
+FROM fetches f LEFT JOIN points p USING (fetch_id) GROUP BY ALL"""
+
+DUPLICATE_PAYLOADS_SQL = f"""
+WITH {_sql.FETCHES_CTE}
+SELECT md5, size, count(DISTINCT source_id)::BIGINT AS n_sources, count(*)::BIGINT AS n_fetches,
+       list_sort(list(DISTINCT source_id)) AS source_ids
+FROM fetches WHERE NOT failed GROUP BY md5, size HAVING count(DISTINCT source_id) >= 2"""

@@ -54,3 +54,31 @@ def import_job_durations(events: DataFrame) -> DataFrame:
     ends = job_end_events(events)
     return ends.select("job_id", "revision_id", "first_seen_at", "end_state", "ended_at", "n_polls",
                        calendar.seconds_between(F.col("first_seen_at"), F.col("ended_at")).alias("duration_seconds"))
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what each query returns.
+IMPORT_STATUS_CTE = """ev AS (SELECT DISTINCT ON (event_id) * FROM import_job_events ORDER BY event_id),
+job_ends AS (
+    SELECT job_id, state AS end_state, observed_at AS ended_at FROM ev WHERE state IN ('COMPLETED', 'ERROR')
+    QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY seq, event_id) = 1),
+import_state AS (
+    SELECT revision_id, n_jobs, n_completed, n_failed, n_pending,
+           CASE WHEN n_failed > 0 THEN 'failed' WHEN n_completed = n_jobs THEN 'complete' ELSE 'pending' END AS state
+    FROM (SELECT jr.revision_id, count(DISTINCT jr.job_id)::BIGINT AS n_jobs,
+                 count(*) FILTER (WHERE e.end_state = 'COMPLETED')::BIGINT AS n_completed,
+                 count(*) FILTER (WHERE e.end_state = 'ERROR')::BIGINT AS n_failed,
+                 count(*) FILTER (WHERE e.end_state IS NULL)::BIGINT AS n_pending
+          FROM (SELECT DISTINCT revision_id, job_id FROM ev) jr LEFT JOIN job_ends e USING (job_id)
+          GROUP BY jr.revision_id))"""
+
+IMPORT_STATUS_SQL = f"""
+WITH {IMPORT_STATUS_CTE}
+SELECT * FROM import_state"""
+
+IMPORT_JOB_DURATIONS_SQL = f"""
+WITH {IMPORT_STATUS_CTE}
+SELECT j.job_id, j.revision_id, j.first_seen_at, e.end_state, e.ended_at, j.n_polls,
+       (epoch_us(e.ended_at) - epoch_us(j.first_seen_at)) / 1000000.0 AS duration_seconds
+FROM (SELECT job_id, min(revision_id) AS revision_id, min(observed_at) AS first_seen_at, count(*)::BIGINT AS n_polls
+      FROM ev GROUP BY job_id) j
+LEFT JOIN job_ends e USING (job_id)"""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import keys
 from tidemark.operators import catalog, fetch_log, imports, revisions as revs
+from tidemark.operators import sql_fragments as _sql
+from tidemark.operators.imports import IMPORT_STATUS_CTE
 
 CHANGE_TYPE = "AddRevisions"
 
@@ -114,3 +116,76 @@ def initial_publication(data_sets: DataFrame, asset_sources: DataFrame, snapshot
                       "settings_valid", publishable.alias("publishable"),
                       F.when(publishable, F.ceil(n_keys / F.lit(100))).otherwise(F.lit(0)).cast("long")
                       .alias("n_import_jobs"))
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what each query returns.
+_LINKED = "d.product_id IS NOT NULL AND d.product_id <> '' AND d.product_id <> 'blank'"
+_ACCEPTED = ("(SELECT DISTINCT revision_id FROM change_set_receipts "
+             "WHERE change_set_id IS NOT NULL AND change_set_id <> '')")
+
+PRODUCT_CHANGE_SETS_SQL = f"""
+SELECT r.revision_id, 'AddRevisions' AS change_type, p.entity_identifier, p.entity_type,
+       '{{"DataSetArn":' || to_json(d.dataset_arn) || ',"RevisionArns":[' || to_json(r.revision_arn) || ']}}' AS details
+FROM revisions r JOIN data_sets d USING (dataset_name) JOIN products p ON p.product_id = d.product_id
+WHERE r.finalized AND {_LINKED} AND r.revision_id NOT IN {_ACCEPTED}"""
+
+OUTCOMES_CTE = f"""{IMPORT_STATUS_CTE},
+outcomes AS (
+    SELECT r.revision_id, r.dataset_name,
+           CASE WHEN s.state = 'failed' THEN 'import_failed' WHEN NOT r.finalized THEN 'not_finalized'
+                WHEN d.dataset_name IS NULL OR d.product_id IS NULL OR d.product_id IN ('', 'blank') THEN 'initial_revision'
+                WHEN r.revision_id IN {_ACCEPTED} THEN 'published' ELSE 'publish_failed' END AS outcome
+    FROM revisions r LEFT JOIN import_state s USING (revision_id) LEFT JOIN data_sets d USING (dataset_name))"""
+
+RUN_OUTCOMES_SQL = f"""
+WITH {OUTCOMES_CTE}
+SELECT revision_id, dataset_name, outcome,
+       CASE outcome WHEN 'not_finalized' THEN 500 WHEN 'published' THEN 200 WHEN 'publish_failed' THEN 500 END::INT
+       AS status_code
+FROM outcomes"""
+
+UNACKNOWLEDGED_REVISIONS_SQL = f"""
+SELECT r.revision_id, r.dataset_name, r.created_at, coalesce(c.n, 0)::BIGINT AS n_receipts, coalesce(c.n, 0) > 0 AS refused
+FROM revisions r JOIN data_sets d USING (dataset_name)
+LEFT JOIN (SELECT revision_id, count(*) AS n FROM change_set_receipts GROUP BY revision_id) c USING (revision_id)
+WHERE r.finalized AND {_LINKED} AND r.revision_id NOT IN {_ACCEPTED}"""
+
+DATASET_STATUS_BOARD_SQL = f"""
+WITH {catalog.VALIDITY_CTE}, {_sql.FETCHES_CTE}, {OUTCOMES_CTE},
+latest_fetch AS (
+    SELECT * FROM fetches
+    QUALIFY row_number() OVER (PARTITION BY source_id ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+newest AS (
+    SELECT dataset_name, revision_id, finalized FROM revisions
+    QUALIFY row_number() OVER (PARTITION BY dataset_name ORDER BY created_at DESC, revision_id DESC) = 1)
+SELECT d.dataset_name, v.is_valid,
+       (SELECT count(*) FROM asset_sources a WHERE a.dataset_name = d.dataset_name)::BIGINT AS n_sources,
+       (SELECT max(fetched_at) FROM fetches f WHERE f.dataset_name = d.dataset_name) AS last_fetch_at,
+       (SELECT count(DISTINCT source_id) FROM latest_fetch l WHERE l.dataset_name = d.dataset_name AND l.failed)::BIGINT
+       AS n_failing,
+       n.revision_id AS latest_revision_id, n.finalized AS latest_finalized, o.outcome AS latest_outcome
+FROM data_sets d LEFT JOIN validity v USING (dataset_name) LEFT JOIN newest n USING (dataset_name)
+LEFT JOIN outcomes o ON o.revision_id = n.revision_id"""
+
+
+def initial_publication_sql(as_of_literal: str) -> str:
+    """Reference SQL of :func:`initial_publication` at a timestamp literal."""
+    return f"""
+WITH {catalog.VALIDITY_CTE},
+fresh AS (SELECT dataset_name FROM data_sets WHERE dataset_name NOT IN (SELECT dataset_name FROM revisions)),
+ready AS (SELECT DISTINCT source_id FROM snapshots
+          WHERE content IS NOT NULL AND fetched_at <= TIMESTAMPTZ '{as_of_literal}'),
+src AS (SELECT a.dataset_name, a.source_id, {_sql.object_key('a.dataset_name', 'a.asset_name')} AS object_key,
+               r.source_id IS NOT NULL AS is_ready
+        FROM asset_sources a LEFT JOIN ready r USING (source_id)),
+agg AS (SELECT dataset_name, count(*) AS n_sources, count(*) FILTER (WHERE is_ready) AS n_ready,
+               count(DISTINCT CASE WHEN is_ready THEN object_key END) AS n_keys
+        FROM src GROUP BY dataset_name),
+out AS (
+    SELECT f.dataset_name, coalesce(a.n_sources, 0)::BIGINT AS n_sources, coalesce(a.n_ready, 0)::BIGINT AS n_ready,
+           coalesce(a.n_keys, 0)::BIGINT AS n_keys, v.is_valid AS settings_valid
+    FROM fresh f LEFT JOIN agg a USING (dataset_name) LEFT JOIN validity v USING (dataset_name))
+SELECT *, settings_valid AND n_sources > 0 AND n_ready = n_sources AND n_keys = n_ready AS publishable,
+       (CASE WHEN settings_valid AND n_sources > 0 AND n_ready = n_sources AND n_keys = n_ready
+             THEN ceil(n_keys / 100) ELSE 0 END)::BIGINT AS n_import_jobs
+FROM out"""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import calendar, digests, keys
 from tidemark.operators import fetch_log
+from tidemark.operators import sql_fragments as _sql
+from tidemark.operators.imports import IMPORT_STATUS_CTE
 
 COMMENT_PREFIX = "Revision Updates v"
 COMMENT_PATTERN = r"^Revision Updates v(\d{4}-\d{2}-\d{2})$"
@@ -181,3 +183,134 @@ def publish_latency(revisions: DataFrame, revision_assets: DataFrame, snapshots:
     return matched.select("asset_id", "revision_id", "first_seen_at",
                           (calendar.seconds_between(F.col("first_seen_at"), F.col("created_at")) / 3600.0)
                           .alias("latency_hours"))
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what each query returns.
+NEWEST_FINALIZED_CTE = """newest AS (
+    SELECT * FROM revisions WHERE finalized
+    QUALIFY row_number() OVER (PARTITION BY dataset_name ORDER BY created_at DESC, revision_id DESC) = 1),
+manifest AS (
+    SELECT a.asset_id, n.dataset_name, n.revision_id, a.bucket, a.object_key, a.etag, n.created_at AS revision_created_at
+    FROM revision_assets a JOIN newest n USING (revision_id))"""
+
+FINALIZED_PAIRS_CTE = """pairs AS (
+    SELECT * FROM (
+        SELECT revision_id, dataset_name,
+               lag(revision_id) OVER (PARTITION BY dataset_name ORDER BY created_at, revision_id) AS prev_revision_id
+        FROM revisions WHERE finalized)
+    WHERE prev_revision_id IS NOT NULL)"""
+
+CURRENT_MANIFEST_SQL = f"""
+WITH {NEWEST_FINALIZED_CTE}
+SELECT asset_id, dataset_name, revision_id, bucket, object_key, etag FROM manifest"""
+
+LATEST_REVISION_SQL = """
+WITH newest AS (
+    SELECT dataset_name, revision_id, finalized FROM revisions
+    QUALIFY row_number() OVER (PARTITION BY dataset_name ORDER BY created_at DESC, revision_id DESC) = 1)
+SELECT d.dataset_name, n.revision_id, n.finalized, coalesce(n.finalized, false) AS ok
+FROM data_sets d LEFT JOIN newest n USING (dataset_name)"""
+
+REVISION_DIFF_SQL = f"""
+WITH {FINALIZED_PAIRS_CTE},
+content AS (SELECT revision_id, bucket, object_key, min(etag) AS etag FROM revision_assets GROUP BY ALL),
+cur AS (SELECT p.revision_id, p.prev_revision_id, p.dataset_name, c.bucket, c.object_key, c.etag
+        FROM pairs p JOIN content c USING (revision_id)),
+old AS (SELECT p.revision_id, p.prev_revision_id, p.dataset_name, c.bucket, c.object_key, c.etag
+        FROM pairs p JOIN content c ON c.revision_id = p.prev_revision_id)
+SELECT coalesce(cur.revision_id, old.revision_id) AS revision_id,
+       coalesce(cur.prev_revision_id, old.prev_revision_id) AS prev_revision_id,
+       coalesce(cur.dataset_name, old.dataset_name) AS dataset_name,
+       coalesce(cur.bucket, old.bucket) AS bucket, coalesce(cur.object_key, old.object_key) AS object_key,
+       CASE WHEN old.etag IS NULL THEN 'added' WHEN cur.etag IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM cur FULL JOIN old
+  ON cur.revision_id = old.revision_id AND cur.bucket = old.bucket AND cur.object_key = old.object_key
+WHERE old.etag IS NULL OR cur.etag IS NULL OR cur.etag <> old.etag"""
+
+REVISION_HISTORY_SUMMARY_SQL = """
+WITH last_final AS (
+    SELECT dataset_name, revision_id AS last_finalized_id FROM revisions WHERE finalized
+    QUALIFY row_number() OVER (PARTITION BY dataset_name ORDER BY created_at DESC, revision_id DESC) = 1),
+s AS (
+    SELECT dataset_name, count(*)::BIGINT AS n_revisions, count(*) FILTER (WHERE finalized)::BIGINT AS n_finalized,
+           count(*) FILTER (WHERE NOT finalized)::BIGINT AS n_unfinalized, min(created_at) AS first_created_at,
+           max(created_at) AS last_created_at
+    FROM revisions GROUP BY dataset_name)
+SELECT s.*, l.last_finalized_id,
+       CASE WHEN l.last_finalized_id IS NOT NULL
+            THEN (SELECT count(*) FROM revision_assets a WHERE a.revision_id = l.last_finalized_id) END::BIGINT
+       AS n_assets_last
+FROM s LEFT JOIN last_final l USING (dataset_name)"""
+
+
+def stuck_revisions_sql(as_of_literal: str) -> str:
+    """Reference SQL of :func:`stuck_revisions` at a timestamp literal such as ``2027-02-01 00:00:00+00``."""
+    return f"""
+WITH {IMPORT_STATUS_CTE},
+last_final AS (
+    SELECT dataset_name, created_at AS lf_at, revision_id AS lf_id FROM revisions WHERE finalized
+    QUALIFY row_number() OVER (PARTITION BY dataset_name ORDER BY created_at DESC, revision_id DESC) = 1)
+SELECT r.revision_id, r.dataset_name, r.created_at, s.state AS import_state,
+       (epoch_us(TIMESTAMPTZ '{as_of_literal}') - epoch_us(r.created_at)) / 86400000000.0 AS age_days
+FROM revisions r LEFT JOIN last_final l USING (dataset_name) LEFT JOIN import_state s USING (revision_id)
+WHERE NOT r.finalized AND r.created_at <= TIMESTAMPTZ '{as_of_literal}' - INTERVAL 1 DAY
+  AND (l.lf_at IS NULL OR r.created_at > l.lf_at OR (r.created_at = l.lf_at AND r.revision_id > l.lf_id))"""
+
+
+REDUNDANT_REVISIONS_SQL = f"""
+WITH {FINALIZED_PAIRS_CTE},
+e AS (SELECT revision_id, bucket, object_key, {_sql.unquote('etag')} AS tag, count(*) AS n
+      FROM revision_assets GROUP BY ALL),
+cur AS (SELECT p.revision_id, e.bucket, e.object_key, e.tag, e.n FROM pairs p JOIN e USING (revision_id)),
+old AS (SELECT p.revision_id, e.bucket, e.object_key, e.tag, e.n FROM pairs p JOIN e ON e.revision_id = p.prev_revision_id),
+diff AS (SELECT DISTINCT coalesce(cur.revision_id, old.revision_id) AS revision_id
+         FROM cur FULL JOIN old ON cur.revision_id = old.revision_id AND cur.bucket = old.bucket
+              AND cur.object_key = old.object_key AND cur.tag = old.tag
+         WHERE cur.n IS DISTINCT FROM old.n)
+SELECT p.revision_id, p.prev_revision_id, p.dataset_name,
+       (SELECT count(*) FROM revision_assets a WHERE a.revision_id = p.revision_id)::BIGINT AS n_assets
+FROM pairs p WHERE p.revision_id NOT IN (SELECT revision_id FROM diff)"""
+
+COMMENT_DATE_MISMATCH_SQL = r"""
+WITH c AS (
+    SELECT revision_id, comment,
+           CASE WHEN regexp_full_match(comment, 'Revision Updates v\d{4}-\d{2}-\d{2}')
+                THEN try_strptime(substr(comment, 19), '%Y-%m-%d')::DATE END AS comment_date,
+           (created_at AT TIME ZONE 'UTC')::DATE AS created_date
+    FROM revisions)
+SELECT revision_id, comment, comment_date, created_date,
+       CASE WHEN comment_date IS NULL THEN 'malformed' WHEN comment_date < created_date THEN 'stale_date'
+            ELSE 'future_date' END AS issue
+FROM c WHERE comment_date IS NULL OR comment_date <> created_date"""
+
+ORPHAN_OBJECTS_SQL = f"""
+WITH {NEWEST_FINALIZED_CTE}
+SELECT o.object_key, o.bucket, o.size, o.last_modified FROM stored_objects o
+WHERE NOT EXISTS (SELECT 1 FROM asset_sources s WHERE s.bucket = o.bucket AND {_sql.object_key('s.dataset_name', 's.asset_name')} = o.object_key)
+  AND NOT EXISTS (SELECT 1 FROM manifest m WHERE m.bucket = o.bucket AND m.object_key = o.object_key)"""
+
+MISSING_OBJECTS_SQL = f"""
+WITH {NEWEST_FINALIZED_CTE}
+SELECT asset_id, dataset_name, revision_id, bucket, object_key FROM manifest m
+WHERE NOT EXISTS (SELECT 1 FROM stored_objects o WHERE o.bucket = m.bucket AND o.object_key = m.object_key)"""
+
+MANIFEST_DRIFT_SQL = f"""
+WITH {NEWEST_FINALIZED_CTE}
+SELECT m.asset_id, m.dataset_name, m.object_key, m.etag AS manifest_etag, o.etag AS stored_etag,
+       o.last_modified > m.revision_created_at AS store_newer
+FROM manifest m JOIN stored_objects o USING (bucket, object_key)
+WHERE {_sql.unquote('m.etag')} <> {_sql.unquote('o.etag')}"""
+
+PUBLISH_LATENCY_SQL = f"""
+WITH {_sql.FETCHES_CTE},
+seen AS (
+    SELECT bucket, object_key, tag, min(fetched_at) AS first_seen_at FROM (
+        SELECT bucket, object_key, fetched_at, md5 AS tag FROM fetches WHERE NOT failed
+        UNION ALL SELECT bucket, object_key, fetched_at, multipart_etag FROM fetches WHERE NOT failed)
+    GROUP BY ALL),
+assets AS (
+    SELECT a.asset_id, a.revision_id, a.bucket, a.object_key, {_sql.unquote('a.etag')} AS tag, r.created_at
+    FROM revision_assets a JOIN revisions r USING (revision_id) WHERE r.finalized)
+SELECT asset_id, revision_id, first_seen_at,
+       (epoch_us(created_at) - epoch_us(first_seen_at)) / 3600000000.0 AS latency_hours
+FROM assets JOIN seen USING (bucket, object_key, tag)"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import fetch_log
+from tidemark.operators import sql_fragments as _sql
 
 # Relative standard deviation of the distinct-count sketch; well inside a 5 % error budget.
 DISTINCT_RSD = 0.01
@@ -62,3 +63,21 @@ def distinct_payloads_approx(snapshots: DataFrame, rsd: float = DISTINCT_RSD) ->
     return (rows.rollup("dataset_name").agg(F.approx_count_distinct("_c", rsd).alias("n_distinct_est"),
                                            F.grouping_id().alias("_g"))
             .select("dataset_name", F.col("n_distinct_est").cast("long")))
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what each exact query returns.
+PAYLOAD_SIZE_STATS_SQL = f"""
+WITH {_sql.FETCHES_CTE},
+r AS (SELECT dataset_name, size, row_number() OVER (PARTITION BY dataset_name ORDER BY size) AS rn,
+             count(*) OVER (PARTITION BY dataset_name) AS n
+      FROM fetches WHERE NOT failed)
+SELECT dataset_name, count(*)::BIGINT AS n_payloads, min(size) AS min_size, max(size) AS max_size,
+       avg(size) AS mean_size, min(size) FILTER (WHERE rn * 100 >= n * 50) AS p50_size,
+       min(size) FILTER (WHERE rn * 100 >= n * 95) AS p95_size
+FROM r GROUP BY dataset_name"""
+
+DISTINCT_PAYLOADS_SQL = f"""
+WITH {_sql.FETCHES_CTE}
+SELECT dataset_name, count(*)::BIGINT AS n_payloads, count(DISTINCT md5 || ':' || size)::BIGINT AS n_distinct,
+       count(DISTINCT source_id)::BIGINT AS n_sources
+FROM fetches WHERE NOT failed GROUP BY dataset_name"""

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import fetch_log
+from tidemark.operators import sql_fragments as _sql
 
 FIRST_RUN = dt.datetime(2025, 1, 3, 12, 0, tzinfo=dt.timezone.utc)
 WEEK_MICROS = 7 * 86_400_000_000
@@ -51,3 +52,22 @@ def replay_weekly_runs(snapshots: DataFrame, first_run=FIRST_RUN) -> DataFrame:
     per_run = compared.groupBy("run_at", "dataset_name").agg(
         F.count("*").alias("n_assets"), F.count_if(F.col("changed")).alias("n_changed"))
     return per_run.filter(F.col("n_changed") > 0)
+
+
+# Reference SQL (DuckDB): the replay stated with the eligible-run property described above.
+REPLAY_WEEKLY_RUNS_SQL = f"""
+WITH {_sql.FETCHES_CTE},
+runs AS (
+    SELECT *, ceil((epoch_us(fetched_at) - epoch_us(TIMESTAMPTZ '2025-01-03 12:00:00+00')) / 604800000000.0)::BIGINT
+              AS run_idx
+    FROM fetches),
+rf AS (SELECT * FROM runs WHERE run_idx >= 0
+       QUALIFY row_number() OVER (PARTITION BY source_id, run_idx ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+c AS (SELECT *, min(source_id) OVER k <> max(source_id) OVER k AS collision
+      FROM rf WINDOW k AS (PARTITION BY run_idx, dataset_name, bucket, object_key)),
+e AS (SELECT * FROM c QUALIFY NOT bool_or(failed OR collision) OVER (PARTITION BY run_idx, dataset_name)),
+ch AS (SELECT *, (lag(md5) OVER h IS NULL OR lag(md5) OVER h <> md5 OR lag(size) OVER h <> size) AS changed
+       FROM e WINDOW h AS (PARTITION BY bucket, object_key ORDER BY run_idx, fetch_id))
+SELECT TIMESTAMPTZ '2025-01-03 12:00:00+00' + run_idx * INTERVAL 7 DAY AS run_at, dataset_name,
+       count(*)::BIGINT AS n_assets, count(*) FILTER (WHERE changed)::BIGINT AS n_changed
+FROM ch GROUP BY ALL HAVING count(*) FILTER (WHERE changed) > 0"""
