@@ -97,7 +97,7 @@ class RefreshBatch:
             F.col("run_id").alias("object_run_id"), F.lit(run_id).cast("long").alias("run_id"))
         store.write(revision_assets, root, "revision_assets")
         arns = (self.data_sets.select("dataset_name", "dataset_arn") if self.data_sets is not None
-                else datasets.withColumn("dataset_arn", F.lit(None).cast("string")))
+                else datasets.select("dataset_name").withColumn("dataset_arn", F.lit(None).cast("string")))
         revs = (datasets.join(arns, "dataset_name", "left")
                 .select("dataset_name", rid.alias("revision_id"),
                         F.concat(F.col("dataset_arn"), F.lit("/revisions/"), rid).alias("revision_arn"),
