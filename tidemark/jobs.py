@@ -260,9 +260,12 @@ def duplicate_payloads(spark: SparkSession, root: str) -> DataFrame:
 def payload_validation(spark: SparkSession, root: str) -> DataFrame:
     """Validate every payload and write the invalid ones with their reason to a quarantine table."""
     snaps = Tables(spark, root).snapshots
-    path = fresh_dir(spark, "quarantine")
-    payloads.quarantine(snaps).write.mode("overwrite").parquet(path)
-    return payloads.payload_validation(snaps)
+    path = fresh_dir(spark, "payload_validation")
+    checks = payloads.payload_validation(snaps)
+    checks.write.mode("overwrite").parquet(f"{path}/checks")
+    checks = spark.read.schema(checks.schema).parquet(f"{path}/checks")
+    payloads.quarantine(snaps, checks).write.mode("overwrite").parquet(f"{path}/quarantine")
+    return checks
 
 
 def snapshot_observations(spark: SparkSession, root: str) -> DataFrame:

@@ -73,6 +73,39 @@ def change_points(fetch_rows: DataFrame) -> DataFrame:
             .drop("_prev_md5", "_prev_size"))
 
 
+def spread(df: DataFrame, key: str = "fetch_id") -> DataFrame:
+    """Hash-partition rows on ``key`` when the input has fewer partitions than the cluster has cores.
+
+    Parsing payloads is CPU-bound, and a few large input files can yield
+    fewer scan tasks than cores. On a large input the scan already has many
+    more partitions than cores and nothing is moved. Hashing on ``fetch_id``
+    also places copies of a fetch together, so the deduplication that
+    follows needs no further exchange.
+
+    Apply it to a scan-level frame (reads, filters, projections): counting
+    the partitions of a plan with exchanges would run that plan.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, key)
+    return df
+
+
+def one_row_per_fetch(rows: DataFrame) -> DataFrame:
+    """Keep one row per ``fetch_id`` without shuffling the payloads of fetches that landed once.
+
+    Repeated fetch ids are found from the id column alone; only the rows of
+    those fetches are brought together to drop their copies, while every
+    other row passes through an anti-join against the (small) set of
+    repeated ids.
+    """
+    repeated = (rows.select("fetch_id").groupBy("fetch_id").agg(F.count("*").alias("_n"))
+                .filter(F.col("_n") > 1).select("fetch_id"))
+    single = rows.join(repeated, "fetch_id", "left_anti")
+    copies = rows.join(repeated, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+    return single.unionByName(copies)
+
+
 def dedup_snapshots(snapshots: DataFrame) -> DataFrame:
     """The fetch log with repeated deliveries removed, all columns kept."""
-    return snapshots.dropDuplicates(["fetch_id"])
+    return one_row_per_fetch(snapshots)

@@ -164,7 +164,7 @@ def cosmetic_changes(snapshots: DataFrame) -> DataFrame:
     digests are compared across fetches.
     """
     norm = lines.normalized_content(F.col("content"))
-    digests = (snapshots.filter(F.col("content").isNotNull())
+    digests = (fetch_log.spread(snapshots.filter(F.col("content").isNotNull()))
                .select("fetch_id", F.md5(norm).alias("_norm_md5"), F.length(norm).alias("_norm_size"))
                .dropDuplicates(["fetch_id"]))
     points = fetch_log.change_points(fetch_log.fetches(snapshots)).filter(

@@ -82,7 +82,7 @@ def payload_anomaly_model(snapshots: DataFrame) -> DataFrame:
     newline (truncation), or its size jumps away from the recent mean.
     """
     rows = payloads.validated_fetches(snapshots)
-    head = snapshots.filter(F.col("content").isNotNull()).select(
+    head = fetch_log.spread(snapshots.filter(F.col("content").isNotNull())).select(
         "fetch_id",
         F.lower(F.ltrim(F.make_valid_utf8(F.substring("content", 1, 512).cast("string")))).alias("_head"),
         (F.hex(F.substring("content", -1, 1)) == F.lit("0A")).alias("_ends_lf")).dropDuplicates(["fetch_id"])

@@ -11,7 +11,7 @@ from tidemark.operators import fetch_log
 
 def validated_fetches(snapshots: DataFrame) -> DataFrame:
     """Successful fetches with digests, ``is_valid``, ``reason`` and ``n_rows``; one row per fetch."""
-    ok = with_validation(snapshots.filter(F.col("content").isNotNull()))
+    ok = with_validation(fetch_log.spread(snapshots.filter(F.col("content").isNotNull())))
     rows = ok.select(*fetch_log.FETCH_COLUMNS, F.lit(False).alias("failed"), F.md5("content").alias("md5"),
                      F.length("content").cast("long").alias("size"), "reason", "n_rows")
     return rows.withColumn("is_valid", F.col("reason").isNull()).dropDuplicates(["fetch_id"])
@@ -33,11 +33,18 @@ def payload_validation(snapshots: DataFrame) -> DataFrame:
     return validated_fetches(snapshots).select("fetch_id", "is_valid", "reason", "n_rows")
 
 
-def quarantine(snapshots: DataFrame) -> DataFrame:
-    """Invalid payloads with their reason, content untouched, to be written aside."""
-    rows = with_validation(snapshots.filter(F.col("content").isNotNull())).select(
+def quarantine(snapshots: DataFrame, validation: DataFrame | None = None) -> DataFrame:
+    """Invalid payloads with their reason, content untouched, to be written aside.
+
+    Given an already computed ``validation`` (fetch_id, is_valid, reason),
+    payloads are not parsed again: the invalid fetch ids select their rows.
+    """
+    if validation is None:
+        validation = payload_validation(snapshots)
+    invalid = validation.filter(~F.col("is_valid")).select("fetch_id", "reason")
+    rows = snapshots.select("fetch_id", "source_id", "dataset_name", "fetched_at", "content").join(invalid, "fetch_id")
+    return rows.dropDuplicates(["fetch_id"]).select(
         "fetch_id", "source_id", "dataset_name", "fetched_at", "reason", "content")
-    return rows.filter(F.col("reason").isNotNull()).dropDuplicates(["fetch_id"])
 
 
 def payload_line_rows(payloads: DataFrame, drop_bom: bool = True) -> DataFrame:
@@ -58,7 +65,7 @@ def observation_rows(line_rows: DataFrame) -> DataFrame:
 
 def snapshot_observations(snapshots: DataFrame) -> DataFrame:
     """Every fetched payload parsed into typed observations, malformed lines kept visible."""
-    payloads = snapshots.filter(F.col("content").isNotNull()).select("fetch_id", "content")
+    payloads = fetch_log.spread(snapshots.filter(F.col("content").isNotNull()).select("fetch_id", "content"))
     return observation_rows(payload_line_rows(payloads)).dropDuplicates(["fetch_id", "line_no"]).select(
         "fetch_id", "line_no", "obs_date", "value", "corrupt_record")
 
@@ -66,11 +73,13 @@ def snapshot_observations(snapshots: DataFrame) -> DataFrame:
 def observations_of(snapshots: DataFrame, chosen: DataFrame) -> DataFrame:
     """Observations of the fetches listed in ``chosen`` (a ``fetch_id`` column plus any others).
 
-    Only the chosen payloads are read into the line parser; a fetch that
-    landed twice is parsed twice and its rows kept once.
+    Only the chosen payloads are read into the line parser. A fetch that
+    landed twice is parsed twice and its parsed rows are kept once; parsed
+    rows are small, while deduplicating payload rows would sort the bytes.
     """
-    payloads = snapshots.select("fetch_id", "content").join(chosen.select("fetch_id").distinct(), "fetch_id", "left_semi")
-    obs = observation_rows(payload_line_rows(payloads)).dropDuplicates(["fetch_id", "line_no"])
+    bodies = fetch_log.spread(snapshots.filter(F.col("content").isNotNull()).select("fetch_id", "content"))
+    picked = bodies.join(chosen.select("fetch_id").distinct(), "fetch_id", "left_semi")
+    obs = observation_rows(payload_line_rows(picked)).dropDuplicates(["fetch_id", "line_no"])
     return obs.join(chosen, "fetch_id")
 
 
