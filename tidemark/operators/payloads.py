@@ -130,15 +130,12 @@ def series_calendar_check(asset_sources: DataFrame, snapshots: DataFrame) -> Dat
         asset_sources.select("source_id", "frequency"), "source_id", "left")
     w = Window.partitionBy("source_id").orderBy("obs_date")
     steps = dated.withColumn("_expected", calendar.expected_next(F.lag("obs_date").over(w), F.col("frequency")))
-    known = F.col("frequency").isin("M", "Q", "W", "D")
     per_source = steps.groupBy("source_id").agg(
-        F.first("frequency", ignorenulls=True).alias("frequency"),
         F.count("*").alias("n_obs"),
         F.min("obs_date").alias("first_date"),
         F.max("obs_date").alias("last_date"),
         F.count_if(F.col("obs_date") > F.col("_expected")).alias("_gaps"),
-        F.count_if(F.col("obs_date") < F.col("_expected")).alias("_irregular"),
-        F.bool_or(known).alias("_known"))
+        F.count_if(F.col("obs_date") < F.col("_expected")).alias("_irregular"))
     freq = asset_sources.select("source_id", F.col("frequency").alias("_freq"))
     out = sources.join(per_source, "source_id", "left").join(freq, "source_id", "left")
     is_known = F.col("_freq").isin("M", "Q", "W", "D")
