@@ -93,10 +93,8 @@ def batch_numbers(assets: DataFrame, size: int = IMPORT_BATCH_SIZE, group: str =
     come from :func:`ranking.rank_within`, so a huge dataset is numbered by
     many tasks. ``total_jobs`` is the batch count of the group.
     """
-    ranked = ranking.rank_within(assets, [group], [F.col("object_key"), F.col("source_id")])
-    totals = assets.groupBy(group).agg(F.count("*").alias("_n_assets"))
-    return (ranked.join(totals, group)
-            .withColumn("job_num", (F.floor((F.col("rank") - 1) / size) + 1).cast("int"))
+    ranked = ranking.rank_within(assets, [group], [F.col("object_key"), F.col("source_id")], size_col="_n_assets")
+    return (ranked.withColumn("job_num", (F.floor((F.col("rank") - 1) / size) + 1).cast("int"))
             .withColumn("total_jobs", F.ceil(F.col("_n_assets") / F.lit(size)).cast("int"))
             .drop("_n_assets"))
 

@@ -15,8 +15,13 @@ from pyspark.sql import functions as F
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
 
 
-def rank_within(df: DataFrame, group: list[str], order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """Add a 1-based rank of each row within its group by ``order`` (which must be unique)."""
+def rank_within(df: DataFrame, group: list[str], order: list[Column], rank_col: str = "rank",
+                size_col: str | None = None) -> DataFrame:
+    """Add a 1-based rank of each row within its group by ``order`` (which must be unique).
+
+    With ``size_col``, the number of rows of the group is added too, taken
+    from the same per-task counts.
+    """
     tagged = (df.repartitionByRange(*[F.col(g) for g in group], *order)
               .sortWithinPartitions(*[F.col(g) for g in group], *order)
               .withColumn("_mid", F.monotonically_increasing_id())
@@ -25,6 +30,10 @@ def rank_within(df: DataFrame, group: list[str], order: list[Column], rank_col:
     per_task = tagged.groupBy(*group, "_part").agg(F.min("_local").alias("_first"), F.count("*").alias("_n"))
     w = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_task.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    ranked = tagged.join(offsets.select(*group, "_part", "_first", "_offset"), [*group, "_part"])
+    extra = []
+    if size_col:
+        offsets = offsets.withColumn(size_col, F.sum("_n").over(Window.partitionBy(*group)))
+        extra = [size_col]
+    ranked = tagged.join(offsets.select(*group, "_part", "_first", "_offset", *extra), [*group, "_part"])
     return (ranked.withColumn(rank_col, (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("long"))
             .drop("_mid", "_part", "_local", "_first", "_offset"))
