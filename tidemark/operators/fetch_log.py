@@ -91,6 +91,20 @@ def spread(df: DataFrame, key: str = "fetch_id") -> DataFrame:
     return df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate table once and cut its lineage.
+
+    Used for id tables that a plan reads several times with different
+    column pruning, where the plan would otherwise parse every payload once
+    per reference. The rows are written by a reliable checkpoint to the
+    session's checkpoint folder, which survives the loss of an executor;
+    without one, the plan is returned unchanged.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        return df
+    return df.checkpoint(eager=True)
+
+
 def one_row_per_fetch(rows: DataFrame) -> DataFrame:
     """Keep one row per ``fetch_id`` without shuffling the payloads of fetches that landed once.
 

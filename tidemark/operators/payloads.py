@@ -91,7 +91,7 @@ def latest_valid_fetch(snapshots: DataFrame) -> DataFrame:
 
 def latest_observations(snapshots: DataFrame) -> DataFrame:
     """Per source, the typed series of its newest well-formed payload."""
-    chosen = latest_valid_fetch(snapshots).select("fetch_id", "source_id")
+    chosen = fetch_log.materialize(latest_valid_fetch(snapshots).select("fetch_id", "source_id"))
     return observations_of(snapshots, chosen).select("source_id", "obs_date", "value", "fetch_id")
 
 
@@ -99,7 +99,7 @@ def observation_restatements(snapshots: DataFrame) -> DataFrame:
     """Observations whose value changed between consecutive differing valid payloads of a source."""
     valid = validated_fetches(snapshots).filter(F.col("is_valid"))
     points = fetch_log.change_points(valid).filter(F.col("changed") & F.col("prev_fetch_id").isNotNull())
-    pairs = points.select("source_id", "fetch_id", "prev_fetch_id")
+    pairs = fetch_log.materialize(points.select("source_id", "fetch_id", "prev_fetch_id"))
     needed = pairs.select("fetch_id").union(pairs.select(F.col("prev_fetch_id").alias("fetch_id"))).distinct()
     obs = observations_of(snapshots, needed).select("fetch_id", "obs_date", "value").filter(F.col("obs_date").isNotNull())
     cur = pairs.join(obs.withColumnRenamed("value", "new_value"), "fetch_id")
@@ -111,7 +111,8 @@ def observation_restatements(snapshots: DataFrame) -> DataFrame:
 
 def first_release_values(snapshots: DataFrame) -> DataFrame:
     """Per source and date: first published value and when, latest value and number of distinct values."""
-    valid = validated_fetches(snapshots).filter(F.col("is_valid")).select("fetch_id", "source_id", "fetched_at")
+    valid = fetch_log.materialize(
+        validated_fetches(snapshots).filter(F.col("is_valid")).select("fetch_id", "source_id", "fetched_at"))
     obs = observations_of(snapshots, valid).filter(F.col("value").isNotNull() & F.col("obs_date").isNotNull())
     order = F.struct(*fetch_log.fetch_order())
     return (obs.groupBy("source_id", "obs_date")
