@@ -1,4 +1,4 @@
-"""Compare a Spark query's rows with a DuckDB reference query over the same Parquet tables."""
+"""Compare a Spark query's rows with a DuckDB checking query over the same Parquet tables."""
 
 from __future__ import annotations
 

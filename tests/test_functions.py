@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tidemark.functions import digests, keys, lines
 
 
-def _multipart_reference(data: bytes, part: int) -> str:
+def _multipart_by_hashlib(data: bytes, part: int) -> str:
     parts = [data[i:i + part] for i in range(0, len(data), part)]
     joined = b"".join(hashlib.md5(p).digest() for p in parts)
     return f"{hashlib.md5(joined).hexdigest()}-{len(parts)}"
@@ -28,7 +28,7 @@ def test_digest_vectors(spark, content, expected_md5, expected_tag):
     row = df.select(digests.md5_hex(F.col("c")).alias("m"), digests.multipart_etag(F.col("c"), 4).alias("t")).first()
     assert row.m == expected_md5
     assert row.t == expected_tag
-    assert expected_tag == _multipart_reference(content, 4) or not content
+    assert expected_tag == _multipart_by_hashlib(content, 4) or not content
 
 
 def test_multipart_large_parts(spark):
@@ -45,7 +45,7 @@ def test_multipart_random_payloads_match_hashlib(spark):
     data = [bytes(rng.randrange(256) for _ in range(n)) for n in (1, 99, 100, 101, 1000, 2049)]
     df = spark.createDataFrame([(bytearray(d),) for d in data], "c binary")
     got = [r.t for r in df.select(digests.multipart_etag(F.col("c"), 100).alias("t")).collect()]
-    assert got == [_multipart_reference(d, 100) for d in data]
+    assert got == [_multipart_by_hashlib(d, 100) for d in data]
 
 
 @pytest.mark.parametrize("dataset,asset,key", [

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly the rows the SQL states, at sf0.01."""
+"""Every query with checking SQL returns exactly the rows the SQL states, at sf0.01."""
 
 import pytest
 
@@ -63,7 +63,7 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, con, name):
+def test_matches_checking_sql(spark, sf001, con, name):
     job, sql = CASES[name]
     ok, message = compare(job(spark, sf001), sql, con)
     assert ok, message

@@ -409,7 +409,7 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     return incremental.key_versions(spark, f"{path}/store")
 
 
-# Reference SQL of the jobs whose parameters are fixed above (DuckDB timestamp literals).
+# Checking SQL of the jobs whose parameters are fixed above (DuckDB timestamp literals).
 _REPORT_AS_OF_SQL = "2026-07-01 00:00:00+00"
 _AUDIT_AS_OF_SQL = "2027-02-01 00:00:00+00"
 STUCK_REVISIONS_SQL = revisions.stuck_revisions_sql(_AUDIT_AS_OF_SQL)

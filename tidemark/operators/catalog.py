@@ -78,7 +78,7 @@ def product_link_check(data_sets: DataFrame, products: DataFrame) -> DataFrame:
     return joined.select("product_id", n.alias("n_datasets"), in_products.alias("in_products"), issue.alias("issue"))
 
 
-# Reference SQL (DuckDB, over views named like the tables) stating what each query returns.
+# Checking SQL (DuckDB, over views named like the tables) stating what each query returns.
 ASSET_KEYS_SQL = f"""
 SELECT source_id, dataset_name, {_sql.object_name()} AS object_name, {_sql.object_key()} AS object_key
 FROM asset_sources"""

@@ -106,7 +106,7 @@ def batch_assets(snapshots: DataFrame, stored_objects: DataFrame, size: int = IM
     return batch_numbers(assets, size).select("dataset_name", "source_id", "object_key", "job_num", "total_jobs")
 
 
-# Reference SQL (DuckDB, over views named like the tables) stating what each query returns.
+# Checking SQL (DuckDB, over views named like the tables) stating what each query returns.
 DETECT_CHANGES_SQL = f"""
 WITH {_sql.STATUS_CTE}
 SELECT fetch_id, dataset_name, object_key, md5, status, status IN ('new', 'modified') AS has_changes FROM status"""

@@ -96,7 +96,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used for id tables that a plan reads several times with different
     column pruning, where the plan would otherwise parse every payload once
-    per reference. The rows are written by a reliable checkpoint to the
+    per use. The rows are written by a reliable checkpoint to the
     session's checkpoint folder, which survives the loss of an executor;
     without one, the plan is returned unchanged.
     """

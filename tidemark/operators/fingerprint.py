@@ -42,7 +42,7 @@ def verify_etags(snapshots: DataFrame, stored_objects: DataFrame,
                          digests.tag_differs(tag, F.col("md5"), F.col("multipart_etag")).alias("differs"))
 
 
-# Reference SQL (DuckDB, over views named like the tables) stating what each query returns.
+# Checking SQL (DuckDB, over views named like the tables) stating what each query returns.
 CONTENT_MD5_SQL = """
 SELECT DISTINCT fetch_id, md5(content) AS md5, octet_length(content)::BIGINT AS size
 FROM snapshots WHERE content IS NOT NULL"""

@@ -189,7 +189,7 @@ def duplicate_payloads(snapshots: DataFrame) -> DataFrame:
             .select("md5", "size", "n_sources", "n_fetches", "source_ids"))
 
 
-# Reference SQL (DuckDB, over views named like the tables) stating what each query returns.
+# Checking SQL (DuckDB, over views named like the tables) stating what each query returns.
 SNAPSHOT_DEDUP_SQL = """
 SELECT DISTINCT ON (fetch_id) fetch_id, source_id, dataset_name, asset_name, bucket, url, fetched_at, landed_at,
        attempts, http_status, error, content

@@ -56,7 +56,7 @@ def import_job_durations(events: DataFrame) -> DataFrame:
                        calendar.seconds_between(F.col("first_seen_at"), F.col("ended_at")).alias("duration_seconds"))
 
 
-# Reference SQL (DuckDB, over views named like the tables) stating what each query returns.
+# Checking SQL (DuckDB, over views named like the tables) stating what each query returns.
 IMPORT_STATUS_CTE = """ev AS (SELECT DISTINCT ON (event_id) * FROM import_job_events ORDER BY event_id),
 job_ends AS (
     SELECT job_id, state AS end_state, observed_at AS ended_at FROM ev WHERE state IN ('COMPLETED', 'ERROR')

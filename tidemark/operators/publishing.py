@@ -118,7 +118,7 @@ def initial_publication(data_sets: DataFrame, asset_sources: DataFrame, snapshot
                       .alias("n_import_jobs"))
 
 
-# Reference SQL (DuckDB, over views named like the tables) stating what each query returns.
+# Checking SQL (DuckDB, over views named like the tables) stating what each query returns.
 _LINKED = "d.product_id IS NOT NULL AND d.product_id <> '' AND d.product_id <> 'blank'"
 _ACCEPTED = ("(SELECT DISTINCT revision_id FROM change_set_receipts "
              "WHERE change_set_id IS NOT NULL AND change_set_id <> '')")
@@ -169,7 +169,7 @@ LEFT JOIN outcomes o ON o.revision_id = n.revision_id"""
 
 
 def initial_publication_sql(as_of_literal: str) -> str:
-    """Reference SQL of :func:`initial_publication` at a timestamp literal."""
+    """Checking SQL of :func:`initial_publication` at a timestamp literal."""
     return f"""
 WITH {catalog.VALIDITY_CTE},
 fresh AS (SELECT dataset_name FROM data_sets WHERE dataset_name NOT IN (SELECT dataset_name FROM revisions)),

@@ -185,7 +185,7 @@ def publish_latency(revisions: DataFrame, revision_assets: DataFrame, snapshots:
                           .alias("latency_hours"))
 
 
-# Reference SQL (DuckDB, over views named like the tables) stating what each query returns.
+# Checking SQL (DuckDB, over views named like the tables) stating what each query returns.
 NEWEST_FINALIZED_CTE = """newest AS (
     SELECT * FROM revisions WHERE finalized
     QUALIFY row_number() OVER (PARTITION BY dataset_name ORDER BY created_at DESC, revision_id DESC) = 1),
@@ -244,7 +244,7 @@ FROM s LEFT JOIN last_final l USING (dataset_name)"""
 
 
 def stuck_revisions_sql(as_of_literal: str) -> str:
-    """Reference SQL of :func:`stuck_revisions` at a timestamp literal such as ``2027-02-01 00:00:00+00``."""
+    """Checking SQL of :func:`stuck_revisions` at a timestamp literal such as ``2027-02-01 00:00:00+00``."""
     return f"""
 WITH {IMPORT_STATUS_CTE},
 last_final AS (

@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments used by the reference queries that test the operators.
+"""DuckDB SQL fragments used by the checking queries that test the operators.
 
 Each operator module keeps plain SQL stating what its query returns, over
 views named like the service tables; these fragments are the pieces they

@@ -65,7 +65,7 @@ def distinct_payloads_approx(snapshots: DataFrame, rsd: float = DISTINCT_RSD) ->
             .select("dataset_name", F.col("n_distinct_est").cast("long")))
 
 
-# Reference SQL (DuckDB, over views named like the tables) stating what each exact query returns.
+# Checking SQL (DuckDB, over views named like the tables) stating what each exact query returns.
 PAYLOAD_SIZE_STATS_SQL = f"""
 WITH {_sql.FETCHES_CTE},
 r AS (SELECT dataset_name, size, row_number() OVER (PARTITION BY dataset_name ORDER BY size) AS rn,

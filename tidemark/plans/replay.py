@@ -54,7 +54,7 @@ def replay_weekly_runs(snapshots: DataFrame, first_run=FIRST_RUN) -> DataFrame:
     return per_run.filter(F.col("n_changed") > 0)
 
 
-# Reference SQL (DuckDB): the replay stated with the eligible-run property described above.
+# Checking SQL (DuckDB): the replay stated with the eligible-run property described above.
 REPLAY_WEEKLY_RUNS_SQL = f"""
 WITH {_sql.FETCHES_CTE},
 runs AS (
