@@ -4,7 +4,7 @@ import pytest
 
 from tests.oracle import compare, duck
 from tidemark import jobs
-from tidemark.operators import catalog, changes, fingerprint, health, imports, publishing, revisions, stats
+from tidemark.operators import catalog, changes, fingerprint, health, imports, payloads, publishing, revisions, stats
 from tidemark.plans import replay
 
 CASES = {
@@ -54,6 +54,12 @@ CASES = {
     "payload_size_stats": (jobs.payload_size_stats, stats.PAYLOAD_SIZE_STATS_SQL),
     "distinct_payloads": (jobs.distinct_payloads, stats.DISTINCT_PAYLOADS_SQL),
     "replay_weekly_runs": (jobs.replay_weekly_runs, replay.REPLAY_WEEKLY_RUNS_SQL),
+    "payload_validation": (jobs.payload_validation, payloads.PAYLOAD_VALIDATION_SQL),
+    "latest_observations": (jobs.latest_observations, payloads.LATEST_OBSERVATIONS_SQL),
+    "missing_value_report": (jobs.missing_value_report, payloads.MISSING_VALUE_REPORT_SQL),
+    "first_release_values": (jobs.first_release_values, payloads.FIRST_RELEASE_VALUES_SQL),
+    "observation_restatements": (jobs.observation_restatements, payloads.OBSERVATION_RESTATEMENTS_SQL),
+    "series_calendar_check": (jobs.series_calendar_check, payloads.SERIES_CALENDAR_CHECK_SQL),
 }
 
 

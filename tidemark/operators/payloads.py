@@ -155,3 +155,114 @@ def missing_value_report(snapshots: DataFrame) -> DataFrame:
                  F.max_by(F.col("value").isNull(), F.col("obs_date")).alias("last_missing"))
             .select("source_id", "n_obs", "n_missing", (F.col("n_missing") / F.col("n_obs")).alias("share_missing"),
                     "last_missing"))
+
+
+# Checking SQL (DuckDB, over views named like the tables) stating what each query returns. Line
+# counts come from LF bytes, so they hold for payloads that are not valid UTF-8 as well.
+_DATA_LINE = r"\d{4}-\d{2}-\d{2},(\.|[+-]?(\d+\.?\d*|\.\d+))?"
+
+VALIDATION_CTE = rf"""bodies AS (
+    SELECT DISTINCT ON (fetch_id) fetch_id, source_id, fetched_at, md5(content) AS md5,
+           octet_length(content)::BIGINT AS size,
+           CASE WHEN starts_with(hex(content), 'EFBBBF') THEN unhex(substr(hex(content), 7)) ELSE content END AS body
+    FROM snapshots WHERE content IS NOT NULL ORDER BY fetch_id),
+texts AS (
+    SELECT *, try(decode(body)) AS txt,
+           len(list_filter(regexp_extract_all(hex(body), '..'), lambda b: b = '0A')) AS n_lf,
+           ends_with(hex(body), '0A') OR octet_length(body) = 0 AS ends_lf
+    FROM bodies),
+split AS (
+    SELECT *, CASE WHEN string_split_regex(txt, '\r?\n')[-1] = '' THEN string_split_regex(txt, '\r?\n')[1:-2]
+                   ELSE string_split_regex(txt, '\r?\n') END AS lines,
+           greatest(n_lf + 1 - CASE WHEN ends_lf THEN 1 ELSE 0 END - 1, 0)::BIGINT AS n_rows
+    FROM texts),
+validation AS (
+    SELECT fetch_id, source_id, fetched_at, md5, size, txt, lines, n_rows,
+           CASE WHEN octet_length(body) = 0 THEN 'empty'
+                WHEN txt IS NULL THEN 'not_utf8'
+                WHEN NOT coalesce(len(string_split(lines[1], ',')) = 2
+                                  AND string_split(lines[1], ',')[1] IN ('DATE', 'observation_date'), false)
+                THEN 'bad_header'
+                WHEN len(lines) < 2 THEN 'no_rows'
+                WHEN len(list_filter(lines[2:], lambda x: NOT regexp_full_match(x, '{_DATA_LINE}')
+                                     OR try_strptime(substr(x, 1, 10), '%Y-%m-%d') IS NULL)) > 0 THEN 'bad_line'
+                WHEN list_sort(list_distinct(list_transform(lines[2:], lambda x: substr(x, 1, 10))))
+                     <> list_transform(lines[2:], lambda x: substr(x, 1, 10)) THEN 'dates_not_increasing'
+           END AS reason
+    FROM split)"""
+
+# Observations of the valid payloads chosen by __SOURCE__ (the newest per source, or all of them).
+LATEST_OBSERVATIONS_CTE = VALIDATION_CTE + r""",
+newest AS (
+    SELECT * FROM validation WHERE reason IS NULL
+    QUALIFY row_number() OVER (PARTITION BY source_id ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+valid_lines AS (
+    SELECT fetch_id, source_id, fetched_at, i - 1 AS line_no, lines[i] AS line
+    FROM (SELECT *, unnest(range(2, len(lines) + 1)) AS i FROM __SOURCE__)),
+observed AS (
+    SELECT fetch_id, source_id, fetched_at, line_no,
+           try_strptime(string_split(line, ',')[1], '%Y-%m-%d')::DATE AS obs_date,
+           CASE WHEN regexp_full_match(string_split(line, ',')[2], '[+-]?(\d+\.?\d*|\.\d+)')
+                THEN try_cast(string_split(line, ',')[2] AS DECIMAL(18, 3)) END AS value
+    FROM valid_lines)"""
+
+
+
+def _observations_cte(source: str) -> str:
+    return LATEST_OBSERVATIONS_CTE.replace("__SOURCE__", source)
+
+
+PAYLOAD_VALIDATION_SQL = f"""
+WITH {VALIDATION_CTE}
+SELECT fetch_id, reason IS NULL AS is_valid, reason, n_rows FROM validation"""
+
+LATEST_OBSERVATIONS_SQL = f"""
+WITH {_observations_cte("newest")}
+SELECT source_id, obs_date, value, fetch_id FROM observed"""
+
+MISSING_VALUE_REPORT_SQL = f"""
+WITH {_observations_cte("newest")}
+SELECT source_id, count(*)::BIGINT AS n_obs, count(*) FILTER (WHERE value IS NULL)::BIGINT AS n_missing,
+       count(*) FILTER (WHERE value IS NULL) / count(*) AS share_missing,
+       arg_max(value IS NULL, obs_date) AS last_missing
+FROM observed GROUP BY source_id"""
+
+FIRST_RELEASE_VALUES_SQL = f"""
+WITH {_observations_cte("(SELECT * FROM validation WHERE reason IS NULL)")}
+SELECT source_id, obs_date, first(value ORDER BY fetched_at, fetch_id) AS first_value,
+       first(fetched_at ORDER BY fetched_at, fetch_id) AS first_seen_at,
+       last(value ORDER BY fetched_at, fetch_id) AS latest_value, count(DISTINCT value)::BIGINT AS n_values
+FROM observed WHERE value IS NOT NULL AND obs_date IS NOT NULL GROUP BY source_id, obs_date"""
+
+OBSERVATION_RESTATEMENTS_SQL = f"""
+WITH {_observations_cte("(SELECT * FROM validation WHERE reason IS NULL)")},
+pairs AS (
+    SELECT * FROM (
+        SELECT source_id, fetch_id, md5, size,
+               lag(fetch_id) OVER w AS prev_fetch_id, lag(md5) OVER w AS prev_md5, lag(size) OVER w AS prev_size
+        FROM validation WHERE reason IS NULL WINDOW w AS (PARTITION BY source_id ORDER BY fetched_at, fetch_id))
+    WHERE prev_fetch_id IS NOT NULL AND (md5 <> prev_md5 OR size <> prev_size))
+SELECT p.source_id, p.fetch_id, p.prev_fetch_id, n.obs_date, o.value AS old_value, n.value AS new_value
+FROM pairs p JOIN observed n ON n.fetch_id = p.fetch_id
+JOIN observed o ON o.fetch_id = p.prev_fetch_id AND o.obs_date = n.obs_date
+WHERE o.value IS DISTINCT FROM n.value"""
+
+SERIES_CALENDAR_CHECK_SQL = f"""
+WITH {_observations_cte("newest")},
+steps AS (
+    SELECT o.source_id, o.obs_date, a.frequency, lag(o.obs_date) OVER (PARTITION BY o.source_id ORDER BY o.obs_date) AS prev
+    FROM observed o LEFT JOIN asset_sources a USING (source_id) WHERE o.obs_date IS NOT NULL),
+expected AS (
+    SELECT *, CASE frequency WHEN 'M' THEN (prev + INTERVAL 1 MONTH)::DATE WHEN 'Q' THEN (prev + INTERVAL 3 MONTH)::DATE
+                   WHEN 'W' THEN (prev + INTERVAL 7 DAY)::DATE
+                   WHEN 'D' THEN (prev + CASE dayofweek(prev) WHEN 5 THEN 3 WHEN 6 THEN 2 ELSE 1 END)::DATE END AS nxt
+    FROM steps),
+per_source AS (
+    SELECT source_id, count(*)::BIGINT AS n_obs, min(obs_date) AS first_date, max(obs_date) AS last_date,
+           count(*) FILTER (WHERE obs_date > nxt)::BIGINT AS gaps, count(*) FILTER (WHERE obs_date < nxt)::BIGINT AS irregular
+    FROM expected GROUP BY source_id)
+SELECT s.source_id, a.frequency, coalesce(p.n_obs, 0)::BIGINT AS n_obs, p.first_date, p.last_date,
+       CASE WHEN a.frequency IN ('M', 'Q', 'W', 'D') THEN coalesce(p.gaps, 0) END::BIGINT AS n_gaps,
+       CASE WHEN a.frequency IN ('M', 'Q', 'W', 'D') THEN coalesce(p.irregular, 0) END::BIGINT AS n_irregular
+FROM (SELECT DISTINCT source_id FROM observed) s LEFT JOIN per_source p USING (source_id)
+LEFT JOIN asset_sources a USING (source_id)"""
