@@ -6,6 +6,7 @@ from tests.oracle import compare, duck
 from tidemark import jobs
 from tidemark.operators import catalog, changes, fingerprint, health, imports, payloads, publishing, revisions, stats
 from tidemark.plans import replay
+from tidemark.streaming import alerts, change_stream, incremental, volume
 
 CASES = {
     "asset_keys": (jobs.asset_keys, catalog.ASSET_KEYS_SQL),
@@ -60,6 +61,10 @@ CASES = {
     "first_release_values": (jobs.first_release_values, payloads.FIRST_RELEASE_VALUES_SQL),
     "observation_restatements": (jobs.observation_restatements, payloads.OBSERVATION_RESTATEMENTS_SQL),
     "series_calendar_check": (jobs.series_calendar_check, payloads.SERIES_CALENDAR_CHECK_SQL),
+    "change_stream": (jobs.change_stream, change_stream.CHANGE_STREAM_SQL),
+    "fetch_failure_alerts_stream": (jobs.fetch_failure_alerts_stream, alerts.FETCH_FAILURE_ALERTS_SQL),
+    "incremental_refresh": (jobs.incremental_refresh, incremental.INCREMENTAL_REFRESH_SQL),
+    "ingest_volume_stream": (jobs.ingest_volume_stream, volume.INGEST_VOLUME_STREAM_SQL),
 }
 
 

@@ -84,3 +84,15 @@ def test_ingest_volume_stream_counts_each_fetch_once(spark, workdir):
     got = sorted(tuple(r) for r in volume.current_volume(spark, f"{workdir}/table").collect())
     assert [(str(w), d, n, f, b) for w, d, n, f, b in got] == [
         ("2024-12-30", "ds", 2, 1, 3), ("2025-01-06", "e", 1, 0, 2), ("2025-01-13", "ds", 1, 0, 1)]
+
+
+def test_alert_sql_on_rows_with_outages(spark, workdir):
+    import duckdb
+    rows = [snapshot(i, 7, None if i in (2, 3, 4, 5, 8, 9, 10) else b"ok", days=i) for i in range(1, 12)]
+    rows += [snapshot(3, 7, None, days=3), snapshot(20, 8, None, days=1), snapshot(21, 8, None, days=2)]
+    path = f"{workdir.replace('file:', '')}/snapshots.parquet"
+    snapshots_df(spark, rows).coalesce(1).write.parquet(path)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW snapshots AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    got = sorted(r[0] for r in con.execute(alerts.FETCH_FAILURE_ALERTS_SQL).fetchall())
+    assert got == [4, 10]

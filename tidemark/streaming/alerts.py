@@ -48,9 +48,25 @@ def _alerts(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFram
 
 
 def fetch_failure_alerts(snapshots: DataFrame) -> DataFrame:
-    """Alerts (third failed fetch in a row) per source from a stream or batch of snapshots."""
+    """Streaming alerts (third failed fetch in a row) per source, from a stream of snapshots."""
     rows = snapshots.select("fetch_id", "source_id", F.unix_micros("fetched_at").alias("fetched_micros"),
                             F.unix_micros("landed_at").alias("landed_micros"),
                             F.col("content").isNull().alias("failed"))
     return rows.groupBy("source_id").applyInPandasWithState(
         _alerts, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+# Checking SQL (DuckDB): alerts once the whole table has been taken in landing order.
+FETCH_FAILURE_ALERTS_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (fetch_id) * FROM snapshots ORDER BY fetch_id),
+runs AS (
+    SELECT fetch_id, source_id, fetched_at, content IS NULL AS failed,
+           sum(CASE WHEN content IS NULL THEN 0 ELSE 1 END) OVER w AS grp
+    FROM f WINDOW w AS (PARTITION BY source_id ORDER BY landed_at, fetch_id)),
+counted AS (
+    SELECT *, row_number() OVER (PARTITION BY source_id, grp ORDER BY fetched_at_order) AS k,
+           first(fetched_at) OVER (PARTITION BY source_id, grp ORDER BY fetched_at_order) AS streak_started_at
+    FROM (SELECT r.*, row_number() OVER (PARTITION BY r.source_id ORDER BY s.landed_at, r.fetch_id) AS fetched_at_order
+          FROM runs r JOIN f s USING (fetch_id))
+    WHERE failed)
+SELECT fetch_id, source_id, fetched_at, streak_started_at FROM counted WHERE k = {FAILURES_TO_ALERT}"""

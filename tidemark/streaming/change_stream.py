@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidemark.functions import keys
+from tidemark.operators import sql_fragments as _sql
 
 OUTPUT_SCHEMA = ("fetch_id long, bucket string, object_key string, fetched_at timestamp, "
                  "md5 string, status string")
@@ -55,9 +56,28 @@ def _emit_changes(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Da
 
 
 def change_stream(snapshots: DataFrame) -> DataFrame:
-    """Streaming (or batch) DataFrame of emitted changes per (bucket, object_key)."""
+    """Streaming DataFrame of emitted changes per (bucket, object_key), from a stream of snapshots."""
     rows = keys.with_object_key(snapshots.filter(F.col("content").isNotNull())).select(
         "fetch_id", "bucket", "object_key", F.unix_micros("fetched_at").alias("fetched_micros"),
         F.unix_micros("landed_at").alias("landed_micros"), F.md5("content").alias("md5"))
     return rows.groupBy("bucket", "object_key").applyInPandasWithState(
         _emit_changes, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+# Checking SQL (DuckDB): the rows emitted once the whole table has been taken in landing order.
+CHANGE_STREAM_SQL = f"""
+WITH k AS (
+    SELECT fetch_id, bucket, {_sql.object_key()} AS object_key, fetched_at, landed_at, md5(content) AS md5
+    FROM snapshots WHERE content IS NOT NULL),
+t AS (
+    SELECT *, max(fetched_at) OVER (PARTITION BY bucket, object_key ORDER BY landed_at, fetch_id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+    FROM k),
+taken AS (
+    SELECT *, lag(md5) OVER (PARTITION BY bucket, object_key ORDER BY landed_at, fetch_id) AS prev_md5
+    FROM t WHERE prior IS NULL OR fetched_at > prior),
+emitted AS (SELECT * FROM taken WHERE prev_md5 IS NULL OR prev_md5 <> md5)
+SELECT fetch_id, bucket, object_key, fetched_at, md5,
+       CASE WHEN row_number() OVER (PARTITION BY bucket, object_key ORDER BY landed_at, fetch_id) = 1
+            THEN 'new' ELSE 'modified' END AS status
+FROM emitted"""

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions import keys
 from tidemark.operators import changes, fetch_log
+from tidemark.operators import sql_fragments as _sql
 from tidemark.plans import refresh, store
 
 DIGEST_SCHEMA = T.StructType([
@@ -118,3 +119,14 @@ def key_versions(spark: SparkSession, root: str) -> DataFrame:
             .agg(last.alias("_last"), F.count_if("_changed").alias("n_versions"))
             .select("dataset_name", "object_key", F.col("_last.md5").alias("md5"),
                     F.col("_last.fetch_id").alias("last_fetch_id"), "n_versions"))
+
+
+# Checking SQL (DuckDB): each key's newest digest and version count after the whole table.
+INCREMENTAL_REFRESH_SQL = f"""
+WITH {_sql.FETCHES_CTE},
+ok AS (
+    SELECT *, (lag(md5) OVER w IS NULL OR lag(md5) OVER w <> md5 OR lag(size) OVER w <> size) AS changed
+    FROM fetches WHERE NOT failed WINDOW w AS (PARTITION BY dataset_name, object_key ORDER BY fetched_at, fetch_id))
+SELECT dataset_name, object_key, last(md5 ORDER BY fetched_at, fetch_id) AS md5,
+       last(fetch_id ORDER BY fetched_at, fetch_id) AS last_fetch_id, count(*) FILTER (WHERE changed)::BIGINT AS n_versions
+FROM ok GROUP BY dataset_name, object_key"""

@@ -52,3 +52,21 @@ def current_volume(spark, root: str) -> DataFrame:
                            T.StructField("bytes", T.LongType()), T.StructField("run_id", T.LongType())])
     windows = store.read(spark, root, "windows", schema)
     return fetch_log.latest_by(windows, ["week", "dataset_name"], [F.col("run_id")]).drop("run_id")
+
+
+# Checking SQL (DuckDB): the weekly counts once the whole table has been taken in landing order.
+# A row is dropped when its fetch time is more than 21 days before the greatest fetch time of the
+# rows taken before it; a dropped row never raises that maximum, so a window over all earlier
+# rows states it.
+INGEST_VOLUME_STREAM_SQL = """
+WITH ordered AS (
+    SELECT *, max(fetched_at) OVER (ORDER BY landed_at, fetch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              AS prior_max
+    FROM snapshots),
+accepted AS (
+    SELECT DISTINCT ON (fetch_id) * FROM ordered
+    WHERE prior_max IS NULL OR fetched_at >= prior_max - INTERVAL 21 DAY ORDER BY fetch_id)
+SELECT date_trunc('week', (fetched_at AT TIME ZONE 'UTC')::DATE)::DATE AS week, dataset_name,
+       count(*)::BIGINT AS n_fetches, count(*) FILTER (WHERE content IS NULL)::BIGINT AS n_failed,
+       coalesce(sum(octet_length(content)), 0)::BIGINT AS bytes
+FROM accepted GROUP BY ALL"""
