@@ -155,3 +155,15 @@ def test_replay_matches_sequential_definition(spark):
                  for r in replay.replay_weekly_runs(snapshots_df(spark, rows)).collect())
     want = _replay_brute_force(rows)
     assert got == [(a.replace(tzinfo=UTC), b, c, d) for a, b, c, d in want]
+
+
+def test_header_changes_ignore_error_pages(spark):
+    from tidemark.operators import drift
+    rows = [snapshot(1, 1, b"DATE,ABC\n2020-01-01,1\n", days=0),
+            snapshot(2, 1, b"<html>maintenance</html>", days=7),
+            snapshot(3, 1, b"DATE,ABC\r\n2020-01-01,1\r\n", days=14),
+            snapshot(4, 1, b"\xef\xbb\xbfobservation_date,ABC_SA\n2020-01-01,1\n", days=21),
+            snapshot(5, 2, b"DATE,X\n2020-01-01,1\n", days=0)]
+    out = [(r.fetch_id, r.prev_fetch_id, r.old_header, r.new_header)
+           for r in drift.header_changes(snapshots_df(spark, rows)).collect()]
+    assert out == [(4, 3, "DATE,ABC", "observation_date,ABC_SA")]

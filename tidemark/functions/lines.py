@@ -87,7 +87,7 @@ def validation_reason(content: Column, payload_lines: Column) -> tuple[Column, C
     """
     body = strip_bom(content)
     rows = F.slice(payload_lines, 2, F.greatest(F.size(payload_lines) - 1, F.lit(0)))
-    header = F.split(F.element_at(payload_lines, 1), ",", -1)
+    header = F.split(F.try_element_at(payload_lines, F.lit(1)), ",", -1)
     header_ok = (F.size(header) == 2) & F.element_at(header, 1).isin(*HEADER_DATE_NAMES)
     bad_line = F.exists(rows, lambda r: ~r.rlike(DATA_LINE_PATTERN)
                         | F.try_to_date(r.substr(1, 10), "yyyy-MM-dd").isNull())

@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import (catalog, changes, fingerprint, health, imports, models, payloads, publishing,
-                                revisions, similarity, stats)
+from tidemark.operators import (catalog, changes, drift, fingerprint, health, imports, models, payloads,
+                                publishing, revisions, similarity, stats)
 from tidemark.plans import initial, refresh, replay, store
 from tidemark.session import fresh_dir
 from tidemark.sources.tables import Tables
@@ -417,3 +417,14 @@ INITIAL_PUBLICATION_SQL = publishing.initial_publication_sql(_AUDIT_AS_OF_SQL)
 LATEST_GOOD_SNAPSHOT_SQL = health.latest_good_snapshot_sql(_REPORT_AS_OF_SQL)
 SOURCE_FRESHNESS_SQL = health.source_freshness_sql(_REPORT_AS_OF_SQL)
 STALE_SOURCES_SQL = health.stale_sources_sql(_REPORT_AS_OF_SQL, STALE_DAYS)
+
+
+# Drift between sources and publication
+
+def publish_backlog(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return drift.publish_backlog(t.data_sets, t.snapshots, t.revisions)
+
+
+def header_changes(spark: SparkSession, root: str) -> DataFrame:
+    return drift.header_changes(Tables(spark, root).snapshots)
