@@ -40,10 +40,13 @@ def replay_weekly_runs(snapshots: DataFrame, first_run=FIRST_RUN) -> DataFrame:
     """Revisions committed by replaying every weekly run: ``run_at, dataset_name, n_assets, n_changed``."""
     runs = fetch_log.latest_by(assign_runs(snapshots, first_run), ["source_id", "run_idx"], fetch_log.fetch_order())
     key = Window.partitionBy("run_idx", "dataset_name", "bucket", "object_key")
-    ds_run = Window.partitionBy("run_idx", "dataset_name")
-    runs = (runs.withColumn("_collision", F.min("source_id").over(key) != F.max("source_id").over(key))
-            .withColumn("_eligible", ~F.bool_or(F.col("failed") | F.col("_collision")).over(ds_run)))
-    eligible = runs.filter(F.col("_eligible"))
+    runs = runs.withColumn("_collision", F.min("source_id").over(key) != F.max("source_id").over(key))
+    # Eligibility per (run, dataset) is an aggregate with map-side combining, so a dataset holding a
+    # large share of the sources is not gathered into one window partition.
+    blocked = (runs.groupBy("run_idx", "dataset_name")
+               .agg(F.bool_or(F.col("failed") | F.col("_collision")).alias("_blocked"))
+               .filter(F.col("_blocked")).select("run_idx", "dataset_name"))
+    eligible = runs.join(blocked, ["run_idx", "dataset_name"], "left_anti")
     history = Window.partitionBy("bucket", "object_key").orderBy("run_idx", "fetch_id")
     compared = (eligible.withColumn("_prev_md5", F.lag("md5").over(history))
                 .withColumn("_prev_size", F.lag("size").over(history))
