@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)$"
-# A well-formed data line: a date, a comma, then '.', nothing, or a decimal number.
-DATA_LINE_PATTERN = r"^\d{4}-\d{2}-\d{2},(\.|[+-]?(\d+\.?\d*|\.\d+))?$"
 HEADER_DATE_NAMES = ("DATE", "observation_date")
 VALUE_TYPE = "decimal(18,3)"
 
@@ -78,28 +76,39 @@ def payload_text_lines(content: Column) -> Column:
     return split_lines(decode_utf8(strip_bom(content)))
 
 
+# Counts well-formed data lines in a whole payload text at once: with UNIX_LINES only LF ends a
+# line, and a line must be followed by CRLF, LF or the end of the text (a lone CR is not an end).
+GOOD_LINES_PATTERN = (r"(?md)^\d{4}-\d{2}-\d{2},(?:\.|[+-]?(?:\d+\.?\d*|\.\d+))?"
+                      r"(?:\r(?=\n)|(?=\n)|\z)")
+# The leading date of every line that starts with one.
+LINE_DATES_PATTERN = r"(?md)^(\d{4}-\d{2}-\d{2}),"
+
+
 def validation_reason(content: Column, payload_lines: Column) -> tuple[Column, Column]:
     """First failed well-formedness rule of a payload (null when valid) and its data line count.
 
     ``payload_lines`` is :func:`payload_text_lines` of ``content``, passed as
     an already computed column. Rules, in order: ``empty``, ``not_utf8``,
     ``bad_header``, ``no_rows``, ``bad_line``, ``dates_not_increasing``.
+    The line rules are evaluated on the whole text with one regular
+    expression count and one extraction, so no per-line function runs.
     """
     body = strip_bom(content)
-    rows = F.slice(payload_lines, 2, F.greatest(F.size(payload_lines) - 1, F.lit(0)))
+    text = decode_utf8(body)
+    n_rows = F.greatest(F.size(payload_lines) - 1, F.lit(0))
     header = F.split(F.try_element_at(payload_lines, F.lit(1)), ",", -1)
     header_ok = (F.size(header) == 2) & F.element_at(header, 1).isin(*HEADER_DATE_NAMES)
-    bad_line = F.exists(rows, lambda r: ~r.rlike(DATA_LINE_PATTERN)
-                        | F.try_to_date(r.substr(1, 10), "yyyy-MM-dd").isNull())
-    dates = F.transform(rows, lambda r: F.try_to_date(r.substr(1, 10), "yyyy-MM-dd"))
-    # Dates (all valid at this point) increase strictly iff they equal their sorted distinct values.
-    not_increasing = F.array_sort(F.array_distinct(dates)) != dates
-    n_rows = F.size(rows)
+    good_lines = F.regexp_count(text, F.lit(GOOD_LINES_PATTERN))
+    date_texts = F.regexp_extract_all(text, F.lit(LINE_DATES_PATTERN), F.lit(1))
+    # Calendar-invalid dates (such as 2021-02-30) become null when cast.
+    bad_date = F.size(F.array_compact(date_texts.try_cast("array<date>"))) < F.size(date_texts)
+    # yyyy-MM-dd texts sort like their dates, so increasing dates equal their sorted distinct values.
+    not_increasing = F.sort_array(F.array_distinct(date_texts)) != date_texts
     reason = (F.when(F.length(body) == 0, F.lit("empty"))
               .when(~is_utf8(body), F.lit("not_utf8"))
               .when(~header_ok, F.lit("bad_header"))
               .when(n_rows == 0, F.lit("no_rows"))
-              .when(bad_line, F.lit("bad_line"))
+              .when((good_lines < n_rows) | bad_date, F.lit("bad_line"))
               .when(not_increasing, F.lit("dates_not_increasing")))
     return reason, n_rows.cast("long")
 
