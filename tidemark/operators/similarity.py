@@ -33,19 +33,21 @@ def line_sets(snapshots: DataFrame) -> DataFrame:
     return body.select("source_id", data.alias("line_set")).filter(F.size("line_set") > 0)
 
 
-def _seeded_hash(seed: int):
-    return lambda line: F.xxhash64(F.lit(seed), line)
-
-
 def minhash_bands(sets: DataFrame, n_bands: int = N_BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
-    """``source_id, band, bucket``: one row per band of each source's MinHash signature."""
-    signature = F.array(*[F.array_min(F.transform(F.col("line_set"), _seeded_hash(i)))
-                          for i in range(n_bands * rows)])
+    """``source_id, band, bucket``: one row per band of each source's MinHash signature.
+
+    Each source's lines are exploded once and the signature is a set of
+    ``min(xxhash64(seed, line))`` aggregates, combined map-side, so only the
+    signature values of each source cross the shuffle.
+    """
+    lines_df = sets.select("source_id", F.explode("line_set").alias("_line"))
+    mins = [F.min(F.xxhash64(F.lit(i), F.col("_line"))).alias(f"_h{i}") for i in range(n_bands * rows)]
+    signatures = lines_df.groupBy("source_id").agg(*mins)
     bands = F.array(*[
-        F.struct(F.lit(b).alias("band"), F.xxhash64(F.lit(b), F.slice(F.col("_sig"), b * rows + 1, rows)).alias("bucket"))
+        F.struct(F.lit(b).alias("band"),
+                 F.xxhash64(F.lit(b), *[F.col(f"_h{b * rows + j}") for j in range(rows)]).alias("bucket"))
         for b in range(n_bands)])
-    return (sets.select("source_id", signature.alias("_sig"))
-            .select("source_id", F.explode(bands).alias("_b"))
+    return (signatures.select("source_id", F.explode(bands).alias("_b"))
             .select("source_id", "_b.band", "_b.bucket"))
 
 
