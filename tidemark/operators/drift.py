@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import lines
 from tidemark.operators import fetch_log, payloads, revisions
 from tidemark.operators import sql_fragments as _sql
 
@@ -42,11 +41,12 @@ def header_changes(snapshots: DataFrame) -> DataFrame:
     or the date column was renamed. Error pages and other malformed bodies
     are left to payload validation.
     """
-    header = F.try_element_at(lines.payload_text_lines(F.col("content")), F.lit(1))
-    checked = payloads.with_validation(fetch_log.spread(snapshots.filter(F.col("content").isNotNull())))
-    heads = (checked.filter(F.col("reason").isNull())
-             .select("fetch_id", "source_id", "fetched_at", header.alias("header"))
-             .dropDuplicates(["fetch_id"]))
+    checked = payloads.with_validation(fetch_log.spread(snapshots.filter(F.col("content").isNotNull())),
+                                       keep_header=True)
+    # Deduplicate before filtering on the rule result, so the filter is not pushed below the
+    # validation and the rules are evaluated once per payload.
+    heads = (checked.select("fetch_id", "source_id", "fetched_at", "header", "reason")
+             .dropDuplicates(["fetch_id"]).filter(F.col("reason").isNull()).drop("reason"))
     w = Window.partitionBy("source_id").orderBy(*fetch_log.fetch_order())
     marked = (heads.withColumn("prev_fetch_id", F.lag("fetch_id").over(w))
               .withColumn("old_header", F.lag("header").over(w)))

@@ -17,15 +17,18 @@ def validated_fetches(snapshots: DataFrame) -> DataFrame:
     return rows.withColumn("is_valid", F.col("reason").isNull()).dropDuplicates(["fetch_id"])
 
 
-def with_validation(payloads: DataFrame) -> DataFrame:
-    """Add ``reason`` and ``n_rows`` to rows holding a ``content`` column.
+def with_validation(payloads: DataFrame, keep_header: bool = False) -> DataFrame:
+    """Add ``reason`` and ``n_rows`` (and optionally ``header``) to rows holding a ``content`` column.
 
     The payload's lines are computed once into a column and the rules then
-    read that column.
+    read that column. ``header`` is the first line, null for an empty payload.
     """
     staged = payloads.withColumn("_lines", lines.payload_text_lines(F.col("content")))
     reason, n_rows = lines.validation_reason(F.col("content"), F.col("_lines"))
-    return staged.withColumn("reason", reason).withColumn("n_rows", n_rows).drop("_lines")
+    out = staged.withColumn("reason", reason).withColumn("n_rows", n_rows)
+    if keep_header:
+        out = out.withColumn("header", F.try_element_at(F.col("_lines"), F.lit(1)))
+    return out.drop("_lines")
 
 
 def payload_validation(snapshots: DataFrame) -> DataFrame:
