@@ -167,3 +167,28 @@ def test_header_changes_ignore_error_pages(spark):
     out = [(r.fetch_id, r.prev_fetch_id, r.old_header, r.new_header)
            for r in drift.header_changes(snapshots_df(spark, rows)).collect()]
     assert out == [(4, 3, "DATE,ABC", "observation_date,ABC_SA")]
+
+
+def test_metadata_reports_agree_on_the_digest_log(spark, sf001, workdir):
+    """Reports fed the written digest log equal the reports over raw snapshots, without reading a payload."""
+    from tidemark.operators import fetch_log, health, publishing
+    from tidemark.sources.tables import Tables
+    t = Tables(spark, sf001)
+    fetch_log.digest_log(t.snapshots).write.parquet(workdir)
+    log = spark.read.parquet(workdir)
+    as_of = dt.datetime(2026, 7, 1, tzinfo=UTC)
+    reports = [
+        lambda s: changes.detect_changes(s, t.stored_objects),
+        lambda s: changes.change_summary(s, t.stored_objects),
+        health.fetch_health, health.failure_streaks, health.change_cadence, health.weekly_ingest_volume,
+        health.missed_fetch_weeks, health.duplicate_payloads, health.late_snapshots,
+        lambda s: health.source_freshness(t.asset_sources, s, as_of),
+        lambda s: publishing.dataset_status_board(t.data_sets, t.asset_sources, s, t.revisions,
+                                                  t.import_job_events, t.change_set_receipts),
+        stats.distinct_payloads, stats.payload_size_stats,
+    ]
+    for report in reports:
+        direct = sorted(map(tuple, report(t.snapshots).collect()), key=str)
+        via_log = report(log)
+        assert "content" not in via_log._jdf.queryExecution().optimizedPlan().toString()
+        assert sorted(map(tuple, via_log.collect()), key=str) == direct

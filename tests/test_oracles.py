@@ -4,7 +4,7 @@ import pytest
 
 from tests.oracle import compare, duck
 from tidemark import jobs
-from tidemark.operators import catalog, changes, drift, fingerprint, health, imports, payloads, publishing, revisions, stats
+from tidemark.operators import catalog, changes, drift, fetch_log, fingerprint, health, imports, payloads, publishing, revisions, stats
 from tidemark.plans import replay
 from tidemark.streaming import alerts, change_stream, incremental, volume
 
@@ -67,6 +67,7 @@ CASES = {
     "ingest_volume_stream": (jobs.ingest_volume_stream, volume.INGEST_VOLUME_STREAM_SQL),
     "publish_backlog": (jobs.publish_backlog, drift.PUBLISH_BACKLOG_SQL),
     "header_changes": (jobs.header_changes, drift.HEADER_CHANGES_SQL),
+    "fetch_digest_log": (jobs.fetch_digest_log, fetch_log.DIGEST_LOG_SQL),
 }
 
 

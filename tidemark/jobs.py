@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import (catalog, changes, drift, fingerprint, health, imports, models, payloads,
+from tidemark.operators import (catalog, changes, drift, fetch_log, fingerprint, health, imports, models, payloads,
                                 publishing, revisions, similarity, stats)
 from tidemark.plans import initial, refresh, replay, store
 from tidemark.session import fresh_dir
@@ -428,3 +428,11 @@ def publish_backlog(spark: SparkSession, root: str) -> DataFrame:
 
 def header_changes(spark: SparkSession, root: str) -> DataFrame:
     return drift.header_changes(Tables(spark, root).snapshots)
+
+
+def fetch_digest_log(spark: SparkSession, root: str) -> DataFrame:
+    """Write the digest log of the fetch log (one row per fetch, no payloads) and return it as read back."""
+    log = fetch_log.digest_log(Tables(spark, root).snapshots)
+    path = fresh_dir(spark, "fetch_digest_log")
+    log.write.mode("overwrite").parquet(path)
+    return spark.read.schema(log.schema).parquet(path)

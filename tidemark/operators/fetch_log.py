@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import digests, keys
+from tidemark.operators import sql_fragments as _sql
 
 FETCH_COLUMNS = ["fetch_id", "source_id", "dataset_name", "asset_name", "bucket", "url",
                  "fetched_at", "landed_at", "attempts", "http_status", "error"]
@@ -22,11 +23,34 @@ def fetch_order(prefix: str = "") -> list[Column]:
     return [F.col(prefix + "fetched_at"), F.col(prefix + "fetch_id")]
 
 
+DIGEST_COLUMNS = FETCH_COLUMNS + ["failed", "md5", "size", "multipart_etag", "object_name", "object_key"]
+
+
+def is_digest_log(df: DataFrame) -> bool:
+    """Whether ``df`` is a fetch digest log (see :func:`digest_log`) rather than raw snapshots."""
+    return "content" not in df.columns and "md5" in df.columns
+
+
+def digest_log(snapshots: DataFrame, part_size: int = digests.DEFAULT_PART_SIZE) -> DataFrame:
+    """One row per fetch with its digests and storage key, and no payload.
+
+    Written once per landing, it lets every metadata report (health,
+    freshness, cadence, change detection at ``part_size``) run without
+    reading a payload byte. :func:`fetches` accepts it in place of the raw
+    snapshots.
+    """
+    return fetches(snapshots, part_size, with_keys=True).select(*DIGEST_COLUMNS)
+
+
 def fetches(snapshots: DataFrame, part_size: int | None = None, with_keys: bool = False) -> DataFrame:
     """One row per fetch with ``failed``, ``md5``, ``size`` and optionally the multipart tag.
 
-    Digests are null for failed fetches (null content).
+    Digests are null for failed fetches (null content). ``snapshots`` may
+    also be a digest log, which is already one row per fetch; its multipart
+    tags are those of the part size it was written with.
     """
+    if is_digest_log(snapshots):
+        return snapshots
     md5 = digests.md5_hex(F.col("content"))
     cols = [F.col(c) for c in FETCH_COLUMNS] + [
         F.col("content").isNull().alias("failed"),
@@ -123,3 +147,12 @@ def one_row_per_fetch(rows: DataFrame) -> DataFrame:
 def dedup_snapshots(snapshots: DataFrame) -> DataFrame:
     """The fetch log with repeated deliveries removed, all columns kept."""
     return one_row_per_fetch(snapshots)
+
+
+# Checking SQL (DuckDB, over views named like the tables) stating what the digest log holds.
+DIGEST_LOG_SQL = f"""
+WITH {_sql.FETCHES_CTE}
+SELECT f.fetch_id, f.source_id, f.dataset_name, f.asset_name, f.bucket, f.url, f.fetched_at, f.landed_at, f.attempts,
+       f.http_status, f.error, f.failed, f.md5, f.size, f.multipart_etag,
+       {_sql.object_name('f.dataset_name', 'f.asset_name')} AS object_name, f.object_key
+FROM fetches f"""
