@@ -325,7 +325,7 @@ def payload_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
 # Runs
 
 def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """The scheduled run at the first Friday noon after the newest fetch, into a new store."""
+    """The scheduled run whose window saw the most sources, into a new store."""
     t = Tables(spark, root)
     snaps = t.snapshots
     return refresh.refresh(spark, snaps, t.stored_objects, t.data_sets, t.products, fresh_dir(spark, "store"),

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import digests
 from tidemark.operators import catalog, changes, fetch_log, fingerprint
 from tidemark.plans import store
+from tidemark.plans.replay import FIRST_RUN, WEEK_MICROS
 
 log = logging.getLogger(__name__)
 
@@ -159,9 +160,19 @@ def outcome_rows(plan_summary: DataFrame, data_sets: DataFrame, run_id: int) ->
 
 
 def default_run_at(snapshots: DataFrame):
-    """The first Friday 12:00 UTC at or after the newest fetch, a scheduled run that sees it."""
-    newest = snapshots.agg(F.max("fetched_at")).first()[0]
-    return next_friday_noon(newest)
+    """The scheduled run (a Friday 12:00 UTC) whose window saw the most sources, the latest on ties.
+
+    Runs are weekly, so each fetch belongs to the first Friday noon at or
+    after it; one small aggregate over (run, source) picks the run.
+    """
+    first_micros = int(FIRST_RUN.timestamp() * 1_000_000)
+    run_idx = F.ceil((F.unix_micros(F.col("fetched_at")) - F.lit(first_micros)) / F.lit(float(WEEK_MICROS)))
+    busiest = (snapshots.select(run_idx.cast("long").alias("run_idx"), "source_id")
+               .groupBy("run_idx").agg(F.count_distinct("source_id").alias("n"))
+               .orderBy(F.col("n").desc(), F.col("run_idx").desc()).first())
+    if busiest is None:
+        return FIRST_RUN
+    return FIRST_RUN + dt.timedelta(days=7 * int(busiest["run_idx"]))
 
 
 def next_friday_noon(ts: dt.datetime) -> dt.datetime:
