@@ -1,6 +1,7 @@
 """Fixed vectors for digests, storage names, line parsing and validation."""
 
 import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,7 +41,6 @@ def test_multipart_large_parts(spark):
 
 
 def test_multipart_random_payloads_match_hashlib(spark):
-    import random
     rng = random.Random(7)
     data = [bytes(rng.randrange(256) for _ in range(n)) for n in (1, 99, 100, 101, 1000, 2049)]
     df = spark.createDataFrame([(bytearray(d),) for d in data], "c binary")

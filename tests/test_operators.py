@@ -2,12 +2,15 @@
 
 import datetime as dt
 import hashlib
+import math
+import random
 
 from pyspark.sql import functions as F
 
 from tests.rows import UTC, snapshot, snapshots_df, table, ts
-from tidemark.operators import catalog, changes, imports, revisions, stats
+from tidemark.operators import catalog, changes, drift, fetch_log, health, imports, publishing, revisions, stats
 from tidemark.plans import replay
+from tidemark.sources.tables import Tables
 
 
 def test_validate_boundaries(spark):
@@ -101,7 +104,6 @@ def test_payload_size_stats_nearest_rank(spark):
     snaps = [snapshot(i, i, b"x" * s) for i, s in enumerate(sizes)]
     row = stats.payload_size_stats(snapshots_df(spark, snaps)).first()
     ordered = sorted(sizes)
-    import math
     assert row.p50_size == ordered[math.ceil(0.5 * len(sizes)) - 1]
     assert row.p95_size == ordered[math.ceil(0.95 * len(sizes)) - 1]
 
@@ -137,7 +139,6 @@ def _replay_brute_force(rows):
 
 
 def test_replay_matches_sequential_definition(spark):
-    import random
     rng = random.Random(3)
     rows, fid = [], 0
     for week in range(30):
@@ -158,7 +159,6 @@ def test_replay_matches_sequential_definition(spark):
 
 
 def test_header_changes_ignore_error_pages(spark):
-    from tidemark.operators import drift
     rows = [snapshot(1, 1, b"DATE,ABC\n2020-01-01,1\n", days=0),
             snapshot(2, 1, b"<html>maintenance</html>", days=7),
             snapshot(3, 1, b"DATE,ABC\r\n2020-01-01,1\r\n", days=14),
@@ -171,8 +171,6 @@ def test_header_changes_ignore_error_pages(spark):
 
 def test_metadata_reports_agree_on_the_digest_log(spark, sf001, workdir):
     """Reports fed the written digest log equal the reports over raw snapshots, without reading a payload."""
-    from tidemark.operators import fetch_log, health, publishing
-    from tidemark.sources.tables import Tables
     t = Tables(spark, sf001)
     fetch_log.digest_log(t.snapshots).write.parquet(workdir)
     log = spark.read.parquet(workdir)

@@ -1,8 +1,7 @@
 """First publication and quarantine write what they promise."""
 
 import datetime as dt
-
-from pyspark.sql import functions as F
+import hashlib
 
 from tests.rows import UTC, snapshot, snapshots_df, table, ts
 from tidemark.operators import payloads, publishing
@@ -39,7 +38,6 @@ def test_initial_publication_commits_publishable_datasets(spark, workdir):
                                      snaps, ds, workdir, AS_OF, 1).collect()
     assert [(r.dataset_name, r.finalized, r.ok) for r in newest] == [("fresh", True, True)]
     assets = sorted((r.object_key, r.etag) for r in store.visible_revision_assets(spark, workdir).collect())
-    import hashlib
     assert assets == [("fresh/dataset/x.csv", '"' + hashlib.md5(b"one").hexdigest() + '"'),
                       ("fresh/dataset/y.csv", '"' + hashlib.md5(b"two").hexdigest() + '"')]
     objects = {r.object_key: bytes(r.content) for r in store.read(spark, workdir, "objects").collect()}

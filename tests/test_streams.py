@@ -2,7 +2,8 @@
 
 import hashlib
 
-from pyspark.sql import functions as F
+import duckdb
+
 
 from tests.rows import snapshot, snapshots_df, table, ts
 from tidemark.operators import imports
@@ -87,7 +88,6 @@ def test_ingest_volume_stream_counts_each_fetch_once(spark, workdir):
 
 
 def test_alert_sql_on_rows_with_outages(spark, workdir):
-    import duckdb
     rows = [snapshot(i, 7, None if i in (2, 3, 4, 5, 8, 9, 10) else b"ok", days=i) for i in range(1, 12)]
     rows += [snapshot(3, 7, None, days=3), snapshot(20, 8, None, days=1), snapshot(21, 8, None, days=2)]
     path = f"{workdir.replace('file:', '')}/snapshots.parquet"

@@ -4,7 +4,6 @@ import os
 import statistics
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import brute
 from tests.rows import snapshot, snapshots_df

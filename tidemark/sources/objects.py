@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import fnmatch
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,7 +39,6 @@ def read_payload_files(spark: SparkSession, root: str, glob: str | None = None)
     files = reader.load(root).select("path", F.col("length").cast("long"), "content")
     empty = _list_empty_files(spark, root)
     if glob:
-        import fnmatch
         empty = [p for p in empty if fnmatch.fnmatch(p.rsplit("/", 1)[-1], glob)]
     schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("length", T.LongType()),
                            T.StructField("content", T.BinaryType())])
