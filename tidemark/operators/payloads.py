@@ -104,7 +104,9 @@ def observation_restatements(snapshots: DataFrame) -> DataFrame:
     points = fetch_log.change_points(valid).filter(F.col("changed") & F.col("prev_fetch_id").isNotNull())
     pairs = fetch_log.materialize(points.select("source_id", "fetch_id", "prev_fetch_id"))
     needed = pairs.select("fetch_id").union(pairs.select(F.col("prev_fetch_id").alias("fetch_id"))).distinct()
-    obs = observations_of(snapshots, needed).select("fetch_id", "obs_date", "value").filter(F.col("obs_date").isNotNull())
+    # Read twice below (as the new and the previous payload), so parsed once and kept.
+    obs = fetch_log.materialize(
+        observations_of(snapshots, needed).select("fetch_id", "obs_date", "value").filter(F.col("obs_date").isNotNull()))
     cur = pairs.join(obs.withColumnRenamed("value", "new_value"), "fetch_id")
     prev = obs.select(F.col("fetch_id").alias("prev_fetch_id"), "obs_date", F.col("value").alias("old_value"))
     both = cur.join(prev, ["prev_fetch_id", "obs_date"])
