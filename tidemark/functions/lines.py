@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 HEADER_DATE_NAMES = ("DATE", "observation_date")
 VALUE_TYPE = "decimal(18,3)"
 

@@ -30,8 +30,6 @@ AUDIT_AS_OF = dt.datetime(2027, 2, 1, tzinfo=UTC)
 STALE_DAYS = 90
 LATE_AFTER_HOURS = 1.0
 RUN_ID = 1
-SNAPSHOT_FILES = "snapshots.parquet"
-EVENT_FILES = "import_job_events.parquet"
 
 
 # Settings and catalog
@@ -336,8 +334,9 @@ def write_changed_objects(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     snaps = t.snapshots
     path = fresh_dir(spark, "store")
-    plan = refresh.prepare_run(spark, snaps, t.stored_objects, t.data_sets, path, refresh.default_run_at(snaps), RUN_ID)
-    refresh.write_objects(snaps, plan, path, RUN_ID)
+    run_at = refresh.default_run_at(snaps)
+    plan = refresh.prepare_run(spark, snaps, t.stored_objects, t.data_sets, path, run_at, RUN_ID)
+    refresh.write_objects(refresh.run_window(snaps, run_at), plan, path, RUN_ID)
     return refresh.written_objects(spark, path, RUN_ID)
 
 
@@ -373,21 +372,21 @@ def replay_weekly_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def change_stream(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_dir(spark, "change_stream")
-    stream = runner.read_stream(spark, root, "snapshots", SNAPSHOT_FILES)
+    stream = runner.read_table_stream(spark, root, "snapshots")
     runner.run_to_parquet(change_stream_op.change_stream(stream), f"{path}/out", f"{path}/checkpoint")
     return spark.read.parquet(f"{path}/out")
 
 
 def fetch_failure_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_dir(spark, "failure_alerts")
-    stream = runner.read_stream(spark, root, "snapshots", SNAPSHOT_FILES)
+    stream = runner.read_table_stream(spark, root, "snapshots")
     runner.run_to_parquet(alerts.fetch_failure_alerts(stream), f"{path}/out", f"{path}/checkpoint")
     return spark.read.parquet(f"{path}/out")
 
 
 def ingest_volume_stream(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_dir(spark, "ingest_volume")
-    stream = runner.read_stream(spark, root, "snapshots", SNAPSHOT_FILES)
+    stream = runner.read_table_stream(spark, root, "snapshots")
     sink = volume.VolumeTableWriter(spark, f"{path}/table")
     runner.run_foreach_batch(volume.weekly_volume(stream), sink, f"{path}/checkpoint", "update")
     return volume.current_volume(spark, f"{path}/table")
@@ -395,7 +394,7 @@ def ingest_volume_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def import_status_stream(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_dir(spark, "import_status")
-    stream = runner.read_stream(spark, root, "import_job_events", EVENT_FILES)
+    stream = runner.read_table_stream(spark, root, "import_job_events")
     sink = import_stream.StatusTableWriter(spark, f"{path}/table")
     runner.run_foreach_batch(import_stream.job_end_updates(stream), sink, f"{path}/checkpoint", "update")
     return import_stream.current_status(spark, f"{path}/table")
@@ -403,7 +402,7 @@ def import_status_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_dir(spark, "incremental_refresh")
-    stream = runner.read_stream(spark, root, "snapshots", SNAPSHOT_FILES)
+    stream = runner.read_table_stream(spark, root, "snapshots")
     handler = incremental.RefreshBatch(spark, f"{path}/store", Tables(spark, root).data_sets)
     runner.run_foreach_batch(stream, handler, f"{path}/checkpoint")
     return incremental.key_versions(spark, f"{path}/store")

@@ -50,8 +50,8 @@ def latest_status(snapshots: DataFrame, stored_objects: DataFrame,
                   part_size: int = digests.DEFAULT_PART_SIZE) -> DataFrame:
     """Each source's latest fetch with its status.
 
-    The latest fetch is chosen on metadata first, so only one fetch per
-    source is hashed against the store.
+    Every fetch is hashed where it is read, so that no payload is shuffled to
+    pick the latest. A digest log in place of the snapshots avoids the hashing.
     """
     rows = fetch_log.latest_fetch_per_source(fetch_log.fetches(snapshots, part_size, with_keys=True))
     return classify(rows, fingerprint.stored_tags(stored_objects))

@@ -41,7 +41,7 @@ def header_changes(snapshots: DataFrame) -> DataFrame:
     or the date column was renamed. Error pages and other malformed bodies
     are left to payload validation.
     """
-    checked = payloads.with_validation(fetch_log.spread(snapshots.filter(F.col("content").isNotNull())),
+    checked = payloads.with_validation(snapshots.filter(F.col("content").isNotNull()),
                                        keep_header=True)
     # Deduplicate before filtering on the rule result, so the filter is not pushed below the
     # validation and the rules are evaluated once per payload.

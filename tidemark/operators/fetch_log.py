@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import digests, keys
 from tidemark.operators import sql_fragments as _sql
+from tidemark.session import fresh_dir
 
 FETCH_COLUMNS = ["fetch_id", "source_id", "dataset_name", "asset_name", "bucket", "url",
                  "fetched_at", "landed_at", "attempts", "http_status", "error"]
@@ -97,36 +98,17 @@ def change_points(fetch_rows: DataFrame) -> DataFrame:
             .drop("_prev_md5", "_prev_size"))
 
 
-def spread(df: DataFrame, key: str = "fetch_id") -> DataFrame:
-    """Hash-partition rows on ``key`` when the input has fewer partitions than the cluster has cores.
-
-    Parsing payloads is CPU-bound, and a few large input files can yield
-    fewer scan tasks than cores. On a large input the scan already has many
-    more partitions than cores and nothing is moved. Hashing on ``fetch_id``
-    also places copies of a fetch together, so the deduplication that
-    follows needs no further exchange.
-
-    Apply it to a scan-level frame (reads, filters, projections): counting
-    the partitions of a plan with exchanges would run that plan.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, key)
-    return df
-
-
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a small intermediate table once and cut its lineage.
+    """Compute an intermediate table once and cut its lineage.
 
-    Used for id tables that a plan reads several times with different
-    column pruning, where the plan would otherwise parse every payload once
-    per use. The rows are written by a reliable checkpoint to the
-    session's checkpoint folder, which survives the loss of an executor;
-    without one, the plan is returned unchanged.
+    Used for narrow tables that a plan reads several times, where the plan
+    would otherwise parse every payload once per use. The rows are written to
+    the session's shared folder and read back from there, so they survive the
+    loss of an executor.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        return df
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def one_row_per_fetch(rows: DataFrame) -> DataFrame:

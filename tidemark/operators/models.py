@@ -25,7 +25,7 @@ def change_labels(asset_sources: DataFrame, snapshots: DataFrame) -> DataFrame:
     fetches enter a feature; the fetch's own content only sets its label.
     """
     points = fetch_log.change_points(fetch_log.fetches(snapshots))
-    prior = Window.partitionBy("source_id").orderBy(*fetch_log.fetch_order()).rowsBetween(Window.unboundedPreceding, -1)
+    prior = Window.partitionBy("source_id").orderBy(F.unix_micros("fetched_at")).rangeBetween(Window.unboundedPreceding, -1)
     with_prior = points.withColumn("_last_change", F.max(F.when(F.col("changed"), F.col("fetched_at"))).over(prior))
     weeks = F.floor(calendar.days_between(F.col("_last_change"), F.col("fetched_at")) / 7.0)
     labelled = (with_prior.filter(F.col("prev_fetch_id").isNotNull())
@@ -82,7 +82,7 @@ def payload_anomaly_model(snapshots: DataFrame) -> DataFrame:
     newline (truncation), or its size jumps away from the recent mean.
     """
     rows = payloads.validated_fetches(snapshots)
-    head = fetch_log.spread(snapshots.filter(F.col("content").isNotNull())).select(
+    head = snapshots.filter(F.col("content").isNotNull()).select(
         "fetch_id",
         F.lower(F.ltrim(F.make_valid_utf8(F.substring("content", 1, 512).cast("string")))).alias("_head"),
         (F.hex(F.substring("content", -1, 1)) == F.lit("0A")).alias("_ends_lf")).dropDuplicates(["fetch_id"])

@@ -11,7 +11,7 @@ from tidemark.operators import fetch_log
 
 def validated_fetches(snapshots: DataFrame) -> DataFrame:
     """Successful fetches with digests, ``is_valid``, ``reason`` and ``n_rows``; one row per fetch."""
-    ok = with_validation(fetch_log.spread(snapshots.filter(F.col("content").isNotNull())))
+    ok = with_validation(snapshots.filter(F.col("content").isNotNull()))
     rows = ok.select(*fetch_log.FETCH_COLUMNS, F.lit(False).alias("failed"), F.md5("content").alias("md5"),
                      F.length("content").cast("long").alias("size"), "reason", "n_rows")
     return rows.withColumn("is_valid", F.col("reason").isNull()).dropDuplicates(["fetch_id"])
@@ -68,7 +68,7 @@ def observation_rows(line_rows: DataFrame) -> DataFrame:
 
 def snapshot_observations(snapshots: DataFrame) -> DataFrame:
     """Every fetched payload parsed into typed observations, malformed lines kept visible."""
-    payloads = fetch_log.spread(snapshots.filter(F.col("content").isNotNull()).select("fetch_id", "content"))
+    payloads = snapshots.filter(F.col("content").isNotNull()).select("fetch_id", "content")
     return observation_rows(payload_line_rows(payloads)).dropDuplicates(["fetch_id", "line_no"]).select(
         "fetch_id", "line_no", "obs_date", "value", "corrupt_record")
 
@@ -80,7 +80,7 @@ def observations_of(snapshots: DataFrame, chosen: DataFrame) -> DataFrame:
     landed twice is parsed twice and its parsed rows are kept once; parsed
     rows are small, while deduplicating payload rows would sort the bytes.
     """
-    bodies = fetch_log.spread(snapshots.filter(F.col("content").isNotNull()).select("fetch_id", "content"))
+    bodies = snapshots.filter(F.col("content").isNotNull()).select("fetch_id", "content")
     picked = bodies.join(chosen.select("fetch_id").distinct(), "fetch_id", "left_semi")
     obs = observation_rows(payload_line_rows(picked)).dropDuplicates(["fetch_id", "line_no"])
     return obs.join(chosen, "fetch_id")

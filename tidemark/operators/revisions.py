@@ -11,7 +11,7 @@ from tidemark.operators import sql_fragments as _sql
 from tidemark.operators.imports import IMPORT_STATUS_CTE
 
 COMMENT_PREFIX = "Revision Updates v"
-COMMENT_PATTERN = r"^Revision Updates v(\d{4}-\d{2}-\d{2})$"
+COMMENT_PATTERN = r"^Revision Updates v(\d{4}-\d{2}-\d{2})\z"
 
 
 def revision_order(prefix: str = ""):

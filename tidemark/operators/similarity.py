@@ -26,7 +26,7 @@ MIN_SIMILARITY = 0.8
 def line_sets(snapshots: DataFrame) -> DataFrame:
     """``source_id, line_set``: distinct lines after the header of the newest valid payload."""
     chosen = fetch_log.materialize(payloads.latest_valid_fetch(snapshots).select("fetch_id", "source_id"))
-    bodies = fetch_log.spread(snapshots.filter(F.col("content").isNotNull()).select("fetch_id", "content"))
+    bodies = snapshots.filter(F.col("content").isNotNull()).select("fetch_id", "content")
     body = bodies.join(chosen, "fetch_id").dropDuplicates(["fetch_id"])
     all_lines = lines.split_lines(lines.decode_utf8(lines.strip_bom(F.col("content"))))
     data = F.array_distinct(F.slice(all_lines, 2, F.greatest(F.size(all_lines) - 1, F.lit(0))))

@@ -204,7 +204,7 @@ def refresh(spark: SparkSession, snapshots: DataFrame, stored_objects: DataFrame
     """Run the whole refresh into the store under ``root``; returns the per-dataset summary."""
     plan = prepare_run(spark, snapshots, stored_objects, data_sets, root, run_at, run_id, part_size)
     summary = summarize_plan(plan)
-    write_objects(snapshots, plan, root, run_id)
+    write_objects(run_window(snapshots, run_at), plan, root, run_id)
     store.write(revision_asset_rows(plan, run_id), root, "revision_assets")
     revs = revision_rows(summary, data_sets, run_at, run_id)
     store.write(change_set_rows(revs, data_sets, products, run_id), root, "change_sets")

@@ -6,7 +6,7 @@ Each micro-batch is one run of the store protocol (see
 1. the batch's fetch digests are appended to ``fetch_digests``;
 2. each key's newest fetch in the batch is compared with the key's last
    published payload, the committed object with the greatest fetch time;
-   a late fetch never replaces a newer published payload;
+   a fetch older than one taken in an earlier run is late and replaces nothing;
 3. if some key changed, its payloads are written, then every asset of each
    affected dataset (published keys carried forward) as revision assets,
    then the revision rows; a micro-batch without change commits nothing.
@@ -63,10 +63,12 @@ class RefreshBatch:
         digests = store.read(spark, root, "fetch_digests", DIGEST_SCHEMA).filter(F.col("run_id") == run_id)
         newest = fetch_log.latest_by(digests, ["bucket", "object_key"], fetch_log.fetch_order())
         published = published_state(spark, root, run_id).select(
-            "bucket", "object_key", F.col("fetched_at").alias("_p_at"), F.col("fetch_id").alias("_p_id"),
-            F.col("md5").alias("_p_md5"), F.col("size").alias("_p_size"))
-        compared = newest.join(published, ["bucket", "object_key"], "left")
-        newer = F.struct("fetched_at", "fetch_id") > F.struct("_p_at", "_p_id")
+            "bucket", "object_key", F.col("md5").alias("_p_md5"), F.col("size").alias("_p_size"))
+        earlier = store.read(spark, root, "fetch_digests", DIGEST_SCHEMA).filter(F.col("run_id") < run_id)
+        seen = earlier.groupBy("bucket", "object_key").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_seen"))
+        compared = (newest.join(published, ["bucket", "object_key"], "left")
+                    .join(seen, ["bucket", "object_key"], "left"))
+        newer = F.col("_seen").isNull() | (F.struct("fetched_at", "fetch_id") > F.col("_seen"))
         differs = (F.col("md5") != F.col("_p_md5")) | (F.col("size") != F.col("_p_size"))
         changed = compared.filter(F.col("_p_md5").isNull() | (newer & differs)).select(
             "fetch_id", "dataset_name", "bucket", "object_key", "fetched_at", "md5", "size")

@@ -18,6 +18,15 @@ def read_stream(spark: SparkSession, path: str, table: str, glob: str | None = N
     return reader.parquet(path)
 
 
+def read_table_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A stream of ``<root>/<table>.parquet``, which may be one file or a folder of part files.
+
+    A file source takes a folder or a pattern, and the last letter in
+    brackets makes a pattern that only this table matches.
+    """
+    return read_stream(spark, f"{root.rstrip('/')}/{table}.parque[t]", table)
+
+
 def run_to_parquet(stream: DataFrame, output: str, checkpoint: str, output_mode: str = "append") -> None:
     """Run a streaming query into a Parquet sink until all available input is processed.
 
