@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import settle
 
 MIN_WORDS = 25
-# Lines end at line breaks and after sentences; the parts put together give the text again.
-BREAKS = r"(?<=\n)|(?<=[.!?])(?=\s)"
+# Lines end at line breaks and after a full stop and a space; the parts put together give the text again.
+BREAKS = r"(?<=\n)|(?<=\. )"
 
 
 def parts(text: Column) -> Column:
@@ -72,10 +72,14 @@ def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = repeated_lines(rows, min_words).withColumnsRenamed({"id": "_id", "repeated": "_repeated"})
-    every = parts(docs[text_col])
-    left = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.col("_repeated"))
-    text = F.when(F.col("_repeated").isNull(), docs[text_col]).otherwise(
-        F.array_join(F.transform(left, lambda at: F.get(every, at)), ""))
+
+    def rest(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_repeated"))
+        return F.array_join(F.transform(left, lambda at: F.get(lines, at)), "")
+
+    # As the element of an array, the split text is made once and not for each line.
+    cut = F.get(F.transform(F.array(parts(docs[text_col])), rest), F.lit(0))
+    text = F.when(F.col("_repeated").isNull(), docs[text_col]).otherwise(cut)
     return (docs.join(found, docs[id_col] == found["_id"], "left")
             .select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns],
                     F.coalesce(F.size("_repeated"), F.lit(0)).cast("long").alias("lines_removed")))

@@ -29,6 +29,8 @@ TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # Mean log-likelihood ratio per character pair from which a token counts as random.
 LEAST_RATIO = 1.0
+# Weight of the single characters against the pairs, as a number of pairs seen.
+FALL_BACK = 10
 
 _INDEX = np.full(128, len(CHARACTERS), np.int64)
 _INDEX[[ord(c) for c in CHARACTERS]] = np.arange(len(CHARACTERS))
@@ -69,16 +71,19 @@ def train(texts: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each character pair, random strings against ordinary identifiers.
 
     The table has one cell per pair of token characters, whatever the size of
-    the corpus. Every pair starts with a count of one in both models, and half
-    of the random model is uniform, for keys in alphabets that no pattern covers.
+    the corpus. Pairs fall back on how often their second character occurs at
+    all. Half of the random model is uniform, for keys in alphabets that no
+    pattern covers.
     """
     counts = (texts.mapInArrow(_count_pairs, "random boolean, pair string, n bigint")
               .groupBy("random", "pair").agg(F.sum("n").alias("n")).collect())
-    seen = np.ones((2, len(CHARACTERS), len(CHARACTERS)))
+    seen = np.zeros((2, len(CHARACTERS), len(CHARACTERS)))
     for row in counts:
         a, b = _INDEX[[ord(c) for c in row.pair]]
         seen[int(row.random), a, b] += row.n
-    ordinary, random = seen / seen.sum(axis=2, keepdims=True)
+    single = seen.sum(axis=1, keepdims=True) + 1
+    single /= single.sum(axis=2, keepdims=True)
+    ordinary, random = (seen + FALL_BACK * single) / (seen.sum(axis=2, keepdims=True) + FALL_BACK)
     return np.log((random + 1 / len(CHARACTERS)) / 2) - np.log(ordinary)
 
 
