@@ -91,6 +91,13 @@ def links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b")
 
 
+def own_shingles(sets: DataFrame) -> DataFrame:
+    """How many shingles of each set occur in no other: ``(id, own)``; sets without any are left out."""
+    once = (sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+            .agg(F.min("id").alias("id"), F.count("*").alias("n")).filter("n = 1"))
+    return once.groupBy("id").agg(F.count("*").alias("own"))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Map each node of ``(a, b)`` edges to the smallest node that it can reach: ``(id, component)``.
 
@@ -130,8 +137,9 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_c
 
     Equal sets are compared once, through one representative. A large group of
     near copies is not compared pair by pair: each representative first meets
-    one pivot per shared band, and only representatives that are still
-    unconnected afterwards meet all others in their bands.
+    one pivot per shared band. Representatives that are still unconnected
+    afterwards meet the others in their bands, unless shingles that occur
+    nowhere else already rule the link out.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
@@ -144,28 +152,33 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_c
     banded = prints.filter("id = rep").select("id", "n", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).filter("lo < hi")
     banded = settle(banded.join(shared.select("band"), "band"), "bands")
-    labels = banded.select("id", F.col("id").alias("label")).distinct()
-    sets = settle(rows.join(labels.select("id"), "id", "left_semi")
+    ids = banded.select("id").distinct()
+    sets = settle(rows.join(ids, "id", "left_semi")
                   .mapInArrow(_sets(shingle_words), f"id {id_type}, shingles array<bigint>"), "sets")
-    alike = F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")
+    labels = settle(ids.join(own_shingles(sets), "id", "left")
+                    .select("id", F.col("id").alias("label"), F.coalesce("own", F.lit(0)).alias("own")), "labels")
     found = None
     for turn in range(PIVOT_ROUNDS + 1):
         now = banded.join(labels, "id")
+        other = {"id": "b", "n": "m", "label": "other", "own": "theirs"}
         if turn < PIVOT_ROUNDS:
-            pivots = now.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)), F.col("id").alias("b"),
-                                                            F.col("n").alias("m"), F.col("label").alias("other")))
-                                             .alias("pivot")).select("band", "pivot.b", "pivot.m", "pivot.other")
-            pairs = now.join(pivots, "band").filter("label != other")
+            pivots = now.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "n", "label", "own"))
+                                             .alias("pivot"))
+            pairs = now.join(pivots.select("band", *[F.col(f"pivot.{k}").alias(v) for k, v in other.items()]), "band")
+            pairs = pairs.filter("label != other")
         else:
-            others = now.select("band", F.col("id").alias("b"), F.col("n").alias("m"), F.col("label").alias("other"))
-            pairs = now.join(others, "band").filter("label < other")
-        pairs = pairs.filter(alike).select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
+            pairs = now.join(now.withColumnsRenamed(other), "band").filter("label < other")
+        # The two share at most what one of them shares with anyone, and their union holds what is the other's own.
+        pairs = pairs.filter(f"100 * (n - own) >= {percent} * (n + theirs) and "
+                             f"100 * (m - theirs) >= {percent} * (m + own) and "
+                             f"100 * least(n, m) >= {percent} * greatest(n, m)")
+        pairs = pairs.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
         new = settle(links(pairs, sets, percent), "links")
         found = new if found is None else found.union(new)
         reached = components(found)
-        labels = settle(banded.select("id").distinct().join(reached, "id", "left")
-                        .select("id", F.coalesce("component", "id").alias("label")), "labels")
-    members = prints.join(labels.withColumnRenamed("id", "rep"), "rep", "left")
+        labels = settle(labels.select("id", "own").join(reached, "id", "left")
+                        .select("id", F.coalesce("component", "id").alias("label"), "own"), "labels")
+    members = prints.join(labels.select(F.col("id").alias("rep"), "label"), "rep", "left")
     component = F.coalesce("label", "rep", "id")
     return members.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"),
                           F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
