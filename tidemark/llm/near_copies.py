@@ -168,10 +168,8 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_c
             pairs = pairs.filter("label != other")
         else:
             pairs = now.join(now.withColumnsRenamed(other), "band").filter("label < other")
-        # The two share at most what one of them shares with anyone, and their union holds what is the other's own.
-        pairs = pairs.filter(f"100 * (n - own) >= {percent} * (n + theirs) and "
-                             f"100 * (m - theirs) >= {percent} * (m + own) and "
-                             f"100 * least(n, m) >= {percent} * greatest(n, m)")
+        # The two share at most what each of them shares with anyone, which also bounds their union from below.
+        pairs = pairs.filter(f"{100 + percent} * least(n - own, m - theirs) >= {percent} * (n + m)")
         pairs = pairs.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
         new = settle(links(pairs, sets, percent), "links")
         found = new if found is None else found.union(new)
