@@ -25,6 +25,8 @@ from tidemark.llm.words import FOLDED, ODD, Words, blocks, mix
 BANDS, ROWS = 30, 5
 PLACES = 1 << 22
 PIVOT_ROUNDS = 2
+# A shingle in at most this many sets is rare: all sets with it may meet each other.
+RARE = 64
 
 
 @cache
@@ -98,6 +100,57 @@ def own_shingles(sets: DataFrame) -> DataFrame:
     return once.groupBy("id").agg(F.count("*").alias("own"))
 
 
+def pivot_pairs(banded: DataFrame, labels: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Each set with one pivot per band that it is in, where their sizes and own shingles allow a link: ``(a, b)``."""
+    now = banded.join(labels, "id")
+    other = {"id": "b", "n": "m", "label": "other", "own": "theirs"}
+    pivots = now.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)), *other)).alias("pivot"))
+    pairs = now.join(pivots.select("band", *[F.col(f"pivot.{k}").alias(v) for k, v in other.items()]), "band")
+    # The two share at most what each of them shares with anyone, which also bounds their union from below.
+    return _ordered(pairs.filter("label != other")
+                    .filter(f"{100 + percent} * least(n - own, m - theirs) >= {percent} * (n + m)"))
+
+
+def open_pairs(banded: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` in bands of several components that may be linked across them.
+
+    Shingles are ordered from rare to frequent. Linked sets of which the first
+    common shingle is rare have it among their first ``n - percent * n + 1``,
+    and meet by it. Other linked sets have only frequent shingles in common,
+    so these must make up ``percent`` of either; such sets meet in their bands.
+    There, sets of the band's commonest component meet only those of others.
+    """
+    now = banded.join(labels, "id")
+    several = now.groupBy("band").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).filter("lo < hi")
+    now = settle(now.join(several, "band", "left_semi"), "open-bands")
+    members = now.select("id", "n", "label", "own").distinct()
+    shingles = sets.join(members, "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
+    rare = shingles.groupBy("shingle").agg(F.count("*").alias("f")).filter(F.col("f") <= RARE)
+    ranked = settle(shingles.join(rare, "shingle").groupBy("id")
+                    .agg(F.array_sort(F.collect_list(F.struct("f", "shingle"))).alias("rare")), "rare-shingles")
+
+    heads = members.join(ranked, "id").select(
+        "id", "n", "label", "own", F.explode(F.expr(f"slice(rare, 1, int(n - ceil({percent} * n / 100) + 1))")).alias("head"))
+    heads = heads.filter("head.f > 1").select("id", "n", "label", "own", F.col("head.shingle").alias("shingle"))
+    other = {"id": "b", "n": "m", "label": "other", "own": "theirs"}
+    by_rare = (heads.join(heads.withColumnsRenamed(other), "shingle").filter("label < other")
+               .filter(f"{100 + percent} * least(n - own, m - theirs) >= {percent} * (n + m)"))
+
+    frequent = now.join(ranked.select("id", F.size("rare").alias("r")), "id", "left") \
+        .withColumn("rest", F.col("n") - F.coalesce("r", F.lit(0))).drop("r").filter(f"100 * rest >= {percent} * n")
+    commonest = (frequent.groupBy("band", "label").agg(F.count("*").alias("k"))
+                 .groupBy("band").agg(F.max(F.struct("k", "label")).alias("top"), F.count("*").alias("labels"))
+                 .filter("labels > 1").select("band", F.col("top.label").alias("most")))
+    fewer = frequent.join(commonest, "band").filter("label != most").drop("most")
+    by_band = (fewer.join(frequent.withColumnsRenamed(other | {"rest": "others"}), "band").filter("label != other")
+               .filter(f"{100 + percent} * least(rest, others) >= {percent} * (n + m)"))
+    return _ordered(by_rare.select("id", "b").union(by_band.select("id", "b")))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Map each node of ``(a, b)`` edges to the smallest node that it can reach: ``(id, component)``.
 
@@ -137,9 +190,8 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_c
 
     Equal sets are compared once, through one representative. A large group of
     near copies is not compared pair by pair: each representative first meets
-    one pivot per shared band. Representatives that are still unconnected
-    afterwards meet the others in their bands, unless shingles that occur
-    nowhere else already rule the link out.
+    one pivot per shared band. Only bands that still hold several components
+    afterwards are searched further, by rare shingles first.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
@@ -159,18 +211,8 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_c
                     .select("id", F.col("id").alias("label"), F.coalesce("own", F.lit(0)).alias("own")), "labels")
     found = None
     for turn in range(PIVOT_ROUNDS + 1):
-        now = banded.join(labels, "id")
-        other = {"id": "b", "n": "m", "label": "other", "own": "theirs"}
-        if turn < PIVOT_ROUNDS:
-            pivots = now.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "n", "label", "own"))
-                                             .alias("pivot"))
-            pairs = now.join(pivots.select("band", *[F.col(f"pivot.{k}").alias(v) for k, v in other.items()]), "band")
-            pairs = pairs.filter("label != other")
-        else:
-            pairs = now.join(now.withColumnsRenamed(other), "band").filter("label < other")
-        # The two share at most what each of them shares with anyone, which also bounds their union from below.
-        pairs = pairs.filter(f"{100 + percent} * least(n - own, m - theirs) >= {percent} * (n + m)")
-        pairs = pairs.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
+        pairs = (pivot_pairs(banded, labels, turn, percent) if turn < PIVOT_ROUNDS
+                 else open_pairs(banded, labels, sets, percent))
         new = settle(links(pairs, sets, percent), "links")
         found = new if found is None else found.union(new)
         reached = components(found)
