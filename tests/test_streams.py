@@ -51,8 +51,8 @@ def test_import_status_stream_out_of_order(spark, workdir):
     events = [(1, "r1", "j1", 1, "WAITING", None, ts()), (2, "r1", "j1", 2, "IN_PROGRESS", None, ts()),
               (3, "r1", "j1", 3, "COMPLETED", None, ts()), (4, "r1", "j1", 4, "ERROR", "[]", ts()),
               (5, "r1", "j2", 1, "ERROR", "[]", ts()), (6, "r2", "j3", 2, "COMPLETED", None, ts()),
-              (7, "r2", "j3", 1, "IN_PROGRESS", None, ts())]
-    parts = [[events[3], events[0]], [events[6], events[2], events[2]], [events[1], events[4], events[5]]]
+              (7, "r2", "j3", 1, "IN_PROGRESS", None, ts()), (8, "r3", "j2", 2, "COMPLETED", None, ts())]
+    parts = [[events[3], events[0]], [events[6], events[2], events[2], events[7]], [events[1], events[4], events[5]]]
     make = lambda s, rows: table(s, "import_job_events", rows)
     sink = import_status.StatusTableWriter(spark, f"{workdir}/table")
     _run_in_parts(spark, parts, workdir, import_status.job_end_updates, "import_job_events", make, "update", sink)

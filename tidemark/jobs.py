@@ -182,14 +182,19 @@ def dataset_status_board(spark: SparkSession, root: str) -> DataFrame:
 
 
 def initial_publication(spark: SparkSession, root: str) -> DataFrame:
-    """Check never-revised datasets and publish a first revision of each publishable one."""
+    """Check never-revised datasets and publish a first revision of each publishable one.
+
+    Whether the newest revision of each published dataset is finalized is
+    written to the table ``newest_revisions`` beside the store.
+    """
     t = Tables(spark, root)
     report = publishing.initial_publication(t.data_sets, t.asset_sources, t.snapshots, t.revisions, AUDIT_AS_OF)
     path = fresh_dir(spark, "initial_publication")
     report.write.mode("overwrite").parquet(f"{path}/report")
     report = spark.read.schema(report.schema).parquet(f"{path}/report")
-    initial.publish_initial(spark, report, t.asset_sources, t.snapshots, t.data_sets, f"{path}/store",
-                            AUDIT_AS_OF, RUN_ID)
+    newest = initial.publish_initial(spark, report, t.asset_sources, t.snapshots, t.data_sets, f"{path}/store",
+                                     AUDIT_AS_OF, RUN_ID)
+    newest.write.parquet(f"{path}/newest_revisions")
     return report
 
 

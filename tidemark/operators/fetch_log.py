@@ -38,19 +38,24 @@ def digest_log(snapshots: DataFrame, part_size: int = digests.DEFAULT_PART_SIZE)
     Written once per landing, it lets every metadata report (health,
     freshness, cadence, change detection at ``part_size``) run without
     reading a payload byte. :func:`fetches` accepts it in place of the raw
-    snapshots.
+    snapshots. The part size is kept in the metadata of ``multipart_etag``.
     """
-    return fetches(snapshots, part_size, with_keys=True).select(*DIGEST_COLUMNS)
+    tag = F.col("multipart_etag").alias("multipart_etag", metadata={"part_size": part_size})
+    return fetches(snapshots, part_size, with_keys=True).select(
+        *[tag if c == "multipart_etag" else c for c in DIGEST_COLUMNS])
 
 
 def fetches(snapshots: DataFrame, part_size: int | None = None, with_keys: bool = False) -> DataFrame:
     """One row per fetch with ``failed``, ``md5``, ``size`` and optionally the multipart tag.
 
     Digests are null for failed fetches (null content). ``snapshots`` may
-    also be a digest log, which is already one row per fetch; its multipart
-    tags are those of the part size it was written with.
+    also be a digest log, which is already one row per fetch and must have
+    been written with the same part size.
     """
     if is_digest_log(snapshots):
+        written = snapshots.schema["multipart_etag"].metadata.get("part_size", part_size)
+        if part_size is not None and written != part_size:
+            raise ValueError(f"the digest log holds tags of {written}-byte parts, not {part_size}")
         return snapshots
     md5 = digests.md5_hex(F.col("content"))
     cols = [F.col(c) for c in FETCH_COLUMNS] + [

@@ -27,6 +27,23 @@ def multipart_etag(snapshots: DataFrame, part_size: int = digests.DEFAULT_PART_S
     return rows.dropDuplicates(["fetch_id"])
 
 
+def multipart_etag_of_parts(parts: DataFrame, key_cols: list[str]) -> DataFrame:
+    """Multipart tag and part count of objects whose bytes are stored as one row per uploaded part.
+
+    ``parts`` holds the key columns, ``part_number`` and ``content``. Each part
+    is hashed where it is read, so an object may be larger than one value can
+    hold. Repeated rows count once, an object with only an empty part has no
+    parts, and one with a null part has no tag.
+    """
+    part = F.struct("part_number", F.md5("content").alias("md5"))
+    rows = parts.groupBy(*key_cols).agg(
+        F.array_sort(F.collect_set(F.when(F.length("content") > 0, part))).alias("parts"),
+        F.count_if(F.col("content").isNull()).alias("missing"))
+    tag = F.concat(F.md5(F.unhex(F.array_join("parts.md5", ""))), F.lit("-"), F.size("parts").cast("string"))
+    return rows.select(*key_cols, F.when(F.col("missing") == 0, tag).alias("multipart_etag"),
+                       F.size("parts").alias("n_parts"))
+
+
 def stored_tags(stored_objects: DataFrame) -> DataFrame:
     """``bucket, object_key, etag, tag`` with the tag unquoted."""
     return stored_objects.select("bucket", "object_key", "etag", digests.unquote(F.col("etag")).alias("tag"))

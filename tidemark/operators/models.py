@@ -11,10 +11,8 @@ from tidemark.functions import calendar
 from tidemark.operators import fetch_log, payloads
 
 DEFAULT_CUTOFF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
-# Beta-prior weight pulling sparse (frequency, weeks-since-change) cells toward the overall change rate.
+# Beta-prior weight pulling sparse (frequency, weeks) cells toward the overall change rate.
 PRIOR_WEIGHT = 5.0
-# Weeks since the last change are bucketed 0..MAX_WEEK_BUCKET; older changes share the last bucket.
-MAX_WEEK_BUCKET = 8
 
 
 def change_labels(asset_sources: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -29,20 +27,20 @@ def change_labels(asset_sources: DataFrame, snapshots: DataFrame) -> DataFrame:
     with_prior = points.withColumn("_last_change", F.max(F.when(F.col("changed"), F.col("fetched_at"))).over(prior))
     weeks = F.floor(calendar.days_between(F.col("_last_change"), F.col("fetched_at")) / 7.0)
     labelled = (with_prior.filter(F.col("prev_fetch_id").isNotNull())
-                .withColumn("week_bucket", F.least(weeks, F.lit(MAX_WEEK_BUCKET)).cast("int")))
+                .withColumn("weeks", weeks.cast("int")))
     freq = asset_sources.select("source_id", F.coalesce(F.col("frequency"), F.lit("?")).alias("frequency"))
     return (labelled.join(freq, "source_id", "left")
             .withColumn("frequency", F.coalesce(F.col("frequency"), F.lit("?")))
-            .select("fetch_id", "source_id", "fetched_at", "changed", "frequency", "week_bucket"))
+            .select("fetch_id", "source_id", "fetched_at", "changed", "frequency", "weeks"))
 
 
 def fit_change_model(train: DataFrame) -> DataFrame:
-    """Smoothed change probability per (frequency, week bucket); at most a few dozen rows."""
+    """Smoothed change probability per frequency and whole weeks since the last change."""
     overall = train.agg(F.avg(F.col("changed").cast("double")).alias("_p0"))
-    cells = train.groupBy("frequency", "week_bucket").agg(
+    cells = train.groupBy("frequency", "weeks").agg(
         F.count("*").alias("_n"), F.count_if(F.col("changed")).alias("_k"))
     return (cells.crossJoin(overall)
-            .select("frequency", "week_bucket",
+            .select("frequency", "weeks",
                     ((F.col("_k") + F.lit(PRIOR_WEIGHT) * F.col("_p0")) / (F.col("_n") + F.lit(PRIOR_WEIGHT)))
                     .alias("p_cell")))
 
@@ -59,51 +57,37 @@ def next_change_forecast(asset_sources: DataFrame, snapshots: DataFrame, cutoff=
     model = fit_change_model(train)
     overall = train.agg(F.avg(F.col("changed").cast("double")).alias("_p0"))
     scored = (labels.filter(F.col("fetched_at") >= cut)
-              .join(F.broadcast(model), ["frequency", "week_bucket"], "left")
+              .join(model, ["frequency", "weeks"], "left")
               .crossJoin(F.broadcast(overall)))
     p = F.coalesce(F.col("p_cell"), F.col("_p0"), F.lit(0.5))
     return scored.select("fetch_id", "source_id", p.cast("double").alias("p_change"))
 
 
-# A payload whose size moves by more than this share of its source's recent typical size is flagged.
+# A payload whose size differs by more than this share from its source's typical size is flagged.
 SIZE_JUMP_SHARE = 0.5
-# Recent history used as the source's normal shape.
-HISTORY_FETCHES = 8
 
 
 def payload_anomaly_model(snapshots: DataFrame) -> DataFrame:
     """Flag fetched bodies that do not look like their source's normal payloads.
 
-    The normal shape of a source is learned from its previous
-    ``HISTORY_FETCHES`` well-formed payloads: their mean size and line count
-    and whether they end with a newline. A body is flagged, first reason
-    first, when it is empty, looks like an HTML page, is not a well-formed
-    series, has fewer data lines than before or lacks the usual final
-    newline (truncation), or its size jumps away from the recent mean.
+    The normal shape of a source is the median size and line count of all its
+    earlier well-formed payloads. A body is flagged, first reason first, when
+    it is empty, holds an HTML page, is not a well-formed series, has fewer
+    data lines than usual (truncation), or its size jumps away from the usual
+    one. A source's first well-formed payload has nothing to differ from.
     """
-    rows = payloads.validated_fetches(snapshots)
-    head = snapshots.filter(F.col("content").isNotNull()).select(
-        "fetch_id",
-        F.lower(F.ltrim(F.make_valid_utf8(F.substring("content", 1, 512).cast("string")))).alias("_head"),
-        (F.hex(F.substring("content", -1, 1)) == F.lit("0A")).alias("_ends_lf")).dropDuplicates(["fetch_id"])
-    joined = rows.join(head, "fetch_id")
+    body = F.lower(F.make_valid_utf8(F.col("content").cast("string")))
+    is_html = F.ltrim(body).startswith("<") | body.contains("<html")
+    rows = payloads.validated_fetches(snapshots, is_html.alias("is_html"))
     history = (Window.partitionBy("source_id").orderBy(*fetch_log.fetch_order())
-               .rowsBetween(-HISTORY_FETCHES, -1))
-    valid_size = F.when(F.col("is_valid"), F.col("size"))
-    valid_rows = F.when(F.col("is_valid"), F.col("n_rows"))
-    valid_lf = F.when(F.col("is_valid"), F.col("_ends_lf").cast("int"))
-    shaped = (joined.withColumn("expected_size", F.avg(valid_size).over(history))
-              .withColumn("expected_rows", F.avg(valid_rows).over(history))
-              .withColumn("_usual_lf", F.avg(valid_lf).over(history)))
-    is_html = F.col("_head").startswith("<") | F.col("_head").contains("<html")
-    truncated = ((F.col("expected_rows").isNotNull() & (F.col("n_rows") < F.col("expected_rows") - 1))
-                 | ((F.col("_usual_lf") == 1) & ~F.col("_ends_lf")))
-    jump = (F.col("expected_size").isNotNull() & (F.col("expected_size") > 0)
-            & (F.abs(F.col("size") - F.col("expected_size")) > F.col("expected_size") * SIZE_JUMP_SHARE))
+               .rowsBetween(Window.unboundedPreceding, -1))
+    shaped = (rows.withColumn("expected_size", F.percentile(F.when(F.col("is_valid"), F.col("size")), 0.5).over(history))
+              .withColumn("expected_rows", F.percentile(F.when(F.col("is_valid"), F.col("n_rows")), 0.5).over(history)))
+    jump = F.abs(F.col("size") - F.col("expected_size")) > F.col("expected_size") * SIZE_JUMP_SHARE
     reason = (F.when(F.col("size") == 0, F.lit("empty"))
-              .when(is_html, F.lit("html_page"))
+              .when(F.col("is_html"), F.lit("html_page"))
               .when(~F.col("is_valid"), F.concat(F.lit("malformed:"), F.col("reason")))
-              .when(truncated, F.lit("truncated"))
+              .when(F.col("n_rows") < F.col("expected_rows") - 1, F.lit("truncated"))
               .when(jump, F.lit("size_jump")))
     return shaped.select("fetch_id", "source_id", "fetched_at", "size", "n_rows", "expected_size", "expected_rows",
                          reason.alias("anomaly"), reason.isNotNull().alias("is_anomaly"))

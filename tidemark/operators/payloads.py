@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import calendar, lines
 from tidemark.operators import fetch_log
 
 
-def validated_fetches(snapshots: DataFrame) -> DataFrame:
-    """Successful fetches with digests, ``is_valid``, ``reason`` and ``n_rows``; one row per fetch."""
+def validated_fetches(snapshots: DataFrame, *extra: Column) -> DataFrame:
+    """Successful fetches with digests, ``is_valid``, ``reason`` and ``n_rows``; one row per fetch.
+
+    ``extra`` columns are computed from the payload in the same pass.
+    """
     ok = with_validation(snapshots.filter(F.col("content").isNotNull()))
     rows = ok.select(*fetch_log.FETCH_COLUMNS, F.lit(False).alias("failed"), F.md5("content").alias("md5"),
-                     F.length("content").cast("long").alias("size"), "reason", "n_rows")
+                     F.length("content").cast("long").alias("size"), "reason", "n_rows", *extra)
     return rows.withColumn("is_valid", F.col("reason").isNull()).dropDuplicates(["fetch_id"])
 
 

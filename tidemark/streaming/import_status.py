@@ -1,6 +1,6 @@
 """Per-revision import status kept current while the job-polling log streams in.
 
-A streaming aggregation keeps, per (revision, job), the first end event by
+A streaming aggregation keeps, per job, its revisions and the first end event by
 (seq, event_id); ``min`` makes it indifferent to arrival order and repeated
 events, and an event after a job's end event cannot displace it. Each
 micro-batch appends the updated jobs to a job table, then recomputes and
@@ -29,9 +29,11 @@ STATUS_SCHEMA = T.StructType([T.StructField("revision_id", T.StringType()), T.St
 def job_end_updates(events: DataFrame) -> DataFrame:
     """Streaming aggregation of each job's first end event; run with output mode ``update``."""
     is_end = F.col("state").isin(*END_STATES)
-    return (events.groupBy("revision_id", "job_id")
-            .agg(F.min(F.when(is_end, F.struct("seq", "event_id", "state"))).alias("end"))
-            .select("revision_id", "job_id", F.col("end.state").alias("end_state")))
+    return (events.groupBy("job_id")
+            .agg(F.min(F.when(is_end, F.struct("seq", "event_id", "state"))).alias("end"),
+                 F.collect_set(F.struct("revision_id")).alias("revisions"))
+            .select("job_id", F.col("end.state").alias("end_state"), F.explode("revisions").alias("revision"))
+            .select("revision.revision_id", "job_id", "end_state"))
 
 
 def rollup(jobs: DataFrame) -> DataFrame:
