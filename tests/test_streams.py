@@ -76,15 +76,16 @@ def test_incremental_refresh_counts_versions_and_ignores_repeats(spark, workdir)
     assert sorted(r.run_id for r in revs) == [0, 1], "only micro-batches with a real change commit"
 
 
-def test_ingest_volume_stream_counts_each_fetch_once(spark, workdir):
+def test_ingest_volume_stream_counts_each_timely_fetch_once(spark, workdir):
     parts = [[snapshot(1, 1, b"abc", days=0), snapshot(2, 1, None, days=1)],
              [snapshot(2, 1, None, days=1), snapshot(3, 2, b"de", days=3, dataset="e")],
-             [snapshot(4, 1, b"f", days=10)]]
+             [snapshot(4, 1, b"f", days=10), snapshot(5, 1, b"late", days=-150, landed_days=10.5),
+              snapshot(6, 1, b"k", days=-9, landed_days=10.6)]]
     sink = volume.VolumeTableWriter(spark, f"{workdir}/table")
-    _run_in_parts(spark, parts, workdir, volume.weekly_volume, mode="update", sink=sink)
+    _run_in_parts(spark, parts, workdir, volume.fetch_sizes, sink=sink)
     got = sorted(tuple(r) for r in volume.current_volume(spark, f"{workdir}/table").collect())
     assert [(str(w), d, n, f, b) for w, d, n, f, b in got] == [
-        ("2024-12-30", "ds", 2, 1, 3), ("2025-01-06", "e", 1, 0, 2), ("2025-01-13", "ds", 1, 0, 1)]
+        ("2024-12-23", "ds", 1, 0, 1), ("2024-12-30", "ds", 2, 1, 3), ("2025-01-06", "e", 1, 0, 2), ("2025-01-13", "ds", 1, 0, 1)]
 
 
 def test_alert_sql_on_rows_with_outages(spark, workdir):

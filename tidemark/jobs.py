@@ -393,7 +393,7 @@ def ingest_volume_stream(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_dir(spark, "ingest_volume")
     stream = runner.read_table_stream(spark, root, "snapshots")
     sink = volume.VolumeTableWriter(spark, f"{path}/table")
-    runner.run_foreach_batch(volume.weekly_volume(stream), sink, f"{path}/checkpoint", "update")
+    runner.run_foreach_batch(volume.fetch_sizes(stream), sink, f"{path}/checkpoint")
     return volume.current_volume(spark, f"{path}/table")
 
 
