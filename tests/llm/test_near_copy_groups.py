@@ -2,7 +2,9 @@
 
 import random
 
-from tidemark.llm.near_copies import near_copies
+import numpy as np
+
+from tidemark.llm.near_copies import near_copies, parity_sketch
 
 
 def _shingles(text, size):
@@ -47,3 +49,12 @@ def test_a_large_group_of_varied_copies(spark):
     want = _components(rows, 3, 85)
     assert got == want
     assert 20 < len({want[i] for i in range(400)}) < 400
+
+
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    for size in (0, 1, 50, 5000):
+        common = rng.integers(0, 1 << 63, size, np.uint64)
+        left = np.concatenate([common, rng.integers(0, 1 << 63, 30, np.uint64)])
+        right = np.concatenate([common, rng.integers(0, 1 << 63, 9, np.uint64)])
+        assert np.bitwise_count((parity_sketch(left) ^ parity_sketch(right)).view(np.uint64)).sum() <= 39

@@ -27,6 +27,7 @@ PLACES = 1 << 22
 PIVOT_ROUNDS = 2
 # A shingle in at most this many sets is rare: all sets with it may meet each other.
 RARE = 64
+SKETCH_BITS = 1024
 
 
 @cache
@@ -62,6 +63,15 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(found[lo:hi])
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of ``SKETCH_BITS`` places, as 64-bit words.
+
+    Two sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    counts = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _signatures(size: int):
     def run(batches):
         for batch in batches:
@@ -80,8 +90,10 @@ def _signatures(size: int):
 def _sets(size: int):
     def run(batches):
         for batch in batches:
-            sets = [s.view(np.int64) for s in shingle_sets(batch.column(1), size)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
+            sets = list(shingle_sets(batch.column(1), size))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                 pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64()))], ["id", "shingles", "sketch"])
     return run
 
 
@@ -118,7 +130,9 @@ def open_pairs(banded: DataFrame, labels: DataFrame, sets: DataFrame, percent: i
     common shingle is rare have it among their first ``n - percent * n + 1``,
     and meet by it. Other linked sets have only frequent shingles in common,
     so these must make up ``percent`` of either; such sets meet in their bands.
-    There, sets of the band's commonest component meet only those of others.
+    There, sets of the band's commonest component meet only those of others,
+    and a pair goes on only if its sketches differ in no more bits than linked
+    sets may differ in shingles.
     """
     now = banded.join(labels, "id")
     several = now.groupBy("band").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).filter("lo < hi")
@@ -141,9 +155,12 @@ def open_pairs(banded: DataFrame, labels: DataFrame, sets: DataFrame, percent: i
     commonest = (frequent.groupBy("band", "label").agg(F.count("*").alias("k"))
                  .groupBy("band").agg(F.max(F.struct("k", "label")).alias("top"), F.count("*").alias("labels"))
                  .filter("labels > 1").select("band", F.col("top.label").alias("most")))
+    frequent = frequent.join(sets.select("id", "sketch"), "id")
     fewer = frequent.join(commonest, "band").filter("label != most").drop("most")
-    by_band = (fewer.join(frequent.withColumnsRenamed(other | {"rest": "others"}), "band").filter("label != other")
-               .filter(f"{100 + percent} * least(rest, others) >= {percent} * (n + m)"))
+    differing = " + ".join(f"bit_count(sketch[{k}] ^ other_sketch[{k}])" for k in range(SKETCH_BITS // 64))
+    by_band = (fewer.join(frequent.withColumnsRenamed(other | {"rest": "others", "sketch": "other_sketch"}), "band")
+               .filter("label != other").filter(f"{100 + percent} * least(rest, others) >= {percent} * (n + m)")
+               .filter(f"{100 + percent} * ({differing}) <= {100 - percent} * (n + m)"))
     return _ordered(by_rare.select("id", "b").union(by_band.select("id", "b")))
 
 
@@ -206,7 +223,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_c
     banded = settle(banded.join(shared.select("band"), "band"), "bands")
     ids = banded.select("id").distinct()
     sets = settle(rows.join(ids, "id", "left_semi")
-                  .mapInArrow(_sets(shingle_words), f"id {id_type}, shingles array<bigint>"), "sets")
+                  .mapInArrow(_sets(shingle_words), f"id {id_type}, shingles array<bigint>, sketch array<bigint>"), "sets")
     labels = settle(ids.join(own_shingles(sets), "id", "left")
                     .select("id", F.col("id").alias("label"), F.coalesce("own", F.lit(0)).alias("own")), "labels")
     found = None
