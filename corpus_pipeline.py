@@ -20,7 +20,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that earlier ones hold; those with no text left go."""
-    found = passages.drop_repeats(docs).filter("lines_removed = 0 or trim(text) != ''")
+    found = passages.drop_repeats(docs).filter("words_removed = 0 or trim(text) != ''")
     return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -80,6 +80,25 @@ def test_passages_keep_the_first_copy_and_rebuild_the_rest(spark):
     assert got[1].replace(" ", "") == (own[1] + own[2]).replace(" ", "")
 
 
+def test_passages_are_found_anywhere_in_a_sentence_by_brute_force(spark):
+    rng = random.Random(9)
+    planted, asked = prose(rng, 60), "? ".join(prose(rng, 5) for _ in range(6)) + "?"
+    texts = [f"{prose(rng, 30)} {part} {prose(rng, 30)}" for part in (planted, asked) for _ in range(3)]
+    texts += [" ".join(planted.split()[k:k + 24 + k]) for k in range(3)] + ["\n again" * 90, f" {planted}\n{planted} "]
+    seen, want = {}, []
+    for i, text in enumerate(texts):
+        words, gone = text.split(), set()
+        for at in range(len(words) - 24):
+            doc, first = seen.setdefault(tuple(words[at:at + 25]), (i, at))
+            if doc != i or at >= first + 25:
+                gone |= set(range(at, at + 25))
+        want.append([word for at, word in enumerate(words) if at not in gone])
+    got = {r.doc_id: r for r in passages.drop_repeats(docs_of(spark, texts)).collect()}
+    assert [got[i].text.split() for i in range(len(texts))] == want
+    assert [got[i].words_removed for i in range(len(texts))] == [len(t.split()) - len(w) for t, w in zip(texts, want)]
+    assert got[1].words_removed >= 60 and got[4].words_removed >= 30
+
+
 def test_mixture_reaches_its_targets(spark):
     rows = [(i, "w " * 10, ["en", "de"][i % 4 == 0], ["a", "b"][i % 3 == 0], "x", 1) for i in range(6000)]
     want = {"lang": {"en": 0.5, "de": 0.5}, "source": {"a": 0.6, "b": 0.4}}

@@ -1,85 +1,107 @@
 """Removing passages that an earlier document, or an earlier part of the same one, already holds.
 
-Texts are cut into lines and sentences. Every line starts one window and ends
-another, each of the fewest lines that reach the least passage length. The
-smallest line hash of a window marks its position, so equal windows are joined
-at equal places, and a match extends from there both ways to the ends of the
-window. Overlapping matches add up to the whole repeated run.
+A passage may start and end anywhere, also in the middle of a sentence. Equal
+runs of words are found in two steps. First, every text gets marks: in each
+stretch of words the one with the smallest hash, together with the words after
+it. Any two copies of a passage share a mark, and marks are far fewer than words.
+Then, around the marks that occur more than once, all runs of the least passage
+length are compared. Overlapping runs add up to the whole passage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import settle
 
 MIN_WORDS = 25
-# Lines end at line breaks and after a full stop and a space; the parts put together give the text again.
-BREAKS = r"(?<=\n)|(?<=\. )"
-
-
-def parts(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), BREAKS)
-
-
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Per document of ``(id, text)`` with repeated passages, the numbers of the lines to delete."""
-    lines = docs.filter("id is not null").select("id", F.posexplode(parts(F.col("text"))).alias("at", "line"))
-    lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\r\n"))).filter("line != ''")
-    lines = lines.select("id", "at", F.xxhash64("line").alias("hash"),
-                         F.expr("length(line) - length(replace(line, ' ', '')) + 1").cast("long").alias("n"))
-    order = Window.partitionBy("id").orderBy("at")
-    lines = lines.withColumn("before", F.lag("at").over(order)).filter("before is null or before != at")
-    lines = lines.withColumn("stop", F.sum("n").over(order)).withColumn("start", F.expr("stop - n"))
-    reach = min_words - 1
-    frames = {"ahead": Window.partitionBy("id").orderBy("start").rangeBetween(0, reach),
-              "back": Window.partitionBy("id").orderBy("stop").rangeBetween(-reach, 0)}
-
-    def window(frame: Window) -> Column:
-        content = F.xxhash64(F.first("hash").over(frame), F.last("hash").over(frame), F.bit_xor("hash").over(frame),
-                             F.sum(F.shiftrightunsigned("hash", 24)).over(frame), F.count("hash").over(frame))
-        return F.struct(F.min(F.struct("hash", "at")).over(frame).alias("low"), content.alias("content"),
-                        F.min("at").over(frame).alias("lo"), F.max("at").over(frame).alias("hi"),
-                        (F.max("stop").over(frame) - F.min("start").over(frame)).alias("words"))
-
-    windows = (lines.select("id", *[window(frame).alias(name) for name, frame in frames.items()])
-               .select("id", F.explode(F.array(*frames)).alias("w"))
-               .filter(f"w.words >= {min_words}")
-               .select("id", F.xxhash64("w.low.hash", "w.content").alias("mark"), F.col("w.low.at").alias("at"),
-                       (F.col("w.low.at") - F.col("w.lo")).alias("before"),
-                       (F.col("w.hi") - F.col("w.low.at")).alias("after")))
-    windows = settle(windows, "windows")
-    firsts = (windows.groupBy("mark").agg(F.min(F.struct("id", "at")).alias("first"),
-                                          F.max(F.struct("id", "at")).alias("last"))
-              .filter("first != last").select("mark", "first"))
-    later = windows.join(firsts, "mark").filter(F.struct("id", "at") != F.col("first"))
-    runs = F.transform(F.collect_set(F.struct((F.col("at") - F.col("before")).alias("lo"),
-                                              (F.col("at") + F.col("after")).alias("hi"))),
-                       lambda run: F.sequence(run["lo"], run["hi"]))
-    return later.groupBy("id").agg(F.array_distinct(F.flatten(runs)).alias("repeated"))
 
 
-def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
-    """The documents with repeated passages cut out of ``text_col``, and ``lines_removed`` added.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``; as the element of an array, the value is made once and not for each use."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    A passage is a run of lines of at least ``min_words`` words that occurs
-    earlier, in a document with a smaller id or further up in the same one;
-    the earliest copy stays. Words are counted by the spaces between them.
-    Null texts stay null. A document without an id stays as it is, and rows
-    that repeat an id count as one document. Other columns pass through.
-    """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = repeated_lines(rows, min_words).withColumnsRenamed({"id": "_id", "repeated": "_repeated"})
 
-    def rest(lines: Column) -> Column:
-        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_repeated"))
-        return F.array_join(F.transform(left, lambda at: F.get(lines, at)), "")
+def word_hashes(text: Column) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(r"\S+"), F.lit(0)), lambda word: F.xxhash64(word))
+
+
+def _runs(hashes: Column, starts: Column, length: int) -> Column:
+    """Where each run of ``length`` words starts, and its hash."""
+    return F.transform(starts, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(hashes, at + 1, length)).alias("hash")))
+
+
+def marks(hashes: Column, min_words: int, length: int) -> Column:
+    """Marks of ``length`` words, of which each run of ``min_words`` words holds at least one."""
+    stretch = min_words - length + 1
+
+    def lowest(keys: Column) -> Column:
+        """Positions of the smallest keys of all stretches; the lower half of a key is its position."""
+        stretches = F.sequence(F.lit(1), F.size(keys) - stretch + 1)
+        found = F.array_distinct(F.transform(stretches, lambda at: F.array_min(F.slice(keys, at, stretch))))
+        return F.transform(found, lambda key: key.bitwiseAND(F.lit((1 << 32) - 1)).cast("int"))
+
+    def of_text(h: Column) -> Column:
+        at = _once(F.transform(h, lambda x, i: F.shiftleft(x, 32) + i), lowest)
+        return F.when(F.size(h) >= min_words, _runs(h, F.filter(at, lambda i: i + length <= F.size(h)), length))
 
-    # As the element of an array, the split text is made once and not for each line.
-    cut = F.get(F.transform(F.array(parts(docs[text_col])), rest), F.lit(0))
-    text = F.when(F.col("_repeated").isNull(), docs[text_col]).otherwise(cut)
+    return _once(hashes, of_text)
+
+
+def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Per document of ``(id, text)`` with repeated passages, the sorted starts of the runs of ``min_words`` to delete."""
+    docs = docs.filter("id is not null")
+    length = max(1, min_words // 2)
+    found = settle(docs.select("id", F.explode(marks(word_hashes(F.col("text")), min_words, length)).alias("m"))
+                   .select("id", "m.*"), "marks")
+    shared = (found.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.max(F.struct("id", "at")).alias("last"))
+              .filter("first != last").select("hash"))
+    near = found.join(shared, "hash", "left_semi").groupBy("id").agg(F.collect_set("at").alias("marks"))
+
+    def around(h: Column) -> Column:
+        starts = F.transform(F.col("marks"), lambda at: F.sequence(F.greatest(F.lit(0), at + length - min_words),
+                                                                   F.least(at, F.size(h) - min_words)))
+        return _runs(h, F.array_distinct(F.flatten(starts)), min_words)
+
+    runs = settle(docs.join(near, "id").select("id", F.explode(_once(word_hashes(F.col("text")), around)).alias("r"))
+                  .select("id", "r.*"), "runs")
+    firsts = (runs.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.max(F.struct("id", "at")).alias("last"))
+              .filter("first != last").select("hash", "first"))
+    # A run that overlaps its own first copy, as in a text that says one word over and over, is no second copy.
+    later = runs.join(firsts, "hash").filter(f"id != first.id or at >= first.at + {min_words}")
+    return later.groupBy("id").agg(F.sort_array(F.collect_set("at")).alias("starts"))
+
+
+def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
+                 text_col: str = "text") -> DataFrame:
+    """The documents with repeated passages cut out of ``text_col``, and ``words_removed`` added.
+
+    A passage is a run of at least ``min_words`` words that occurs earlier, in
+    a document with a smaller id or further up in the same one; the earliest
+    copy stays. Words are what stands between white space, and go together
+    with the white space after them. Null texts stay null. A document without
+    an id stays as it is, and rows that repeat an id count as one document.
+    Other columns pass through.
+    """
+    found = (repeated_runs(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), min_words)
+             .withColumnsRenamed({"id": "_id", "starts": "_starts"}))
+
+    def covered(starts: Column) -> Column:
+        """The positions of all words in the runs; each run stops where the next one starts."""
+        return F.flatten(F.transform(starts, lambda at, k: F.sequence(
+            at, F.least(at + min_words, F.get(starts, k + 1)) - 1)))
+
+    def rest(words: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(words) - 1), F.col("_covered"))
+        return F.array_join(F.transform(left, lambda at: F.get(words, at)), "")
+
+    found = found.select("_id", covered(F.col("_starts")).alias("_covered"))
+    cut = F.concat(F.regexp_extract(docs[text_col], r"^\s*", 0),
+                   _once(F.regexp_extract_all(docs[text_col], F.lit(r"\S+\s*"), F.lit(0)), rest))
+    text = F.when(F.col("_covered").isNull(), docs[text_col]).otherwise(cut)
     return (docs.join(found, docs[id_col] == found["_id"], "left")
             .select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns],
-                    F.coalesce(F.size("_repeated"), F.lit(0)).cast("long").alias("lines_removed")))
+                    F.coalesce(F.size("_covered"), F.lit(0)).cast("long").alias("words_removed")))
