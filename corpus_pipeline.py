@@ -37,7 +37,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample with flattened shares of sources, languages and topics, with each document's probability."""
+    """A sample with flattened shares of sources, languages and topics, with how many ``copies`` to use of each document."""
     topics = docs.withColumn("topic", mixing.topic(F.coalesce("text", F.lit(""))))
     return mixing.mix(topics).filter("sampled").drop("sampled")
 

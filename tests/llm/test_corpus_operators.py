@@ -110,6 +110,17 @@ def test_mixture_reaches_its_targets(spark):
     assert abs(mixed.filter("sampled").count() - 1800) < 150
 
 
+def test_mixture_reaches_targets_of_scarce_values(spark):
+    rows = [(i, "w " * 10, "de" if i % 50 == 0 else "en", "a" if i % 3 else "b", "x", 1) for i in range(6000)]
+    want = {"lang": {"en": 0.9, "de": 0.1}, "source": {"a": 0.5, "b": 0.5}}
+    mixed = mixing.mix(spark.createDataFrame(rows, DOCS), ("source", "lang"), want, share=0.6).cache()
+    for margin, shares in want.items():
+        sums = {r[0]: r for r in mixed.groupBy(margin).agg(F.sum(F.col("expected_copies") * F.col("tokens")).alias("w"),
+                                                           F.sum(F.col("copies") * F.col("tokens")).alias("drawn")).collect()}
+        assert all(abs(sums[k].w - share * 36_000) < 40 for k, share in shares.items())
+        assert all(abs(sums[k].drawn - share * 36_000) < 1500 for k, share in shares.items())
+
+
 def test_benchmark_hits_by_brute_force(spark):
     rng = random.Random(6)
     items = [prose(rng, n) for n in (30, 13, 5, 1)] + ["", None]

@@ -22,9 +22,9 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_mixture(spark: SparkSession, root: str) -> DataFrame:
-    """Sampling probability and draw of every document, for flattened shares of sources, languages and topics."""
+    """Sampling probability, draw and copies of every document, for flattened shares of sources, languages and topics."""
     docs = read(spark, root, "documents").withColumn("topic", mixing.topic(F.coalesce("text", F.lit(""))))
-    return mixing.mix(docs).select("doc_id", *mixing.MARGINS, "tokens", "probability", "sampled")
+    return mixing.mix(docs).select("doc_id", *mixing.MARGINS, "tokens", "probability", "sampled", "expected_copies", "copies")
 
 
 def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:

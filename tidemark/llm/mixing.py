@@ -2,12 +2,14 @@
 
 Token totals per combination of the three are raked: scaled to each target in
 turn, over and over, until all fit. The final weight of a combination divided
-by its tokens is the probability with which its documents are sampled.
+by its tokens says how many copies of its documents the sample holds on average.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import warnings
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import settle
@@ -17,7 +19,9 @@ MARGINS = ("source", "lang", "topic")
 SAMPLE_SHARE = 0.6
 # Default targets are shares of tokens raised to this power, which lifts small sources against large ones.
 FLATTEN = 0.7
-SWEEPS, SWEEPS_A_PLAN = 12, 4
+# Sweeps end when all margins fit but for this part of the sample's tokens.
+TOLERANCE = 1e-4
+MOST_SWEEPS = 50
 TOPICS = {"licence": r"(?i)licen[sc]e|all rights reserved", "contact": r"@[A-Za-z0-9-]+\.|\(\d{3}\)",
           "table": r" \| "}
 
@@ -30,52 +34,77 @@ def topic(text: Column) -> Column:
     return found
 
 
+def _with_factors(cells: DataFrame, factors: dict[str, DataFrame]) -> DataFrame:
+    """The cells with their ``weight``: their tokens times the factors of their values."""
+    weight = F.col("tokens").cast("double")
+    for name, table in factors.items():
+        table = table.select(F.col("value").alias(f"_{name}"), F.col("factor").alias(f"_{name}_factor"))
+        cells = cells.join(table, cells[name].eqNullSafe(table[f"_{name}"]))
+        weight = weight * F.col(f"_{name}_factor")
+    return cells.withColumn("weight", weight)
+
+
 def rake(cells: DataFrame, margins: tuple[str, ...] = MARGINS, targets: dict[str, dict] | None = None,
          share: float = SAMPLE_SHARE) -> DataFrame:
     """Add to cells with ``tokens`` the ``weight`` in tokens that fits all margins.
 
     ``targets`` gives shares by value for some margins; values that it leaves
-    out get none. Other margins take flattened shares of their own tokens. No
-    weight exceeds the tokens that a cell has.
+    out get none. Other margins take flattened shares of their own tokens. A
+    weight above the tokens of its cell means that the cell is used more than once.
+    Targets that no weights fit, as for a source without any text in a wanted
+    language, give a warning; then the last margin fits best.
     """
-    cells = cells.withColumns({"weight": F.col("tokens") * share,
-                               "_total": F.sum("tokens").over(Window.partitionBy(F.lit(1)))})
+    cells = settle(cells, "cells")
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    wanted, factors = {}, {}
     for name in margins:
-        own = Window.partitionBy(name)
-        cells = cells.withColumn(f"_{name}", F.pow(F.sum("tokens").over(own) / F.col("_total"), F.lit(FLATTEN)))
+        sums = cells.groupBy(F.col(name).alias("value")).agg(F.sum("tokens").alias("tokens"))
+        part = F.pow(F.col("tokens") / F.lit(float(total or 1)), F.lit(FLATTEN))
         if targets and name in targets:
-            wanted = F.create_map(*[F.lit(x) for pair in targets[name].items() for x in pair])
-            cells = cells.withColumn(f"_{name}", F.coalesce(F.get(F.array(F.try_element_at(wanted, F.col(name))), F.lit(0)),
-                                                            F.lit(0.0)))
-        first = F.row_number().over(own.orderBy(F.lit(1))) == 1
-        cells = cells.withColumn("_first", first).withColumn(
-            f"_{name}", F.col(f"_{name}") / F.sum(F.when(F.col("_first"), F.col(f"_{name}")))
-            .over(Window.partitionBy(F.lit(1))) * F.col("_total") * share)
-    cells = settle(cells, "cells")
-    for sweep in range(SWEEPS):
+            given = F.create_map(*[F.lit(x) for pair in targets[name].items() for x in pair])
+            part = F.when(F.col("tokens") > 0, F.coalesce(F.try_element_at(given, F.col("value")), F.lit(0.0))).otherwise(0.0)
+        sums = settle(sums.select("value", part.cast("double").alias("part")), "targets")
+        scale = total * share / (sums.agg(F.sum("part")).first()[0] or 1)
+        wanted[name] = sums.select("value", (F.col("part") * scale).alias("target"))
+        factors[name] = sums.select("value", F.lit(1.0).alias("factor"))
+    for _ in range(MOST_SWEEPS):
+        off = 0.0
         for name in margins:
-            full = F.sum("weight").over(Window.partitionBy(name))
-            scaled = F.when(full > 0, F.col("weight") * F.col(f"_{name}") / full).otherwise(0.0)
-            cells = cells.withColumn("weight", F.least(scaled, F.col("tokens").cast("double")))
-        if sweep % SWEEPS_A_PLAN == SWEEPS_A_PLAN - 1:
-            cells = settle(cells, "weights")
-    return cells.select(*margins, "tokens", "weight")
+            full = (_with_factors(cells, factors).groupBy(F.col(name).alias("_value")).agg(F.sum("weight").alias("full"))
+                    .join(factors[name].withColumnRenamed("factor", "old"), F.col("_value").eqNullSafe(F.col("value")))
+                    .select("_value", "full", "old"))
+            fitted = settle(wanted[name].join(full, F.col("_value").eqNullSafe(F.col("value"))).select(
+                "value", F.when(F.col("full") > 0, F.col("old") * F.col("target") / F.col("full")).otherwise(0.0).alias("factor"),
+                F.abs(F.col("full") - F.col("target")).alias("off")), "factors")
+            off = max(off, fitted.agg(F.sum("off")).first()[0] or 0.0)
+            factors[name] = fitted.select("value", "factor")
+        if off <= TOLERANCE * total * share:
+            break
+    else:
+        warnings.warn(f"the sample misses its targets by {off / (total * share):.2%} of its tokens")
+    return _with_factors(cells, factors).select(*margins, "tokens", "weight")
 
 
 def mix(docs: DataFrame, margins: tuple[str, ...] = MARGINS, targets: dict[str, dict] | None = None,
         share: float = SAMPLE_SHARE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with ``tokens``, their sampling ``probability`` and whether they are ``sampled``.
+    """The documents with ``tokens``, their sampling ``probability``, whether they are ``sampled``, and ``copies``.
 
-    Tokens are words between white space. A document's draw depends on its id
-    alone, so a rerun samples the same documents. A null source, language or
-    topic is a value of its own. Documents without tokens have probability 0.
+    Tokens are words between white space. Where a target asks for more text
+    than there is, documents are used more than once: ``expected_copies`` is
+    then above 1, and ``copies`` is that number rounded up or down by the
+    draw. A document's draw depends on its id alone, so a rerun samples the
+    same documents. A null source, language or topic is a value of its own.
+    Documents without tokens have probability 0.
     """
     tokens = F.coalesce(F.regexp_count(text_col, F.lit(r"\S+")), F.lit(0)).cast("long")
     cells = docs.select(*margins, tokens.alias("tokens")).groupBy(*margins).agg(F.sum("tokens").alias("tokens"))
     weights = settle(rake(cells, margins, targets, share), "mix").select(
         *[F.col(m).alias(f"_{m}") for m in margins],
-        F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0).alias("probability"))
+        F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0).alias("expected_copies"))
     same = [docs[m].eqNullSafe(weights[f"_{m}"]) for m in margins]
     draw = F.pmod(F.xxhash64(docs[id_col]), F.lit(1 << 52)) / float(1 << 52)
-    return docs.join(weights, same).select(*[docs[c] for c in docs.columns], tokens.alias("tokens"), "probability",
-                                           (draw < F.col("probability")).alias("sampled"))
+    expected = F.col("expected_copies")
+    copies = F.floor(expected) + (draw < expected - F.floor(expected)).cast("long")
+    return docs.join(weights, same).select(*[docs[c] for c in docs.columns], tokens.alias("tokens"),
+                                           F.least(expected, F.lit(1.0)).alias("probability"),
+                                           (copies > 0).alias("sampled"), "expected_copies", copies.alias("copies"))
