@@ -121,6 +121,13 @@ def test_mixture_reaches_targets_of_scarce_values(spark):
         assert all(abs(sums[k].drawn - share * 36_000) < 1500 for k, share in shares.items())
 
 
+def test_margins_are_not_summed_in_one_task(spark, monkeypatch):
+    plans, settle = [], mixing.settle
+    monkeypatch.setattr(mixing, "settle", lambda df, purpose: plans.append(df._jdf.queryExecution().toString()) or settle(df, purpose))
+    mixing.mix(docs_of(spark, ["one two", "three"]), ("source", "lang")).collect()
+    assert plans and not any("Window" in plan for plan in plans)
+
+
 def test_benchmark_hits_by_brute_force(spark):
     rng = random.Random(6)
     items = [prose(rng, n) for n in (30, 13, 5, 1)] + ["", None]
