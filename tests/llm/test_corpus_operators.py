@@ -203,6 +203,16 @@ def test_url_rules_and_spread_of_distrust(spark):
                    4: ("", "", None, "allow"), 5: ("", "", None, "allow"), 6: ("good.org", "", None, "allow")}
 
 
+def test_distrust_reaches_distant_hosts(spark):
+    names = [f"h{i}.com" for i in range(12)]
+    df = spark.createDataFrame([(i, f"http://{name}/") for i, name in enumerate([*names, "bad.net"])], "page_id long, url string")
+    links = spark.createDataFrame(list(zip(names, [*names[1:], "bad.net"])), "from_host string, to_host string")
+    got = urls.judge_urls(df, links, {"bad.net/": "block"}).collect()
+    assert {r.verdict for r in got} == {"block"}
+    far = next(r.distrust for r in got if r.host == "h0.com")
+    assert far == pytest.approx(0.15 * 0.85 ** 12, rel=1e-6)
+
+
 def test_quality_measures_and_bands(spark):
     rng = random.Random(8)
     good = [prose(rng, 80) for _ in range(200)]

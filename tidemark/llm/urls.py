@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import settle
 
 DAMPING = 0.85
-STEPS = 8
+# Ranks are settled when a step changes them by less than this in all, of a sum of 1, and reaches no new host.
+TOLERANCE = 1e-6
 LINK = r"""(?i)href\s*=\s*["']?((?:https?:)?//[^/?#"'\s>][^"'\s>]*)"""
 
 
@@ -49,7 +50,8 @@ def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Personalised PageRank of ``trust`` along the links and of ``distrust`` against them, per host.
 
     ``seeds`` has both as start values per host. Repeated links weigh more,
-    links within a host don't count.
+    links within a host don't count. Steps go on until the ranks are settled,
+    so every host that links lead to from a seed has a rank.
     """
     links = links.filter("from_host != to_host and from_host != '' and to_host != ''") \
         .groupBy("from_host", "to_host").agg(F.count("*").alias("n"))
@@ -63,12 +65,17 @@ def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
                          .alias("kind", "value")).filter("value > 0")
     sums = start.groupBy("kind").agg(F.sum("value").alias("total"))
     start = settle(start.join(sums, "kind").select("host", "kind", (F.col("value") / F.col("total")).alias("value")), "seeds")
-    ranks = start
-    for _ in range(STEPS):
+    ranks, moving = start, not start.isEmpty()
+    kept = start.select("host", "kind", (F.col("value") * (1 - DAMPING)).alias("value"), F.lit(0.0).alias("old"))
+    while moving:
         moved = flows.join(ranks, ["host", "kind"]).select(F.col("to").alias("host"), "kind",
-                                                           (F.col("part") * F.col("value")).alias("value"))
-        kept = start.select("host", "kind", (F.col("value") * (1 - DAMPING)).alias("value"))
-        ranks = settle(moved.union(kept).groupBy("host", "kind").agg(F.sum("value").alias("value")), "ranks")
+                                                           (F.col("part") * F.col("value")).alias("value"),
+                                                           F.lit(0.0).alias("old"))
+        old = ranks.select("host", "kind", F.lit(0.0), "value")
+        ranks = settle(moved.union(kept).union(old).groupBy("host", "kind")
+                       .agg(F.sum("value").alias("value"), F.sum("old").alias("old")), "ranks")
+        change, new = ranks.agg(F.sum(F.abs(F.col("value") - F.col("old"))), F.count_if(F.expr("old = 0 and value > 0"))).first()
+        moving = change > TOLERANCE or new > 0
     return ranks.groupBy("host").agg(*[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("value"))), F.lit(0.0)).alias(k)
                                        for k in ("trust", "distrust")])
 
