@@ -222,3 +222,12 @@ def test_quality_measures_and_bands(spark):
     assert sum(rows[i].kept for i in range(200)) >= 198 and not rows[200].kept
     loop = rows[201]
     assert (loop.n_words, loop.word_chars, loop.n_dup_lines, loop.n_repeat_words) == (120, 120, 19, 120) and loop.base_failed
+
+
+def test_quality_bands_tell_held_out_labels(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").selectExpr("doc_id", "quality = 1 as good")
+    judged = quality.judge(docs, labels=labels.filter("doc_id % 2 = 0"))
+    held_out = judged.join(labels.filter("doc_id % 2 = 1"), "doc_id").groupBy("good").agg(F.avg((~F.col("kept")).cast("int")))
+    rejected = dict(map(tuple, held_out.collect()))
+    assert rejected[False] > 0.7 and rejected[True] < 0.04

@@ -54,4 +54,5 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures and verdict of every document."""
-    return quality.judge(read(spark, root, "documents"))
+    labels = read(spark, root, "labels").selectExpr("doc_id", "quality = 1 as good")
+    return quality.judge(read(spark, root, "documents"), labels=labels)
