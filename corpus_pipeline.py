@@ -13,27 +13,39 @@ from tidemark.llm import benchmarks, mixing, near_copies, passages, quality
 from tidemark.llm.tables import read, settle
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``_row`` in the order of their ids, as ids may repeat or be null."""
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return settle(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the text rules and lie in their language's perplexity band."""
-    return docs.join(quality.judge(docs).filter("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    rows = numbered(docs)
+    labels = (rows.select("_row", "doc_id").join(read(spark, sf_dir, "labels"), "doc_id")
+              .selectExpr("_row", "quality = 1 as good"))
+    kept = quality.judge(rows, id_col="_row", labels=labels).filter("kept")
+    return rows.join(kept.select("_row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that earlier ones hold; those with no text left go."""
-    found = passages.drop_repeats(docs).filter("words_removed = 0 or trim(text) != ''")
+    found = passages.drop_repeats(numbered(docs), id_col="_row").filter("words_removed = 0 or trim(text) != ''")
     return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near copies."""
-    kept = near_copies.near_copies(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = numbered(docs)
+    kept = near_copies.near_copies(rows, id_col="_row").filter("kept")
+    return rows.join(kept.select("_row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that benchmark passages make up less than a twentieth of."""
-    found = benchmarks.report(docs, read(spark, sf_dir, "benchmark")).filter("contaminated")
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti")
+    rows = numbered(docs)
+    found = benchmarks.report(rows, read(spark, sf_dir, "benchmark"), id_col="_row").filter("contaminated")
+    return rows.join(found.select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

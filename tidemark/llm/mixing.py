@@ -92,8 +92,8 @@ def mix(docs: DataFrame, margins: tuple[str, ...] = MARGINS, targets: dict[str,
     Tokens are words between white space. Where a target asks for more text
     than there is, documents are used more than once: ``expected_copies`` is
     then above 1, and ``copies`` is that number rounded up or down by the
-    draw. A document's draw depends on its id alone, so a rerun samples the
-    same documents. A null source, language or topic is a value of its own.
+    draw. A document's draw depends on its id alone, or on its text if it has
+    none, so a rerun samples the same documents. A null source, language or topic is a value of its own.
     Documents without tokens have probability 0.
     """
     tokens = F.coalesce(F.regexp_count(text_col, F.lit(r"\S+")), F.lit(0)).cast("long")
@@ -102,7 +102,8 @@ def mix(docs: DataFrame, margins: tuple[str, ...] = MARGINS, targets: dict[str,
         *[F.col(m).alias(f"_{m}") for m in margins],
         F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0).alias("expected_copies"))
     same = [docs[m].eqNullSafe(weights[f"_{m}"]) for m in margins]
-    draw = F.pmod(F.xxhash64(docs[id_col]), F.lit(1 << 52)) / float(1 << 52)
+    key = F.when(docs[id_col].isNull(), F.xxhash64(docs[text_col])).otherwise(F.xxhash64(docs[id_col]))
+    draw = F.pmod(key, F.lit(1 << 52)) / float(1 << 52)
     expected = F.col("expected_copies")
     copies = F.floor(expected) + (draw < expected - F.floor(expected)).cast("long")
     return docs.join(weights, same).select(*[docs[c] for c in docs.columns], tokens.alias("tokens"),
