@@ -139,6 +139,13 @@ def test_benchmark_hits_by_brute_force(spark):
     assert got[0].items_sha256 == hashlib.sha256(b"0").hexdigest()
 
 
+def test_benchmark_size_does_not_change_the_rows(odd, monkeypatch):
+    bench = odd.select(F.col("doc_id").alias("item_id"), "text").filter("length(text) < 100")
+    once = sorted(map(tuple, benchmarks.report(odd, bench).collect()), key=str)
+    monkeypatch.setattr(benchmarks, "PASS_BYTES", 30)
+    assert sorted(map(tuple, benchmarks.report(odd, bench).collect()), key=str) == once
+
+
 def test_models_tell_random_strings_from_identifiers(spark):
     rng = random.Random(7)
     names = ["".join(rng.choices(VOWELS, k=7)) for _ in range(1500)]

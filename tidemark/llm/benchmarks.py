@@ -93,17 +93,19 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORD
     Words are runs of ASCII letters and digits and of any non-ASCII characters,
     with A-Z lower-cased. Items without an id are scanned for but not listed.
     Null texts have no words. Only the benchmark is sent to the executors, in
-    passes of bounded size; results of several passes are merged by document,
-    which then needs unique ids.
+    passes of bounded size; results of several passes are merged by row, so that
+    ids may repeat or be null.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = benchmark.filter(F.length(item_text_col) > 0).select(F.col(item_col).alias("item"),
                                                                 F.col(item_text_col).alias("text"))
-    schema = (f"id {rows.schema['id'].dataType.simpleString()}, n_words bigint, hits array<bigint>, "
-              "starts array<bigint>, ends array<bigint>, items array<string>")
     size_of = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = 1 + size_of // PASS_BYTES
+    if passes > 1:
+        rows = settle(rows.select(F.struct(F.monotonically_increasing_id().alias("row"), "id").alias("id"), "text"), "rows")
+    schema = (f"id {rows.schema['id'].dataType.simpleString()}, n_words bigint, hits array<bigint>, "
+              "starts array<bigint>, ends array<bigint>, items array<string>")
     parts = []
     for k in range(passes):
         chosen = items.filter(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).collect()
@@ -117,7 +119,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORD
         every = every.union(part)
     merged = [F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
               for c in ("hits", "starts", "ends", "items")]
-    return every.groupBy("id").agg(F.first("n_words").alias("n_words"), *merged)
+    return every.groupBy("id").agg(F.first("n_words").alias("n_words"), *merged).withColumn("id", F.col("id.id"))
 
 
 def report(docs: DataFrame, benchmark: DataFrame, **columns) -> DataFrame:
