@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import archives, benchmarks, mixing, near_copies, passages, pseudonyms, quality, secrets
+from tidemark.llm import archives, benchmarks, languages, mixing, near_copies, passages, pseudonyms, quality, secrets
 from tidemark.llm.tables import read
 from tidemark.session import fresh_dir
 
@@ -56,3 +56,10 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     labels = read(spark, root, "labels").selectExpr("doc_id", "quality = 1 as good")
     return quality.judge(read(spark, root, "documents"), labels=labels)
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them; the rest is held out to measure accuracy."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = languages.identify(read(spark, root, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
