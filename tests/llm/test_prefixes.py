@@ -29,7 +29,7 @@ def brute(conversations):
     return sorted(out)
 
 
-@pytest.mark.parametrize("shard_ids", [3, 4096])
+@pytest.mark.parametrize("shard_ids", [3, 512])
 def test_same_as_a_dictionary(spark, monkeypatch, shard_ids):
     # Workers load the module anew, so only the width of the shards changes, which the plan holds.
     monkeypatch.setattr(prefixes, "SHARD_IDS", shard_ids)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import settle
 
 # Ids per shard, and so the length of its bitsets.
-SHARD_IDS = 4096
+SHARD_IDS = 512
 NODES = ("shard long, node binary, parent binary, depth long, conv_id long, n_convs long, bytes long, ends string")
 ROOT = bytes(16)
 
