@@ -150,7 +150,7 @@ def test_fetch_retries_and_failures(spark):
     assert (body, attempts, error) == (b"body", 5, None)
     assert sleeps == pytest.approx([0.0, 0.2, 0.4, 0.6])
     body, attempts, error = fetch.fetch_with_retries("always", flaky, sleep=lambda s: None)
-    assert body is None and attempts == 5 and "refused" in error
+    assert body is None and attempts == 5 and "refused" in str(error)
 
 
 def test_fetch_sources_from_file_urls(spark, workdir):

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import (catalog, changes, drift, fetch_log, fingerprint, health, imports, models, payloads,
-                                publishing, revisions, similarity, stats)
-from tidemark.plans import initial, refresh, replay, store
+                                published, publishing, revisions, similarity, stats)
+from tidemark.plans import archive, initial, missed, refresh, replay, store
 from tidemark.session import fresh_dir
 from tidemark.sources.tables import Tables
 from tidemark.streaming import alerts, change_stream as change_stream_op, import_status as import_stream
-from tidemark.streaming import incremental, runner, volume
+from tidemark.streaming import incremental, overdue, runner, volume
 
 UTC = dt.timezone.utc
 # Point in time for the "as of" reports on the fetch log.
@@ -146,6 +146,19 @@ def publish_latency(spark: SparkSession, root: str) -> DataFrame:
     return revisions.publish_latency(t.revisions, t.revision_assets, t.snapshots)
 
 
+def published_series_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """The series published at the report time; assets with missing or invalid bytes go to the table ``problems``."""
+    t = Tables(spark, root)
+    assets = fetch_log.materialize(published.assets_as_of(t.revisions, t.revision_assets, t.snapshots, REPORT_AS_OF))
+    assets.filter("problem is not null").write.parquet(f"{fresh_dir(spark, 'published_series')}/problems")
+    return published.series_of(assets, t.snapshots)
+
+
+def revision_release_notes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return published.revision_release_notes(t.revisions, t.revision_assets, t.snapshots)
+
+
 # Imports and publishing
 
 def import_status(spark: SparkSession, root: str) -> DataFrame:
@@ -340,8 +353,9 @@ def write_changed_objects(spark: SparkSession, root: str) -> DataFrame:
     snaps = t.snapshots
     path = fresh_dir(spark, "store")
     run_at = refresh.default_run_at(snaps)
-    plan = refresh.prepare_run(spark, snaps, t.stored_objects, t.data_sets, path, run_at, RUN_ID)
-    refresh.write_objects(refresh.run_window(snaps, run_at), plan, path, RUN_ID)
+    fetched = refresh.run_window(snaps, run_at)
+    plan = refresh.prepare_run(spark, fetched, t.stored_objects, t.data_sets, path, RUN_ID)
+    refresh.write_objects(fetched, plan, path, RUN_ID)
     return refresh.written_objects(spark, path, RUN_ID)
 
 
@@ -369,6 +383,24 @@ def resume_interrupted_refresh(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count("*").alias("n_revisions"), F.coalesce(F.sum("n_assets"), F.lit(0)).cast("long").alias("n_assets")))
 
 
+def publish_missed_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Publish payloads that failed imports left in the store, into a new store."""
+    t = Tables(spark, root)
+    return missed.publish_missed_changes(spark, t.asset_sources, t.snapshots, t.stored_objects, t.data_sets, t.revisions,
+                                         t.revision_assets, fresh_dir(spark, "store"), AUDIT_AS_OF, RUN_ID)
+
+
+def archive_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the fetch log, compare the restored log with it, and list the archived payloads."""
+    snaps = Tables(spark, root).snapshots
+    path = fresh_dir(spark, "archive")
+    archive.archive(spark, snaps, path, RUN_ID)
+    lost = archive.differences(archive.restore(spark, path), snaps).count()
+    if lost:
+        raise ValueError(f"{lost} fetches are not restored as they were")
+    return archive.contents(spark, path)
+
+
 def replay_weekly_runs(spark: SparkSession, root: str) -> DataFrame:
     return replay.replay_weekly_runs(Tables(spark, root).snapshots)
 
@@ -405,6 +437,11 @@ def import_status_stream(spark: SparkSession, root: str) -> DataFrame:
     return import_stream.current_status(spark, f"{path}/table")
 
 
+def overdue_change_sets_stream(spark: SparkSession, root: str) -> DataFrame:
+    revisions, receipts = (runner.read_table_stream(spark, root, name) for name in ("revisions", "change_set_receipts"))
+    return overdue.overdue_change_sets(spark, revisions, receipts, Tables(spark, root).data_sets, fresh_dir(spark, "overdue"))
+
+
 def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_dir(spark, "incremental_refresh")
     stream = runner.read_table_stream(spark, root, "snapshots")

@@ -28,20 +28,22 @@ def multipart_etag(snapshots: DataFrame, part_size: int = digests.DEFAULT_PART_S
 
 
 def multipart_etag_of_parts(parts: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Multipart tag and part count of objects whose bytes are stored as one row per uploaded part.
+    """Size, part count and multipart tag of objects whose bytes are stored as one row per uploaded part.
 
     ``parts`` holds the key columns, ``part_number`` and ``content``. Each part
     is hashed where it is read, so an object may be larger than one value can
     hold. Repeated rows count once, an object with only an empty part has no
-    parts, and one with a null part has no tag.
+    parts, and one with a null part has neither size nor tag.
     """
-    part = F.struct("part_number", F.md5("content").alias("md5"))
+    part = F.struct("part_number", F.md5("content").alias("md5"), F.length("content").cast("long").alias("size"))
     rows = parts.groupBy(*key_cols).agg(
         F.array_sort(F.collect_set(F.when(F.length("content") > 0, part))).alias("parts"),
         F.count_if(F.col("content").isNull()).alias("missing"))
     tag = F.concat(F.md5(F.unhex(F.array_join("parts.md5", ""))), F.lit("-"), F.size("parts").cast("string"))
-    return rows.select(*key_cols, F.when(F.col("missing") == 0, tag).alias("multipart_etag"),
-                       F.size("parts").alias("n_parts"))
+    size = F.aggregate("parts.size", F.lit(0).cast("long"), lambda total, n: total + n)
+    whole = F.col("missing") == 0
+    return rows.select(*key_cols, F.when(whole, size).alias("size"), F.size("parts").alias("n_parts"),
+                       F.when(whole, tag).alias("multipart_etag"))
 
 
 def stored_tags(stored_objects: DataFrame) -> DataFrame:
@@ -68,6 +70,11 @@ MULTIPART_ETAG_SQL = f"""
 SELECT DISTINCT fetch_id, {_sql.multipart()} AS multipart_etag, ceil(octet_length(content) / 8388608)::INT AS n_parts
 FROM snapshots WHERE content IS NOT NULL"""
 
+PART_ROW_ETAGS_SQL = f"""
+SELECT DISTINCT fetch_id, octet_length(content)::BIGINT AS size, ceil(octet_length(content) / 1024)::INT AS n_parts,
+       {_sql.multipart(part_size=1024)} AS multipart_etag
+FROM snapshots WHERE content IS NOT NULL"""
+
 VERIFY_ETAGS_SQL = f"""
 WITH {_sql.FETCHES_CTE}
 SELECT f.fetch_id, f.object_key,

@@ -30,14 +30,14 @@ def publish_initial(spark: SparkSession, report: DataFrame, asset_sources: DataF
     objects = (payloads.dropDuplicates(["fetch_id"]).join(assets, "fetch_id")
                .select("bucket", "object_key", "dataset_name", "fetch_id", "fetched_at", "md5", "size", "content",
                        F.lit(run_id).cast("long").alias("run_id")))
-    store.write(objects, root, "objects")
+    store.write(objects, root, "objects", run_id)
     batched = changes.batch_numbers(assets)
     rid = refresh.revision_id(F.col("dataset_name"), F.lit(run_id))
     store.write(batched.select("dataset_name", rid.alias("revision_id"), "source_id", "bucket", "object_key",
                                F.concat(F.lit('"'), F.col("md5"), F.lit('"')).alias("etag"), "size", "job_num",
                                "total_jobs", F.lit(run_id).cast("long").alias("object_run_id"),
-                               F.lit(run_id).cast("long").alias("run_id")), root, "revision_assets")
+                               F.lit(run_id).cast("long").alias("run_id")), root, "revision_assets", run_id)
     summary = publishable.withColumn("needs_revision", F.lit(True))
-    store.write(refresh.revision_rows(summary, data_sets, as_of, run_id), root, "revisions")
+    store.write(refresh.revision_rows(summary, data_sets, as_of, run_id), root, "revisions", run_id)
     return revs.latest_revision(data_sets.join(publishable, "dataset_name", "left_semi"),
                                 store.visible_revisions(spark, root).withColumn("updated_at", F.col("created_at")))

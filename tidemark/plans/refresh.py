@@ -41,14 +41,14 @@ def run_window(snapshots: DataFrame, run_at) -> DataFrame:
                             & (F.col("fetched_at") <= run_at))
 
 
-def run_fetches(snapshots: DataFrame, run_at, part_size: int = digests.DEFAULT_PART_SIZE) -> DataFrame:
-    """Each source's fetch of the run, keyed and fingerprinted.
+def run_fetches(snapshots: DataFrame, part_size: int = digests.DEFAULT_PART_SIZE) -> DataFrame:
+    """Each source's latest fetch among those of the run, keyed and fingerprinted.
 
-    Two sources of one dataset mapping to the same key are both marked
-    failed: the publisher cannot store both.
+    Sources that map to the same key, in one dataset or several, are all
+    marked failed: the publisher cannot store both.
     """
-    rows = fetch_log.latest_fetch_per_source(fetch_log.fetches(run_window(snapshots, run_at), part_size, with_keys=True))
-    w = Window.partitionBy("dataset_name", "bucket", "object_key")
+    rows = fetch_log.latest_fetch_per_source(fetch_log.fetches(snapshots, part_size, with_keys=True))
+    w = Window.partitionBy("bucket", "object_key")
     collide = F.min("source_id").over(w) != F.max("source_id").over(w)
     return rows.withColumn("collision", collide).withColumn("failed", F.col("failed") | F.col("collision"))
 
@@ -64,11 +64,11 @@ def store_manifest(stored_objects: DataFrame, committed: DataFrame | None) -> Da
     return listing.join(written, ["bucket", "object_key"], "left_anti").unionByName(written)
 
 
-def plan_run(snapshots: DataFrame, stored_objects: DataFrame, data_sets: DataFrame, run_at,
+def plan_run(snapshots: DataFrame, stored_objects: DataFrame, data_sets: DataFrame,
              committed: DataFrame | None = None, part_size: int = digests.DEFAULT_PART_SIZE) -> DataFrame:
     """Classified run fetches with the dataset's ``needs_revision`` flag."""
     manifest = store_manifest(stored_objects, committed)
-    rows = changes.classify(run_fetches(snapshots, run_at, part_size), manifest)
+    rows = changes.classify(run_fetches(snapshots, part_size), manifest)
     rows = rows.join(manifest.select("bucket", "object_key", F.col("etag").alias("stored_etag"), "object_run_id"),
                      ["bucket", "object_key"], "left")
     valid = catalog.validate_data_sets(data_sets).select("dataset_name", F.col("is_valid").alias("_valid"))
@@ -111,7 +111,7 @@ def write_objects(snapshots: DataFrame, plan: DataFrame, root: str, run_id: int)
     objects = (payloads.dropDuplicates(["fetch_id"]).join(changed, "fetch_id")
                .select("bucket", "object_key", "dataset_name", "fetch_id", "fetched_at", "md5", "size", "content",
                        F.lit(run_id).cast("long").alias("run_id")))
-    store.write(objects, root, "objects")
+    store.write(objects, root, "objects", run_id)
 
 
 def revision_asset_rows(plan: DataFrame, run_id: int) -> DataFrame:
@@ -150,7 +150,7 @@ def outcome_rows(plan_summary: DataFrame, data_sets: DataFrame, run_id: int) ->
     ds = data_sets.select("dataset_name", "product_id", F.lit(True).alias("_known"))
     joined = plan_summary.join(ds, "dataset_name", "left")
     outcome = (F.when(F.col("n_failed") > 0, F.struct(F.lit("fetch_failed"), F.lit(None).cast("int")))
-               .when(F.col("n_changed") == 0, F.struct(F.lit("up_to_date"), F.lit(200)))
+               .when((F.col("n_changed") == 0) & ~F.col("needs_revision"), F.struct(F.lit("up_to_date"), F.lit(200)))
                .when(~F.col("needs_revision"), F.struct(F.lit("invalid_settings"), F.lit(None).cast("int")))
                .when(F.col("_known").isNull() | ~catalog.has_product(F.col("product_id")),
                      F.struct(F.lit("initial_revision"), F.lit(None).cast("int")))
@@ -185,35 +185,51 @@ def next_friday_noon(ts: dt.datetime) -> dt.datetime:
 
 
 def prepare_run(spark: SparkSession, snapshots: DataFrame, stored_objects: DataFrame, data_sets: DataFrame,
-                root: str, run_at, run_id: int, part_size: int = digests.DEFAULT_PART_SIZE) -> DataFrame:
-    """Plan the run and write the plan to the store; returns the plan as read back."""
+                root: str, run_id: int, part_size: int = digests.DEFAULT_PART_SIZE) -> DataFrame:
+    """Plan a run of the given fetches and write the plan to the store; returns the plan as read back."""
     unfinished = store.unfinished_runs(spark, root).filter(F.col("run_id") == run_id)
     if unfinished.limit(1).count():
         log.info("run %s was interrupted before its revision rows; its partial output is replaced", run_id)
     committed = store.committed_objects(spark, root, run_id)
-    plan = _plan_columns(plan_run(snapshots, stored_objects, data_sets, run_at, committed, part_size))
-    plan_schema = plan.schema
-    store.write(plan.withColumn("run_id", F.lit(run_id).cast("long")), root, "plans")
-    written = store.read(spark, root, "plans", plan_schema.add("run_id", "long"))
+    plan = _plan_columns(plan_run(snapshots, stored_objects, data_sets, committed, part_size))
+    return write_plan(spark, plan, root, run_id)
+
+
+def write_plan(spark: SparkSession, plan: DataFrame, root: str, run_id: int) -> DataFrame:
+    """Fix the input of a run's later steps by writing its plan; returns the plan as read back."""
+    schema = plan.schema
+    store.write(plan, root, "plans", run_id)
+    written = store.read(spark, root, "plans", schema.add("run_id", "long"))
     return written.filter(F.col("run_id") == run_id).drop("run_id")
 
 
-def refresh(spark: SparkSession, snapshots: DataFrame, stored_objects: DataFrame, data_sets: DataFrame,
-            products: DataFrame, root: str, run_at, run_id: int, part_size: int = digests.DEFAULT_PART_SIZE,
-            stop_before_revisions: bool = False) -> DataFrame:
-    """Run the whole refresh into the store under ``root``; returns the per-dataset summary."""
-    plan = prepare_run(spark, snapshots, stored_objects, data_sets, root, run_at, run_id, part_size)
+def publish(spark: SparkSession, snapshots: DataFrame, plan: DataFrame, data_sets: DataFrame,
+            products: DataFrame | None, root: str, run_at, run_id: int, stop_before_revisions: bool = False) -> DataFrame:
+    """Write what a written plan asks for, the revision rows last; returns the per-dataset summary.
+
+    Without ``products``, no requests to add revisions to them are written.
+    """
     summary = summarize_plan(plan)
-    write_objects(run_window(snapshots, run_at), plan, root, run_id)
-    store.write(revision_asset_rows(plan, run_id), root, "revision_assets")
+    write_objects(snapshots, plan, root, run_id)
+    store.write(revision_asset_rows(plan, run_id), root, "revision_assets", run_id)
     revs = revision_rows(summary, data_sets, run_at, run_id)
-    store.write(change_set_rows(revs, data_sets, products, run_id), root, "change_sets")
-    store.write(outcome_rows(summary, data_sets, run_id), root, "outcomes")
+    if products is not None:
+        store.write(change_set_rows(revs, data_sets, products, run_id), root, "change_sets", run_id)
+    store.write(outcome_rows(summary, data_sets, run_id), root, "outcomes", run_id)
     if not stop_before_revisions:
-        store.write(revs, root, "revisions")
+        store.write(revs, root, "revisions", run_id)
     return summary
 
 
+def refresh(spark: SparkSession, snapshots: DataFrame, stored_objects: DataFrame, data_sets: DataFrame,
+            products: DataFrame, root: str, run_at, run_id: int, part_size: int = digests.DEFAULT_PART_SIZE,
+            stop_before_revisions: bool = False) -> DataFrame:
+    """Run the whole refresh into the store under ``root``; returns the per-dataset summary."""
+    fetched = run_window(snapshots, run_at)
+    plan = prepare_run(spark, fetched, stored_objects, data_sets, root, run_id, part_size)
+    return publish(spark, fetched, plan, data_sets, products, root, run_at, run_id, stop_before_revisions)
+
+
 def written_objects(spark: SparkSession, root: str, run_id: int) -> DataFrame:
     """Payloads of a run as they read back from the store, with digest and size of the stored bytes."""
     objects = store.read(spark, root, "objects").filter(F.col("run_id") == run_id)

@@ -1,7 +1,7 @@
 """Backfill: replay every weekly run over the fetch history from an empty store.
 
 A run commits a dataset when the dataset has a new or modified fetch and no
-failed one (a key shared by two of its sources counts as failed); committed
+failed one (a key shared by two sources fails both); committed
 datasets write their changed payloads, others write nothing and retry later.
 
 The replay needs no loop over runs. Call a run *eligible* for a dataset when
@@ -39,7 +39,7 @@ def assign_runs(snapshots: DataFrame, first_run=FIRST_RUN) -> DataFrame:
 def replay_weekly_runs(snapshots: DataFrame, first_run=FIRST_RUN) -> DataFrame:
     """Revisions committed by replaying every weekly run: ``run_at, dataset_name, n_assets, n_changed``."""
     runs = fetch_log.latest_by(assign_runs(snapshots, first_run), ["source_id", "run_idx"], fetch_log.fetch_order())
-    key = Window.partitionBy("run_idx", "dataset_name", "bucket", "object_key")
+    key = Window.partitionBy("run_idx", "bucket", "object_key")
     runs = runs.withColumn("_collision", F.min("source_id").over(key) != F.max("source_id").over(key))
     # Eligibility per (run, dataset) is an aggregate with map-side combining, so a dataset holding a
     # large share of the sources is not gathered into one window partition.
@@ -67,7 +67,7 @@ runs AS (
 rf AS (SELECT * FROM runs WHERE run_idx >= 0
        QUALIFY row_number() OVER (PARTITION BY source_id, run_idx ORDER BY fetched_at DESC, fetch_id DESC) = 1),
 c AS (SELECT *, min(source_id) OVER k <> max(source_id) OVER k AS collision
-      FROM rf WINDOW k AS (PARTITION BY run_idx, dataset_name, bucket, object_key)),
+      FROM rf WINDOW k AS (PARTITION BY run_idx, bucket, object_key)),
 e AS (SELECT * FROM c QUALIFY NOT bool_or(failed OR collision) OVER (PARTITION BY run_idx, dataset_name)),
 ch AS (SELECT *, (lag(md5) OVER h IS NULL OR lag(md5) OVER h <> md5 OR lag(size) OVER h <> size) AS changed
        FROM e WINDOW h AS (PARTITION BY bucket, object_key ORDER BY run_idx, fetch_id))

@@ -7,10 +7,10 @@
 ``outcomes``         one row per dataset and run
 ``plans``            the run's classified fetches, written first to fix its input
 
-Every write overwrites only the partitions of its own run (dynamic partition
-overwrite), so rerunning a run replaces its partial output instead of adding
-to it. Readers start from ``revisions``: assets of a run whose revision rows
-are missing stay invisible.
+Every write replaces the whole partition of its own run, also when it has no
+rows, so rerunning a run leaves nothing of an interrupted attempt. Readers start
+from ``revisions``: assets of a run whose revision rows are missing stay
+invisible.
 """
 
 from __future__ import annotations
@@ -49,7 +49,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def read(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Sorted values of a table's partition folders ``<column>=<value>``, from file names alone."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/{column}=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(f.getPath().getName().split("=", 1)[1] for f in found or [])
+
+
+def read(spark: SparkSession, root: str, name: str, schema: T.StructType | str | None = None) -> DataFrame:
     """A store table, or an empty one with its schema before the first write."""
     path = f"{root}/{name}"
     if schema is None:
@@ -59,10 +67,9 @@ def read(spark: SparkSession, root: str, name: str, schema: T.StructType | None
     return spark.read.schema(schema).parquet(path)
 
 
-def write(df: DataFrame, root: str, name: str) -> None:
-    """Write ``df`` into the store table, replacing only the run partitions it contains."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(f"{root}/{name}"))
+def write(df: DataFrame, root: str, name: str, run_id: int) -> None:
+    """Write the rows of one run into the store table, in place of whatever the run wrote there before."""
+    df.drop("run_id").write.mode("overwrite").parquet(f"{root}/{name}/run_id={run_id}")
 
 
 def visible_revisions(spark: SparkSession, root: str) -> DataFrame:

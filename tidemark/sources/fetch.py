@@ -11,6 +11,7 @@ writing, publishing) reads the staged copy.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -23,58 +24,70 @@ DEFAULT_ATTEMPTS = 5
 DEFAULT_BACKOFF_S = 0.2
 DEFAULT_TIMEOUT_S = 60.0
 
-FETCH_SCHEMA = "source_id long, content binary, attempts int, failed boolean, error string"
+FETCH_SCHEMA = ("source_id long, content binary, attempts int, failed boolean, error string, http_status int, "
+                "fetched_at timestamp")
 
+Response = tuple[bytes, int | None]
 
-def url_opener(timeout_s: float = DEFAULT_TIMEOUT_S) -> Callable[[str], bytes]:
-    def open_url(url: str) -> bytes:
+
+def url_opener(timeout_s: float = DEFAULT_TIMEOUT_S) -> Callable[[str], Response]:
+    """Reads a URL's body and HTTP status (null for files)."""
+    def open_url(url: str) -> Response:
         with urllib.request.urlopen(url, timeout=timeout_s) as response:
-            return response.read()
+            return response.read(), response.status
     return open_url
 
 
-def fetch_with_retries(url: str, opener: Callable[[str], bytes], attempts: int = DEFAULT_ATTEMPTS,
-                       backoff_s: float = DEFAULT_BACKOFF_S, sleep=time.sleep) -> tuple[bytes | None, int, str | None]:
-    """``(body, attempts made, last error)``; body is None when every attempt failed."""
+def fetch_with_retries(url: str, opener: Callable[[str], Response], attempts: int = DEFAULT_ATTEMPTS,
+                       backoff_s: float = DEFAULT_BACKOFF_S, sleep=time.sleep) -> tuple[Response | None, int, Exception | None]:
+    """``(response, attempts made, last error)``; the response is None when every attempt failed."""
     error = None
     for attempt in range(attempts):
         try:
             return opener(url), attempt + 1, None
         except Exception as exc:  # every failure is retried, as the source servers are flaky
-            error = f"{type(exc).__name__}: {exc}"
+            error = exc
             sleep(backoff_s * attempt)
     return None, attempts, error
 
 
 def fetch_sources(sources: DataFrame, attempts: int = DEFAULT_ATTEMPTS, backoff_s: float = DEFAULT_BACKOFF_S,
                   timeout_s: float = DEFAULT_TIMEOUT_S, partitions: int | None = None,
-                  opener: Callable[[str], bytes] | None = None) -> DataFrame:
-    """Fetch the ``url`` of every ``source_id`` row: ``source_id, content, attempts, failed, error``."""
+                  opener: Callable[[str], Response] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fetch the ``url`` of every ``source_id`` row: ``FETCH_SCHEMA``, then the columns to ``keep``.
+
+    Each body is handed on as soon as it is there, so a task holds one at a time.
+    """
     open_url = opener or url_opener(timeout_s)
 
     def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("source_id").to_pylist()
-            urls = batch.column("url").to_pylist()
-            results = [fetch_with_retries(u, open_url, attempts, backoff_s) for u in urls]
-            yield pa.RecordBatch.from_pydict({
-                "source_id": pa.array(ids, pa.int64()),
-                "content": pa.array([r[0] for r in results], pa.binary()),
-                "attempts": pa.array([r[1] for r in results], pa.int32()),
-                "failed": pa.array([r[0] is None for r in results], pa.bool_()),
-                "error": pa.array([r[2] for r in results], pa.string()),
-            })
-
-    rows = sources.select("source_id", "url")
+            for i, (source_id, url) in enumerate(zip(batch["source_id"].to_pylist(), batch["url"].to_pylist())):
+                response, tries, error = fetch_with_retries(url, open_url, attempts, backoff_s)
+                body, status = response or (None, getattr(error, "code", None))
+                message = None if response else f"{type(error).__name__}: {error}"
+                yield pa.RecordBatch.from_pydict({
+                    "source_id": pa.array([source_id], pa.int64()),
+                    "content": pa.array([body], pa.binary()),
+                    "attempts": pa.array([tries], pa.int32()),
+                    "failed": pa.array([response is None], pa.bool_()),
+                    "error": pa.array([message], pa.string()),
+                    "http_status": pa.array([status], pa.int32()),
+                    "fetched_at": pa.array([dt.datetime.now(dt.timezone.utc)], pa.timestamp("us", "UTC")),
+                    **{name: batch[name].slice(i, 1) for name in keep},
+                })
+
+    rows = sources.select("source_id", "url", *[c for c in keep if c != "url"])
     if partitions:
         rows = rows.repartition(partitions, "source_id")
-    return rows.mapInArrow(fetch_batches, FETCH_SCHEMA)
+    kept = [f"`{name}` {sources.schema[name].dataType.simpleString()}" for name in keep]
+    return rows.mapInArrow(fetch_batches, ", ".join([FETCH_SCHEMA, *kept]))
 
 
 def stage_fetches(spark: SparkSession, fetched: DataFrame, path: str) -> DataFrame:
     """Write fetched bodies once and return the staged copy, which all later steps read."""
     fetched.write.mode("overwrite").parquet(path)
-    return spark.read.schema(FETCH_SCHEMA).parquet(path)
+    return spark.read.schema(fetched.schema).parquet(path)
 
 
 def fetch_report(staged: DataFrame) -> DataFrame:

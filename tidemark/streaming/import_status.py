@@ -55,12 +55,12 @@ class StatusTableWriter:
         self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        store.write(batch.withColumn("run_id", F.lit(batch_id).cast("long")), self.root, "jobs")
+        store.write(batch, self.root, "jobs", batch_id)
         jobs = store.read(self.spark, self.root, "jobs", JOBS_SCHEMA).filter(F.col("run_id") <= batch_id)
         current = fetch_log.latest_by(jobs, ["revision_id", "job_id"], [F.col("run_id")])
         touched = jobs.filter(F.col("run_id") == batch_id).select("revision_id").distinct()
         status = rollup(current.join(touched, "revision_id", "left_semi"))
-        store.write(status.withColumn("run_id", F.lit(batch_id).cast("long")), self.root, "status")
+        store.write(status, self.root, "status", batch_id)
 
 
 def current_status(spark: SparkSession, root: str) -> DataFrame:

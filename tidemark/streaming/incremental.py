@@ -59,7 +59,7 @@ class RefreshBatch:
                 .select("fetch_id", "dataset_name", "bucket", "object_key", "fetched_at",
                         F.md5("content").alias("md5"), F.length("content").cast("long").alias("size"))
                 .dropDuplicates(["fetch_id"]).withColumn("run_id", F.lit(run_id).cast("long")))
-        store.write(rows, root, "fetch_digests")
+        store.write(rows, root, "fetch_digests", run_id)
         digests = store.read(spark, root, "fetch_digests", DIGEST_SCHEMA).filter(F.col("run_id") == run_id)
         newest = fetch_log.latest_by(digests, ["bucket", "object_key"], fetch_log.fetch_order())
         published = published_state(spark, root, run_id).select(
@@ -78,7 +78,7 @@ class RefreshBatch:
         objects = (payloads.dropDuplicates(["fetch_id"]).join(changed, "fetch_id")
                    .select("bucket", "object_key", "dataset_name", "fetch_id", "fetched_at", "md5", "size", "content",
                            F.lit(run_id).cast("long").alias("run_id")))
-        store.write(objects, root, "objects")
+        store.write(objects, root, "objects", run_id)
         self._commit(changed, run_id)
 
     def _commit(self, changed: DataFrame, run_id: int) -> None:
@@ -98,7 +98,7 @@ class RefreshBatch:
             "dataset_name", rid.alias("revision_id"), "source_id", "bucket", "object_key",
             F.concat(F.lit('"'), F.col("md5"), F.lit('"')).alias("etag"), "size", "job_num", "total_jobs",
             F.col("run_id").alias("object_run_id"), F.lit(run_id).cast("long").alias("run_id"))
-        store.write(revision_assets, root, "revision_assets")
+        store.write(revision_assets, root, "revision_assets", run_id)
         arns = (self.data_sets.select("dataset_name", "dataset_arn") if self.data_sets is not None
                 else datasets.select("dataset_name").withColumn("dataset_arn", F.lit(None).cast("string")))
         revs = (datasets.join(arns, "dataset_name", "left")
@@ -107,7 +107,7 @@ class RefreshBatch:
                         F.concat(F.lit(refresh.COMMENT_PREFIX), F.date_format("_run_at", "yyyy-MM-dd")).alias("comment"),
                         F.lit(True).alias("finalized"), F.col("_run_at").alias("created_at"),
                         F.lit(run_id).cast("long").alias("run_id")))
-        store.write(revs, root, "revisions")
+        store.write(revs, root, "revisions", run_id)
 
 
 def key_versions(spark: SparkSession, root: str) -> DataFrame:

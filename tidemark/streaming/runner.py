@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.schemas import TABLES
 
@@ -27,21 +28,29 @@ def read_table_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     return read_stream(spark, f"{root.rstrip('/')}/{table}.parque[t]", table)
 
 
-def run_to_parquet(stream: DataFrame, output: str, checkpoint: str, output_mode: str = "append") -> None:
-    """Run a streaming query into a Parquet sink until all available input is processed.
+def start_to_parquet(stream: DataFrame, output: str, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
+    """Start a streaming query into a Parquet sink that ends when all available input is processed.
 
     The file sink commits each micro-batch exactly once through its log, and
     the checkpoint keeps offsets and operator state, so a query stopped at any
     point resumes where it left off when run again with the same folders.
     """
-    query = (stream.writeStream.format("parquet").outputMode(output_mode)
-             .option("path", output).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    return (stream.writeStream.format("parquet").outputMode(output_mode)
+            .option("path", output).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def run_to_parquet(stream: DataFrame, output: str, checkpoint: str, output_mode: str = "append") -> None:
+    """:func:`start_to_parquet`, waiting for the end."""
+    start_to_parquet(stream, output, checkpoint, output_mode).awaitTermination()
+
+
+def start_foreach_batch(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
+    """Start a streaming query whose micro-batches are handled by ``handler(batch_df, batch_id)``."""
+    return (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def run_foreach_batch(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
-    """Run a streaming query whose micro-batches are handled by ``handler(batch_df, batch_id)``."""
-    query = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    """:func:`start_foreach_batch`, waiting for the end."""
+    start_foreach_batch(stream, handler, checkpoint, output_mode).awaitTermination()

@@ -20,6 +20,7 @@ from tidemark.plans import store
 
 ALLOWED_LATENESS_US = 21 * 24 * 3600 * 1_000_000
 
+NEWEST_SCHEMA = "at long, run_id long"
 TAKEN_SCHEMA = T.StructType([T.StructField("fetch_id", T.LongType()), T.StructField("dataset_name", T.StringType()),
                              T.StructField("fetched_at", T.TimestampType()), T.StructField("size", T.LongType()),
                              T.StructField("at", T.LongType()), T.StructField("run_id", T.LongType())])
@@ -62,8 +63,9 @@ class VolumeTableWriter:
     """``foreachBatch`` handler keeping the taken fetches and the weekly counts under ``root``.
 
     A micro-batch reads only what earlier ones wrote and replaces only its own
-    rows, so repeating it after a stop changes nothing. Of the taken fetches,
-    those of the last 21 days are compared with new rows.
+    rows, so repeating it after a stop changes nothing. New rows are compared
+    with the taken fetches of the last 21 days; a table of each micro-batch's
+    newest fetch time tells which partitions hold them, and no other is read.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -71,16 +73,18 @@ class VolumeTableWriter:
         self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        run_id = F.lit(batch_id).cast("long")
-        taken = store.read(self.spark, self.root, "taken", TAKEN_SCHEMA).filter(F.col("run_id") < batch_id)
-        newest = taken.agg(F.max("at")).first()[0]
+        runs = store.read(self.spark, self.root, "newest", NEWEST_SCHEMA).filter(F.col("run_id") < batch_id).collect()
+        newest = max((r["at"] for r in runs), default=None)
         fresh = in_time(fetch_log.materialize(batch), newest).dropDuplicates(["fetch_id"])
         if newest is not None:
-            recent = taken.filter(F.col("at") >= newest - ALLOWED_LATENESS_US)
+            since = newest - ALLOWED_LATENESS_US
+            taken = store.read(self.spark, self.root, "taken", TAKEN_SCHEMA)
+            recent = taken.filter(F.col("run_id").isin([r["run_id"] for r in runs if r["at"] >= since]) & (F.col("at") >= since))
             fresh = fresh.join(recent.select("fetch_id"), "fetch_id", "left_anti")
         fresh = fetch_log.materialize(fresh.select("fetch_id", "dataset_name", "fetched_at", "size", "at"))
-        store.write(fresh.withColumn("run_id", run_id), self.root, "taken")
-        store.write(weekly_counts(fresh).withColumn("run_id", run_id), self.root, "windows")
+        store.write(fresh, self.root, "taken", batch_id)
+        store.write(weekly_counts(fresh), self.root, "windows", batch_id)
+        store.write(fresh.agg(F.max("at").alias("at")).filter("at is not null"), self.root, "newest", batch_id)
 
 
 def current_volume(spark: SparkSession, root: str) -> DataFrame:
