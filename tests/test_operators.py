@@ -4,9 +4,11 @@ import datetime as dt
 import hashlib
 import math
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tests import brute
 from tests.rows import UTC, snapshot, snapshots_df, table, ts
 from tidemark.operators import catalog, changes, drift, fetch_log, health, imports, publishing, revisions, stats
 from tidemark.plans import replay
@@ -120,13 +122,14 @@ def _replay_brute_force(rows):
                 prev = fetches.get(r[1])
                 if prev is None or (r[6], r[0]) > (prev[6], prev[0]):
                     fetches[r[1]] = r
-        by_ds = {}
+        by_ds, uses = {}, Counter()
         for r in fetches.values():
-            by_ds.setdefault(r[2], []).append(r)
-        for ds, fs in by_ds.items():
-            keyed = [((r[4], f"{ds}/dataset/{(r[3] or ds)}.csv".lower()), r) for r in fs]
-            keys_seen = [k for k, _ in keyed]
-            failed = any(r[11] is None for r in fs) or len(set(keys_seen)) < len(keys_seen)
+            key = (r[4], brute.object_key(r[2], r[3]))
+            uses[key] += 1
+            by_ds.setdefault(r[2], []).append((key, r))
+        for ds, keyed in by_ds.items():
+            fs = [r for _, r in keyed]
+            failed = any(r[11] is None or uses[k] > 1 for k, r in keyed)
             changed = [(k, r) for k, r in keyed if r[11] is not None and store.get(k) != r[11]]
             if not failed and changed:
                 for k, r in changed:
@@ -142,12 +145,14 @@ def test_replay_matches_sequential_definition(spark):
     rng = random.Random(3)
     rows, fid = [], 0
     for week in range(30):
-        for source, ds in [(1, "d1"), (2, "d1"), (3, "d2"), (4, "d3"), (5, "d3")]:
+        for source, ds in [(1, "d1"), (2, "d1"), (3, "d2"), (4, "d3"), (5, "d3"), (6, "d4"), (7, "d4/dataset")]:
             if rng.random() < 0.15:
                 continue
             fid += 1
             content = None if rng.random() < 0.1 else bytes([rng.randrange(3)])
             asset = "same" if source in (4, 5) and week % 7 == 0 else f"a{source}"
+            if week % 3 == 0 and source > 5:  # two datasets that map to one key
+                asset = {6: "x/dataset/z", 7: "z"}[source]
             rows.append(snapshot(fid, source, content, days=week * 7 + rng.random(), dataset=ds, asset=asset))
         if week % 5 == 0:
             fid += 1

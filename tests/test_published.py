@@ -25,11 +25,6 @@ def utc(t):
     return t.tz_convert("UTC").tz_localize(None) if t.tzinfo else t
 
 
-def object_key(dataset, asset):
-    name = (dataset if asset is None else asset) + ".csv"
-    return f"{dataset}/dataset/{name.split('/', 1)[-1].replace(' ', '_').lower()}"
-
-
 def tags(body, part=8 << 20):
     parts = [body[i:i + part] for i in range(0, len(body), part)]
     return {brute.md5(body), f"{brute.md5(b''.join(bytes.fromhex(brute.md5(p)) for p in parts))}-{len(parts)}"}
@@ -38,7 +33,7 @@ def tags(body, part=8 << 20):
 def keyed_fetches(root):
     rows = brute.fetches(root)
     rows = rows[rows.content.notna()]
-    return [(r.bucket, object_key(r.dataset_name, r.asset_name if isinstance(r.asset_name, str) else None), bytes(r.content), r)
+    return [(r.bucket, brute.object_key(r.dataset_name, r.asset_name if isinstance(r.asset_name, str) else None), bytes(r.content), r)
             for r in rows.itertuples()]
 
 

@@ -22,12 +22,14 @@ def _inputs(spark):
         snapshot(7, 7, b"y", days=5, dataset="d4", asset="total_sa"),
         snapshot(8, 1, b"older", days=4, dataset="d1", asset="a"),
         snapshot(9, 8, b"bad settings", days=5, dataset="d5", asset="a"),
+        snapshot(10, 9, b"one", days=5, dataset="d6", asset="x/dataset/z"),
+        snapshot(11, 10, b"two", days=5, dataset="d6/dataset", asset="z"),
     ]
     stored = [("d1/dataset/a.csv", "b", '"' + hashlib.md5(b"old").hexdigest() + '"', 3, ts()),
               ("d1/dataset/b.csv", "b", '"' + hashlib.md5(b"DATE,X\n2020-01-01,2\n").hexdigest() + '"', 3, ts()),
               ("d2/dataset/a.csv", "b", '"' + hashlib.md5(b"same").hexdigest() + '"', 4, ts())]
     ds = [(d, "b", f"arn:x:data-sets/{d}", "prod-1" if d == "d1" else "blank", None, None, ts())
-          for d in ("d1", "d2", "d3", "d4")] + [("d5", "", "noslash", "", None, None, ts())]
+          for d in ("d1", "d2", "d3", "d4", "d6", "d6/dataset")] + [("d5", "", "noslash", "", None, None, ts())]
     products = [("prod-1", "prod-1@1", "DataProduct@1.0", None)]
     return (snapshots_df(spark, snaps + [snaps[0]]), table(spark, "stored_objects", stored),
             table(spark, "data_sets", ds), table(spark, "products", products))
@@ -48,6 +50,7 @@ def test_refresh_commits_changed_datasets_only(spark, workdir):
     assert not summary["d2"].needs_revision and summary["d2"].n_changed == 0
     assert summary["d3"].n_failed == 1 and not summary["d3"].needs_revision
     assert summary["d4"].n_failed == 2, "two sources on one key are both failed"
+    assert (summary["d6"].n_failed, summary["d6/dataset"].n_failed) == (1, 1), "also when they belong to two datasets"
     assert summary["d5"].n_changed == 1 and not summary["d5"].needs_revision, "invalid settings block the revision"
     objects, assets, revs = _state(spark, workdir)
     assert [r[0] for r in revs] == ["d1"]
@@ -99,3 +102,11 @@ def test_failed_publish_is_retried_next_run(spark, workdir):
     refresh.refresh(spark, snaps, stored, ds, products, workdir, RUN_AT, 1, stop_before_revisions=True)
     retry = {r.dataset_name: r for r in refresh.refresh(spark, snaps, stored, ds, products, workdir, RUN_AT, 2).collect()}
     assert retry["d1"].needs_revision, "payloads of an uncommitted run do not count as published"
+
+
+def test_rerun_without_rows_leaves_nothing_of_the_first_attempt(spark, workdir):
+    snaps, stored, ds, products = _inputs(spark)
+    refresh.refresh(spark, snaps, stored, ds, products, workdir, RUN_AT, 1, stop_before_revisions=True)
+    refresh.refresh(spark, snaps.limit(0), stored, ds, products, workdir, RUN_AT, 1)
+    assert _state(spark, workdir) == ([], [], [])
+    assert store.read(spark, workdir, "revision_assets").count() == 0

@@ -7,7 +7,7 @@ import duckdb
 
 from tests.rows import snapshot, snapshots_df, table, ts
 from tidemark.operators import imports
-from tidemark.streaming import alerts, change_stream, import_status, incremental, runner, volume
+from tidemark.streaming import alerts, change_stream, import_status, incremental, offsets, overdue, runner, volume
 
 
 def _land(spark, rows, folder, name, make=snapshots_df):
@@ -97,3 +97,47 @@ def test_alert_sql_on_rows_with_outages(spark, workdir):
     con.execute(f"CREATE VIEW snapshots AS SELECT * FROM read_parquet('{path}/*.parquet')")
     got = sorted(r[0] for r in con.execute(alerts.FETCH_FAILURE_ALERTS_SQL).fetchall())
     assert got == [4, 10]
+
+
+def test_micro_batches_read_the_last_state_only(spark, workdir):
+    parts = [[snapshot(10 * i + k, k, bytes([i % 3 if k else i]), days=i, dataset="d", asset=f"k{k}") for k in range(3)] for i in range(4)]
+    root = f"{workdir}/store"
+    _run_in_parts(spark, parts, workdir, lambda s: s, sink=incremental.RefreshBatch(spark, root))
+    for run in range(1, 5):
+        files = incremental.key_state(spark, root, run).inputFiles()
+        assert files and all(f"run_id={run - 1}" in f for f in files), "older runs are not read"
+    assets = spark.read.parquet(f"{root}/revision_assets").filter("run_id = 3").collect()
+    assert {(r.object_key, r.object_run_id) for r in assets} == {(f"d/dataset/k{k}.csv", 3) for k in range(3)}
+
+
+def test_overdue_requests_are_reported_once(spark, workdir):
+    def revision(name, day, finalized=True, dataset="d"):
+        return (name, dataset, "arn", None, finalized, ts(day), None)
+
+    def receipt(number, name, day, change_set="c"):
+        return (number, name, change_set, None, ts(day))
+
+    settings = table(spark, "data_sets", [("d", "b", "a/1", "prod", None, None, ts()), ("free", "b", "a/2", "blank", None, None, ts())])
+    steps = [([revision("late", 0), revision("answered", 0), revision("open", 0, False)], []),
+             ([revision("refused", 1), revision("free", 1, dataset="free"), revision("silent", 1)], [receipt(1, "answered", 3)]),
+             ([revision("x", 5)], [receipt(2, "refused", 4, ""), receipt(3, "late", 3.5), receipt(4, "y", 6)]),
+             ([revision("y", 6), revision("new", 9)], [receipt(5, "silent", 9)])]
+    seen = []
+    for i, (revisions, receipts) in enumerate(steps):
+        for name, rows in (("revisions", revisions), ("change_set_receipts", receipts)):
+            _land(spark, rows, f"{workdir}/{name}", f"part-{i}", lambda s, r, name=name: table(s, name, r))
+        streams = [runner.read_stream(spark, f"{workdir}/{name}/*", name) for name in ("revisions", "change_set_receipts")]
+        seen.append(sorted(r.revision_id for r in overdue.overdue_change_sets(spark, *streams, settings, f"{workdir}/out").collect()))
+    # Time moves on with the slower input: to day 1, 5 and 9 after the second, third and fourth step.
+    assert seen == [[], [], ["late", "silent"], ["late", "silent", "x"]]
+
+
+def test_landing_steps_are_counted_once(spark, workdir):
+    steps = [[snapshot(1, 1, b"A", days=1), snapshot(1, 1, b"A", days=1), snapshot(2, 1, None, days=2)],
+             [snapshot(3, 1, b"A", days=35), snapshot(4, 1, b"B", days=36)], [snapshot(5, 1, b"B", days=70)]]
+    for i, rows in enumerate(steps):
+        snapshots_df(spark, rows).write.mode("append").parquet(f"{workdir}/landing")
+        for _ in range(2 - i % 2):  # a restart without new files changes nothing
+            offsets.consume(spark, f"{workdir}/landing", f"{workdir}/out")
+    got = sorted((str(r.landed_month), *tuple(r)[1:]) for r in offsets.monthly_offsets(spark, f"{workdir}/out").collect())
+    assert got == [("2025-01-01", 0, 2, 1), ("2025-02-01", 2, 4, 1), ("2025-03-01", 4, 5, 0)]

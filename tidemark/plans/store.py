@@ -67,6 +67,15 @@ def read(spark: SparkSession, root: str, name: str, schema: T.StructType | str |
     return spark.read.schema(schema).parquet(path)
 
 
+def read_last(spark: SparkSession, root: str, name: str, schema: str, before_run: int) -> DataFrame:
+    """What the last run before ``before_run`` wrote into a table; files of other runs are not even listed."""
+    runs = [int(r) for r in partition_values(spark, f"{root}/{name}", "run_id")]
+    last = max((r for r in runs if r < before_run), default=None)
+    if last is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/{name}/run_id={last}")
+
+
 def write(df: DataFrame, root: str, name: str, run_id: int) -> None:
     """Write the rows of one run into the store table, in place of whatever the run wrote there before."""
     df.drop("run_id").write.mode("overwrite").parquet(f"{root}/{name}/run_id={run_id}")

@@ -4,18 +4,19 @@ Each micro-batch is one run of the store protocol (see
 :mod:`tidemark.plans.store`), with the batch id as ``run_id``:
 
 1. the batch's fetch digests are appended to ``fetch_digests``;
-2. each key's newest fetch in the batch is compared with the key's last
-   published payload, the committed object with the greatest fetch time;
-   a fetch older than one taken in an earlier run is late and replaces nothing;
+2. each key's newest fetch in the batch is compared with the ``state`` that the
+   run before wrote: one row per key with its last published payload and the
+   newest fetch taken so far. An older fetch is late and replaces nothing;
 3. if some key changed, its payloads are written, then every asset of each
    affected dataset (published keys carried forward) as revision assets,
-   then the revision rows; a micro-batch without change commits nothing.
-
-All state lives in the store and the stream checkpoint, and a replayed batch
-rewrites only its own ``run_id`` partitions while reading state from earlier
-runs, so stops and restarts do not change the result. The per-key result
-(newest digest and version count) is computed from ``fetch_digests``, where
-a late fetch takes its place by fetch time.
+   then the revision rows; a micro-batch without change commits nothing;
+4. the whole state is written anew. A micro-batch reads no other history, so its
+   work depends on the number of keys and not on the number of runs.
+
+A replayed batch rewrites only its own ``run_id`` partitions and starts from the
+same earlier state, so stops and restarts do not change the result. The per-key
+report (newest digest and version count) is computed from ``fetch_digests``,
+where a late fetch takes its place by fetch time.
 """
 
 from __future__ import annotations
@@ -36,13 +37,14 @@ DIGEST_SCHEMA = T.StructType([
     T.StructField("size", T.LongType()), T.StructField("run_id", T.LongType())])
 
 
-def published_state(spark: SparkSession, root: str, before_run: int) -> DataFrame:
-    """Each key's last published payload: the committed object with the greatest fetch time."""
-    objects = store.read(spark, root, "objects").filter(F.col("run_id") < before_run)
-    revised = store.read(spark, root, "revisions").filter(F.col("run_id") < before_run).select("dataset_name", "run_id")
-    committed = objects.join(revised, ["dataset_name", "run_id"], "left_semi").select(
-        "dataset_name", "bucket", "object_key", "fetch_id", "fetched_at", "md5", "size", "run_id")
-    return fetch_log.latest_by(committed, ["bucket", "object_key"], fetch_log.fetch_order())
+STATE_SCHEMA = ("bucket string, object_key string, dataset_name string, md5 string, size long, object_run_id long, "
+                "newest struct<fetched_at: timestamp, fetch_id: long>")
+KEY = ["bucket", "object_key"]
+
+
+def key_state(spark: SparkSession, root: str, before_run: int) -> DataFrame:
+    """Each key's last published payload and newest fetch, as the last run before ``before_run`` left them."""
+    return store.read_last(spark, root, "state", STATE_SCHEMA, before_run)
 
 
 class RefreshBatch:
@@ -61,43 +63,41 @@ class RefreshBatch:
                 .dropDuplicates(["fetch_id"]).withColumn("run_id", F.lit(run_id).cast("long")))
         store.write(rows, root, "fetch_digests", run_id)
         digests = store.read(spark, root, "fetch_digests", DIGEST_SCHEMA).filter(F.col("run_id") == run_id)
-        newest = fetch_log.latest_by(digests, ["bucket", "object_key"], fetch_log.fetch_order())
-        published = published_state(spark, root, run_id).select(
-            "bucket", "object_key", F.col("md5").alias("_p_md5"), F.col("size").alias("_p_size"))
-        earlier = store.read(spark, root, "fetch_digests", DIGEST_SCHEMA).filter(F.col("run_id") < run_id)
-        seen = earlier.groupBy("bucket", "object_key").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_seen"))
-        compared = (newest.join(published, ["bucket", "object_key"], "left")
-                    .join(seen, ["bucket", "object_key"], "left"))
-        newer = F.col("_seen").isNull() | (F.struct("fetched_at", "fetch_id") > F.col("_seen"))
-        differs = (F.col("md5") != F.col("_p_md5")) | (F.col("size") != F.col("_p_size"))
-        changed = compared.filter(F.col("_p_md5").isNull() | (newer & differs)).select(
-            "fetch_id", "dataset_name", "bucket", "object_key", "fetched_at", "md5", "size")
-        if not changed.limit(1).count():
+        fetched = fetch_log.latest_by(digests, KEY, fetch_log.fetch_order()).select(
+            *KEY, F.struct("dataset_name", "fetched_at", "fetch_id", "md5", "size").alias("f"))
+        state = key_state(spark, root, run_id)
+        joined = state.join(fetched, KEY, "full_outer")
+        taken = F.struct("f.fetched_at", "f.fetch_id")
+        differs = (F.col("f.md5") != F.col("md5")) | (F.col("f.size") != F.col("size"))
+        changed = F.col("f").isNotNull() & (F.col("newest").isNull() | ((taken > F.col("newest")) & differs))
+        published = {c: F.when(F.col("changed"), F.col(f"f.{c}")).otherwise(F.col(c)) for c in ("dataset_name", "md5", "size")}
+        after = joined.withColumn("changed", changed).select(
+            *KEY, *[value.alias(c) for c, value in published.items()],
+            F.when(F.col("changed"), F.lit(run_id)).otherwise(F.col("object_run_id")).cast("long").alias("object_run_id"),
+            F.greatest("newest", F.when(F.col("f").isNotNull(), taken)).alias("newest"))
+        store.write(after, root, "state", run_id)
+        after = key_state(spark, root, run_id + 1)
+        changed = after.filter(F.col("object_run_id") == run_id).select(
+            *KEY, "dataset_name", "newest.fetch_id", "newest.fetched_at", "md5", "size")
+        if changed.isEmpty():
             return
         payloads = batch.select("fetch_id", "content").join(changed.select("fetch_id"), "fetch_id", "left_semi")
         objects = (payloads.dropDuplicates(["fetch_id"]).join(changed, "fetch_id")
-                   .select("bucket", "object_key", "dataset_name", "fetch_id", "fetched_at", "md5", "size", "content",
-                           F.lit(run_id).cast("long").alias("run_id")))
+                   .select(*KEY, "dataset_name", "fetch_id", "fetched_at", "md5", "size", "content"))
         store.write(objects, root, "objects", run_id)
-        self._commit(changed, run_id)
+        self._commit(after, changed, run_id)
 
-    def _commit(self, changed: DataFrame, run_id: int) -> None:
+    def _commit(self, state: DataFrame, changed: DataFrame, run_id: int) -> None:
         spark, root = self.spark, self.root
-        written_all = store.read(spark, root, "objects").filter(F.col("run_id") == run_id)
-        written = written_all.select("dataset_name", "bucket", "object_key", "md5", "size", "run_id")
         # The run is dated by the newest fetch it publishes, so a replayed batch writes identical rows.
-        datasets = written_all.groupBy("dataset_name").agg(F.max("fetched_at").alias("_run_at"))
-        carried = (published_state(spark, root, run_id).join(datasets.select("dataset_name"), "dataset_name", "left_semi")
-                   .join(written.select("bucket", "object_key"), ["bucket", "object_key"], "left_anti")
-                   .select("dataset_name", "bucket", "object_key", "md5", "size", "run_id"))
-        assets = (written.unionByName(carried)
+        datasets = changed.groupBy("dataset_name").agg(F.max("fetched_at").alias("_run_at"))
+        assets = (state.join(datasets.select("dataset_name"), "dataset_name", "left_semi")
                   .withColumn("source_id", F.lit(None).cast("long")))
         batched = changes.batch_numbers(assets)
         rid = refresh.revision_id(F.col("dataset_name"), F.lit(run_id))
         revision_assets = batched.select(
-            "dataset_name", rid.alias("revision_id"), "source_id", "bucket", "object_key",
-            F.concat(F.lit('"'), F.col("md5"), F.lit('"')).alias("etag"), "size", "job_num", "total_jobs",
-            F.col("run_id").alias("object_run_id"), F.lit(run_id).cast("long").alias("run_id"))
+            "dataset_name", rid.alias("revision_id"), "source_id", *KEY,
+            F.concat(F.lit('"'), F.col("md5"), F.lit('"')).alias("etag"), "size", "job_num", "total_jobs", "object_run_id")
         store.write(revision_assets, root, "revision_assets", run_id)
         arns = (self.data_sets.select("dataset_name", "dataset_arn") if self.data_sets is not None
                 else datasets.select("dataset_name").withColumn("dataset_arn", F.lit(None).cast("string")))
@@ -105,8 +105,7 @@ class RefreshBatch:
                 .select("dataset_name", rid.alias("revision_id"),
                         F.concat(F.col("dataset_arn"), F.lit("/revisions/"), rid).alias("revision_arn"),
                         F.concat(F.lit(refresh.COMMENT_PREFIX), F.date_format("_run_at", "yyyy-MM-dd")).alias("comment"),
-                        F.lit(True).alias("finalized"), F.col("_run_at").alias("created_at"),
-                        F.lit(run_id).cast("long").alias("run_id")))
+                        F.lit(True).alias("finalized"), F.col("_run_at").alias("created_at")))
         store.write(revs, root, "revisions", run_id)
 
 

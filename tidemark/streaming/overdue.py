@@ -17,8 +17,8 @@ from tidemark.plans import store
 from tidemark.streaming import runner
 
 MAX_WAIT = "3 days"
-OPEN_SCHEMA = "revision_id string, dataset_name string, created_at timestamp, received_at timestamp, run_id long"
-CLOCK_SCHEMA = "created_at timestamp, received_at timestamp, run_id long"
+OPEN_SCHEMA = "revision_id string, dataset_name string, created_at timestamp, received_at timestamp"
+CLOCK_SCHEMA = "created_at timestamp, received_at timestamp"
 ALERT_SCHEMA = "revision_id string, dataset_name string, created_at timestamp, due_at timestamp, run_id long"
 
 
@@ -38,20 +38,16 @@ class OverdueWriter:
         self.linked = data_sets.filter(catalog.has_product(F.col("product_id"))).select("dataset_name").distinct()
         self.max_wait = F.expr(f"interval {max_wait}")
 
-    def _before(self, name: str, schema: str, batch_id: int) -> DataFrame:
-        """What the micro-batch before this one wrote."""
-        runs = [int(r) for r in store.partition_values(self.spark, f"{self.root}/{name}", "run_id") if int(r) < batch_id]
-        return store.read(self.spark, self.root, name, schema).filter(F.col("run_id") == max(runs, default=-1)).drop("run_id")
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        clock = (batch.select("created_at", "received_at").union(self._before("clock", CLOCK_SCHEMA, batch_id))
+        clock = (batch.select("created_at", "received_at").union(store.read_last(self.spark, self.root, "clock", CLOCK_SCHEMA, batch_id))
                  .agg(F.max("created_at").alias("created_at"), F.max("received_at").alias("received_at")))
         created, received = clock.first()
         store.write(clock, self.root, "clock", batch_id)
         columns = ["revision_id", "dataset_name", "created_at", "received_at"]
         new = batch.filter("received_at is not null or finalized").select(*columns)
         requests = new.filter("created_at is not null").join(self.linked, "dataset_name", "left_semi").select(*columns)
-        rows = (requests.union(new.filter("received_at is not null")).union(self._before("open", OPEN_SCHEMA, batch_id).select(*columns))
+        before = store.read_last(self.spark, self.root, "open", OPEN_SCHEMA, batch_id)
+        rows = (requests.union(new.filter("received_at is not null")).union(before)
                 .groupBy("revision_id").agg(F.max("dataset_name").alias("dataset_name"), F.max("created_at").alias("created_at"),
                                             F.min("received_at").alias("received_at")))
         due = F.col("created_at") + self.max_wait
