@@ -99,6 +99,16 @@ def test_passages_are_found_anywhere_in_a_sentence_by_brute_force(spark):
     assert got[1].words_removed >= 60 and got[4].words_removed >= 30
 
 
+def test_passages_of_repeated_ids(spark):
+    rng = random.Random(6)
+    a, b = prose(rng, 60), prose(rng, 60)
+    rows = docs_of(spark, [a, b, a + " " + b]).withColumn("doc_id", F.expr("least(doc_id, 1)")).withColumn("_repeat_id", F.lit(1))
+    got = sorted(r.text for r in passages.drop_repeats(rows).collect())
+    assert got == sorted([a, b, ""]), "texts under one id are told apart"
+    again = passages.drop_repeats(passages.drop_repeats(rows).drop("words_removed"))
+    assert again.agg(F.sum("words_removed")).first()[0] == 0
+
+
 def test_mixture_reaches_its_targets(spark):
     rows = [(i, "w " * 10, ["en", "de"][i % 4 == 0], ["a", "b"][i % 3 == 0], "x", 1) for i in range(6000)]
     want = {"lang": {"en": 0.5, "de": 0.5}, "source": {"a": 0.6, "b": 0.4}}

@@ -1,11 +1,12 @@
 """Removing passages that an earlier document, or an earlier part of the same one, already holds.
 
-A passage may start and end anywhere, also in the middle of a sentence. Equal
-runs of words are found in two steps. First, every text gets marks: in each
-stretch of words the one with the smallest hash, together with the words after
-it. Any two copies of a passage share a mark, and marks are far fewer than words.
-Then, around the marks that occur more than once, all runs of the least passage
-length are compared. Overlapping runs add up to the whole passage.
+A passage may start and end anywhere, also in the middle of a sentence, so it is
+made of words and not of lines. Copies are found by winnowing: of each stretch
+of words the one with the smallest hash is marked, together with the words after
+it. Any two copies of a passage share a mark, and their marks follow each other
+without a gap. The marks that occur earlier are joined to their first place, and
+those that run in parallel to it form a match. A match is then extended both ways,
+word by word, as far as the two texts agree.
 """
 
 from __future__ import annotations
@@ -25,54 +26,89 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def word_hashes(text: Column) -> Column:
-    return F.transform(F.regexp_extract_all(text, F.lit(r"\S+"), F.lit(0)), lambda word: F.xxhash64(word))
+def words_of(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"\S+"), F.lit(0))
 
 
-def _runs(hashes: Column, starts: Column, length: int) -> Column:
-    """Where each run of ``length`` words starts, and its hash."""
-    return F.transform(starts, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(hashes, at + 1, length)).alias("hash")))
+def smallest_of_stretches(keys: Column, width: int) -> Column:
+    """The smallest key of each ``width`` consecutive ones; the last ``width - 1`` results cover less.
 
-
-def marks(hashes: Column, min_words: int, length: int) -> Column:
-    """Marks of ``length`` words, of which each run of ``min_words`` words holds at least one."""
-    stretch = min_words - length + 1
-
-    def lowest(keys: Column) -> Column:
-        """Positions of the smallest keys of all stretches; the lower half of a key is its position."""
-        stretches = F.sequence(F.lit(1), F.size(keys) - stretch + 1)
-        found = F.array_distinct(F.transform(stretches, lambda at: F.array_min(F.slice(keys, at, stretch))))
-        return F.transform(found, lambda key: key.bitwiseAND(F.lit((1 << 32) - 1)).cast("int"))
-
-    def of_text(h: Column) -> Column:
-        at = _once(F.transform(h, lambda x, i: F.shiftleft(x, 32) + i), lowest)
-        return F.when(F.size(h) >= min_words, _runs(h, F.filter(at, lambda i: i + length <= F.size(h)), length))
-
-    return _once(hashes, of_text)
-
-
-def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Per document of ``(id, text)`` with repeated passages, the sorted starts of the runs of ``min_words`` to delete."""
-    docs = docs.filter("id is not null")
-    length = max(1, min_words // 2)
-    found = settle(docs.select("id", F.explode(marks(word_hashes(F.col("text")), min_words, length)).alias("m"))
-                   .select("id", "m.*"), "marks")
-    shared = (found.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.max(F.struct("id", "at")).alias("last"))
-              .filter("first != last").select("hash"))
-    near = found.join(shared, "hash", "left_semi").groupBy("id").agg(F.collect_set("at").alias("marks"))
-
-    def around(h: Column) -> Column:
-        starts = F.transform(F.col("marks"), lambda at: F.sequence(F.greatest(F.lit(0), at + length - min_words),
-                                                                   F.least(at, F.size(h) - min_words)))
-        return _runs(h, F.array_distinct(F.flatten(starts)), min_words)
-
-    runs = settle(docs.join(near, "id").select("id", F.explode(_once(word_hashes(F.col("text")), around)).alias("r"))
-                  .select("id", "r.*"), "runs")
-    firsts = (runs.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.max(F.struct("id", "at")).alias("last"))
+    Minima of two, four, eight... keys are put together from those before.
+    """
+    def widen(minima: Column, reached: int) -> Column:
+        step = min(reached, width - reached)
+        if not step:
+            return minima
+        return _once(F.zip_with(minima, F.slice(minima, step + 1, F.size(minima)), lambda a, b: F.least(a, b)),
+                     lambda wider: widen(wider, reached + step))
+
+    return _once(keys, lambda minima: widen(minima, 1))
+
+
+def marks(text: Column, min_words: int, length: int) -> Column:
+    """Marks of ``length`` words as (position, hash), at least one of them in each run of ``min_words`` words."""
+    def of_hashes(hashes: Column) -> Column:
+        # The lower half of a key is its position.
+        keys = F.transform(F.slice(hashes, 1, F.size(hashes) - length + 1), lambda x, i: F.shiftleft(x, 32) + i)
+        lowest = F.slice(smallest_of_stretches(keys, min_words - length + 1), 1, F.size(hashes) - min_words + 1)
+        at = F.transform(F.array_distinct(lowest), lambda key: key.bitwiseAND(F.lit((1 << 32) - 1)).cast("int"))
+        return F.transform(at, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(hashes, i + 1, length)).alias("hash")))
+
+    return _once(F.transform(words_of(text), lambda word: F.xxhash64(word)),
+                 lambda h: F.when(F.size(h) >= min_words, of_hashes(h)))
+
+
+def matches(found: DataFrame, min_words: int, length: int) -> DataFrame:
+    """Ranges of words (``start`` to ``stop``) that follow an earlier copy, which starts at ``first_start``."""
+    found = found.repartition("hash")
+    place = F.struct("id", "copy", "at")
+    firsts = (found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
               .filter("first != last").select("hash", "first"))
-    # A run that overlaps its own first copy, as in a text that says one word over and over, is no second copy.
-    later = runs.join(firsts, "hash").filter(f"id != first.id or at >= first.at + {min_words}")
-    return later.groupBy("id").agg(F.sort_array(F.collect_set("at")).alias("starts"))
+    # Words that overlap their own first copy, as in a text that says one word over and over, are no second copy.
+    later = (found.join(firsts, "hash")
+             .filter(f"id != first.id or copy != first.copy or at >= first.at + {min_words}")
+             .select("id", "copy", F.struct("first.id", "first.copy", (F.col("at") - F.col("first.at")).alias("shift"), "at").alias("m")))
+    rows = later.groupBy("id", "copy").agg(F.sort_array(F.collect_list("m")).alias("m"))
+
+    def follows(a: Column, b: Column) -> Column:
+        return F.coalesce((a["id"] == b["id"]) & (a["copy"] == b["copy"]) & (a["shift"] == b["shift"])
+                          & (b["at"] - a["at"] <= length), F.lit(False))
+
+    starts = F.filter("m", lambda m, i: ~follows(F.get("m", i - 1), m))
+    stops = F.filter("m", lambda m, i: ~follows(m, F.get("m", i + 1)))
+    ranges = F.explode(F.arrays_zip(starts.alias("a"), stops.alias("b"))).alias("r")
+    return rows.select("id", "copy", ranges).select(
+        "id", "copy", F.col("r.a.at").alias("start"), (F.col("r.b.at") + length).alias("stop"),
+        F.col("r.a.id").alias("first_id"), F.col("r.a.copy").alias("first_copy"),
+        (F.col("r.a.at") - F.col("r.a.shift")).alias("first_start"), (F.col("r.b.at") + length - F.col("r.a.shift")).alias("first_stop"))
+
+
+def _agreeing(pairs: Column) -> Column:
+    """How many of the comparisons hold before the first one that does not."""
+    return _once(pairs, lambda p: F.coalesce(F.nullif(F.array_position(p, False), F.lit(0)) - 1, F.size(p)).cast("int"))
+
+
+def repeated_ranges(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Per document of ``(id, copy, text)`` with repeated passages: its matches, with the words beside the first copies."""
+    length = min_words // 2 + 1
+    found = docs.select("id", "copy", F.explode(marks(F.col("text"), min_words, length)).alias("m")).select("id", "copy", "m.*")
+    ranges = settle(matches(found, min_words, length), "matches")
+    first = ["first_id", "first_copy"]
+    asked = ranges.groupBy(*first).agg(F.array_distinct(F.flatten(F.collect_set(F.array("first_start", "first_stop")))).alias("at"))
+    edge = min_words - length
+
+    def beside(words: Column) -> Column:
+        return F.transform("at", lambda at: F.struct(
+            at.alias("at"), F.slice(words, F.greatest(at - edge, F.lit(0)) + 1, F.least(at, F.lit(edge))).alias("before"),
+            F.slice(words, at + 1, edge).alias("after")))
+
+    texts = docs.withColumnsRenamed({"id": "first_id", "copy": "first_copy"})
+    sides = settle(texts.join(settle(asked, "asked"), first).select(*first, F.explode(_once(words_of(F.col("text")), beside)).alias("s"))
+                   .select(*first, "s.*"), "sides")
+    before = sides.select(*first, F.col("at").alias("first_start"), "before")
+    after = sides.select(*first, F.col("at").alias("first_stop"), "after")
+    return (ranges.join(before, [*first, "first_start"]).join(after, [*first, "first_stop"])
+            .groupBy("id", "copy").agg(F.collect_list(F.struct("start", "stop", "before", "after")).alias("ranges")))
 
 
 def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
@@ -83,25 +119,39 @@ def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc
     a document with a smaller id or further up in the same one; the earliest
     copy stays. Words are what stands between white space, and go together
     with the white space after them. Null texts stay null. A document without
-    an id stays as it is, and rows that repeat an id count as one document.
-    Other columns pass through.
+    an id stays as it is. Equal rows count as one document; rows that repeat an
+    id with another text are documents of their own. Other columns pass through.
     """
-    found = (repeated_runs(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), min_words)
-             .withColumnsRenamed({"id": "_id", "starts": "_starts"}))
-
-    def covered(starts: Column) -> Column:
-        """The positions of all words in the runs; each run stops where the next one starts."""
-        return F.flatten(F.transform(starts, lambda at, k: F.sequence(
-            at, F.least(at + min_words, F.get(starts, k + 1)) - 1)))
-
-    def rest(words: Column) -> Column:
-        left = F.array_except(F.sequence(F.lit(0), F.size(words) - 1), F.col("_covered"))
-        return F.array_join(F.transform(left, lambda at: F.get(words, at)), "")
-
-    found = found.select("_id", covered(F.col("_starts")).alias("_covered"))
-    cut = F.concat(F.regexp_extract(docs[text_col], r"^\s*", 0),
-                   _once(F.regexp_extract_all(docs[text_col], F.lit(r"\S+\s*"), F.lit(0)), rest))
-    text = F.when(F.col("_covered").isNull(), docs[text_col]).otherwise(cut)
-    return (docs.join(found, docs[id_col] == found["_id"], "left")
-            .select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns],
-                    F.coalesce(F.size("_covered"), F.lit(0)).cast("long").alias("words_removed")))
+    # The columns go by number in between, so that none can clash with those of the matches.
+    names = {c: f"_column{i}" for i, c in enumerate(docs.columns)}
+    numbered = docs.toDF(*names.values())
+    row_id, text = F.col(names[id_col]), F.col(names[text_col])
+    rows = numbered.select(row_id.alias("id"), F.xxhash64(text).alias("copy"), text.alias("text")).filter("id is not null")
+    found = settle(repeated_ranges(rows, min_words), "repeats")
+
+    def covered(words: Column) -> Column:
+        """Positions of all words in passages, each match having been extended by the words that agree."""
+        def extended(r: Column) -> Column:
+            left = F.transform(F.reverse(r["before"]), lambda word, k: F.coalesce(F.get(words, r["start"] - k - 1) == word, F.lit(False)))
+            right = F.transform(r["after"], lambda word, k: F.coalesce(F.get(words, r["stop"] + k) == word, F.lit(False)))
+            return F.struct((r["start"] - _agreeing(left)).alias("start"), (r["stop"] + _agreeing(right)).alias("stop"))
+
+        whole = F.filter(F.transform("ranges", extended), lambda r: r["stop"] - r["start"] >= min_words)
+        return F.array_distinct(F.flatten(F.transform(whole, lambda r: F.sequence(r["start"], r["stop"] - 1))))
+
+    def rest(gone: Column) -> Column:
+        """The words that stay, with the white space after them, and how many go."""
+        def left(words: Column) -> Column:
+            stays = F.array_except(F.sequence(F.lit(0), F.size(words) - 1), gone)
+            return F.array_join(F.transform(stays, lambda i: F.get(words, i)), "")
+
+        kept = _once(F.regexp_extract_all(text, F.lit(r"\S+\s*"), F.lit(0)), left)
+        return F.struct(F.concat(F.regexp_extract(text, r"^\s*", 0), kept).alias("text"), F.size(gone).cast("long").alias("n"))
+
+    cut = F.when(F.col("ranges").isNotNull(), _once(_once(words_of(text), covered), rest))
+    joined = numbered.join(found, (row_id == F.col("id")) & (F.xxhash64(text) == F.col("copy")), "left")
+    # The cut text is made once, in a column of its own, and not for each of its uses.
+    made = joined.select(*names.values(), F.explode(F.array(cut)).alias("cut"))
+    removed = F.coalesce("cut.n", F.lit(0)).cast("long")
+    return made.select(*[(F.when(removed > 0, F.col("cut.text")).otherwise(text) if c == text_col else F.col(n)).alias(c)
+                         for c, n in names.items()], removed.alias("words_removed"))
