@@ -14,9 +14,8 @@ from tidemark.llm.tables import read, settle
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a unique ``_row`` in the order of their ids, as ids may repeat or be null."""
-    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    return settle(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    """The documents with a unique ``_row``, as ids may repeat or be null. The numbers are written, so that they stay."""
+    return settle(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
