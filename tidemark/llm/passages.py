@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import settle
 
 MIN_WORDS = 25
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -47,15 +48,17 @@ def smallest_of_stretches(keys: Column, width: int) -> Column:
 
 def marks(text: Column, min_words: int, length: int) -> Column:
     """Marks of ``length`` words as (position, hash), at least one of them in each run of ``min_words`` words."""
-    def of_hashes(hashes: Column) -> Column:
-        # The lower half of a key is its position.
-        keys = F.transform(F.slice(hashes, 1, F.size(hashes) - length + 1), lambda x, i: F.shiftleft(x, 32) + i)
-        lowest = F.slice(smallest_of_stretches(keys, min_words - length + 1), 1, F.size(hashes) - min_words + 1)
-        at = F.transform(F.array_distinct(lowest), lambda key: key.bitwiseAND(F.lit((1 << 32) - 1)).cast("int"))
-        return F.transform(at, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(hashes, i + 1, length)).alias("hash")))
+    def of_words(words: Column) -> Column:
+        # The upper half of a key is the word's hash, the lower half its position.
+        keys = F.transform(F.slice(words, 1, F.size(words) - length + 1), lambda word, i: F.shiftleft(F.xxhash64(word), 32) + i)
+        lowest = F.slice(smallest_of_stretches(keys, min_words - length + 1), 1, F.size(words) - min_words + 1)
 
-    return _once(F.transform(words_of(text), lambda word: F.xxhash64(word)),
-                 lambda h: F.when(F.size(h) >= min_words, of_hashes(h)))
+        def mark(key: Column) -> Column:
+            at = key.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+            return F.struct(at.alias("at"), F.xxhash64(F.slice(words, at + 1, length)).alias("hash"))
+        return F.transform(F.array_distinct(lowest), mark)
+
+    return _once(words_of(text), lambda words: F.when(F.size(words) >= min_words, of_words(words)))
 
 
 def matches(found: DataFrame, min_words: int, length: int) -> DataFrame:
@@ -89,7 +92,7 @@ def _agreeing(pairs: Column) -> Column:
 
 
 def repeated_ranges(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Per document of ``(id, copy, text)`` with repeated passages: its matches, with the words beside the first copies."""
+    """Per document of ``(id, copy, text)`` with repeated passages: its matches, with hashes of the words beside the first copies."""
     length = min_words // 2 + 1
     found = docs.select("id", "copy", F.explode(marks(F.col("text"), min_words, length)).alias("m")).select("id", "copy", "m.*")
     ranges = settle(matches(found, min_words, length), "matches")
@@ -97,10 +100,13 @@ def repeated_ranges(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     asked = ranges.groupBy(*first).agg(F.array_distinct(F.flatten(F.collect_set(F.array("first_start", "first_stop")))).alias("at"))
     edge = min_words - length
 
+    def hashes(words: Column) -> Column:
+        return F.transform(words, lambda word: F.hash(word))
+
     def beside(words: Column) -> Column:
         return F.transform("at", lambda at: F.struct(
-            at.alias("at"), F.slice(words, F.greatest(at - edge, F.lit(0)) + 1, F.least(at, F.lit(edge))).alias("before"),
-            F.slice(words, at + 1, edge).alias("after")))
+            at.alias("at"), hashes(F.slice(words, F.greatest(at - edge, F.lit(0)) + 1, F.least(at, F.lit(edge)))).alias("before"),
+            hashes(F.slice(words, at + 1, edge)).alias("after")))
 
     texts = docs.withColumnsRenamed({"id": "first_id", "copy": "first_copy"})
     sides = settle(texts.join(settle(asked, "asked"), first).select(*first, F.explode(_once(words_of(F.col("text")), beside)).alias("s"))
@@ -126,30 +132,32 @@ def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc
     names = {c: f"_column{i}" for i, c in enumerate(docs.columns)}
     numbered = docs.toDF(*names.values())
     row_id, text = F.col(names[id_col]), F.col(names[text_col])
-    rows = numbered.select(row_id.alias("id"), F.xxhash64(text).alias("copy"), text.alias("text")).filter("id is not null")
+    rows = numbered.select(row_id.alias("id"), F.hash(text).alias("copy"), text.alias("text")).filter("id is not null")
     found = settle(repeated_ranges(rows, min_words), "repeats")
 
     def covered(words: Column) -> Column:
         """Positions of all words in passages, each match having been extended by the words that agree."""
+        def agrees(at: Column, expected: Column) -> Column:
+            return F.coalesce(F.hash(F.rtrim(F.get(words, at), F.lit(WHITE_SPACE))) == expected, F.lit(False))
+
         def extended(r: Column) -> Column:
-            left = F.transform(F.reverse(r["before"]), lambda word, k: F.coalesce(F.get(words, r["start"] - k - 1) == word, F.lit(False)))
-            right = F.transform(r["after"], lambda word, k: F.coalesce(F.get(words, r["stop"] + k) == word, F.lit(False)))
+            left = F.transform(F.reverse(r["before"]), lambda word, k: agrees(r["start"] - k - 1, word))
+            right = F.transform(r["after"], lambda word, k: agrees(r["stop"] + k, word))
             return F.struct((r["start"] - _agreeing(left)).alias("start"), (r["stop"] + _agreeing(right)).alias("stop"))
 
         whole = F.filter(F.transform("ranges", extended), lambda r: r["stop"] - r["start"] >= min_words)
         return F.array_distinct(F.flatten(F.transform(whole, lambda r: F.sequence(r["start"], r["stop"] - 1))))
 
-    def rest(gone: Column) -> Column:
-        """The words that stay, with the white space after them, and how many go."""
-        def left(words: Column) -> Column:
+    def rest(words: Column) -> Column:
+        """The text without its passages, and how many words they had."""
+        def without(gone: Column) -> Column:
             stays = F.array_except(F.sequence(F.lit(0), F.size(words) - 1), gone)
-            return F.array_join(F.transform(stays, lambda i: F.get(words, i)), "")
-
-        kept = _once(F.regexp_extract_all(text, F.lit(r"\S+\s*"), F.lit(0)), left)
-        return F.struct(F.concat(F.regexp_extract(text, r"^\s*", 0), kept).alias("text"), F.size(gone).cast("long").alias("n"))
+            kept = F.array_join(F.transform(stays, lambda i: F.get(words, i)), "")
+            return F.struct(F.concat(F.regexp_extract(text, r"^\s*", 0), kept).alias("text"), F.size(gone).cast("long").alias("n"))
+        return _once(covered(words), without)
 
-    cut = F.when(F.col("ranges").isNotNull(), _once(_once(words_of(text), covered), rest))
-    joined = numbered.join(found, (row_id == F.col("id")) & (F.xxhash64(text) == F.col("copy")), "left")
+    cut = F.when(F.col("ranges").isNotNull(), _once(F.regexp_extract_all(text, F.lit(r"\S+\s*"), F.lit(0)), rest))
+    joined = numbered.join(found.hint("shuffle_hash"), (row_id == F.col("id")) & (F.hash(text) == F.col("copy")), "left")
     # The cut text is made once, in a column of its own, and not for each of its uses.
     made = joined.select(*names.values(), F.explode(F.array(cut)).alias("cut"))
     removed = F.coalesce("cut.n", F.lit(0)).cast("long")
