@@ -5,8 +5,8 @@ import pytest
 from tests.oracle import compare, duck
 from tidemark import jobs
 from tidemark.operators import catalog, changes, drift, fetch_log, fingerprint, health, imports, payloads, publishing, revisions, stats
-from tidemark.plans import replay
-from tidemark.streaming import alerts, change_stream, incremental, volume
+from tidemark.plans import archive, replay
+from tidemark.streaming import alerts, change_stream, incremental, overdue, volume
 
 CASES = {
     "asset_keys": (jobs.asset_keys, catalog.ASSET_KEYS_SQL),
@@ -54,6 +54,8 @@ CASES = {
     "duplicate_payloads": (jobs.duplicate_payloads, health.DUPLICATE_PAYLOADS_SQL),
     "payload_size_stats": (jobs.payload_size_stats, stats.PAYLOAD_SIZE_STATS_SQL),
     "distinct_payloads": (jobs.distinct_payloads, stats.DISTINCT_PAYLOADS_SQL),
+    "archive_payloads": (jobs.archive_payloads, archive.ARCHIVE_SQL),
+    "overdue_change_sets_stream": (jobs.overdue_change_sets_stream, overdue.OVERDUE_CHANGE_SETS_SQL),
     "replay_weekly_runs": (jobs.replay_weekly_runs, replay.REPLAY_WEEKLY_RUNS_SQL),
     "payload_validation": (jobs.payload_validation, payloads.PAYLOAD_VALIDATION_SQL),
     "latest_observations": (jobs.latest_observations, payloads.LATEST_OBSERVATIONS_SQL),
