@@ -18,13 +18,21 @@ def numbered(docs: DataFrame) -> DataFrame:
     return settle(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
 
 
+def without(rows: DataFrame, rejected: DataFrame, docs: DataFrame) -> DataFrame:
+    """The documents whose ``_row`` was not rejected.
+
+    The rejected numbers are written first. The planner then knows their size,
+    and moves texts to them only if they are too many to be sent to all tasks.
+    """
+    return rows.join(settle(rejected.select("_row"), "rejected"), "_row", "left_anti").select(docs.columns)
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the text rules and lie in their language's perplexity band."""
     rows = numbered(docs)
     labels = (rows.select("_row", "doc_id").join(read(spark, sf_dir, "labels"), "doc_id")
               .selectExpr("_row", "quality = 1 as good"))
-    kept = quality.judge(rows, id_col="_row", labels=labels).filter("kept")
-    return rows.join(kept.select("_row"), "_row", "left_semi").select(docs.columns)
+    return without(rows, quality.judge(rows, id_col="_row", labels=labels).filter("kept is not true"), docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,15 +44,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near copies."""
     rows = numbered(docs)
-    kept = near_copies.near_copies(rows, id_col="_row").filter("kept")
-    return rows.join(kept.select("_row"), "_row", "left_semi").select(docs.columns)
+    return without(rows, near_copies.near_copies(rows, id_col="_row").filter("kept is not true"), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that benchmark passages make up less than a twentieth of."""
     rows = numbered(docs)
-    found = benchmarks.report(rows, read(spark, sf_dir, "benchmark"), id_col="_row").filter("contaminated")
-    return rows.join(found.select("_row"), "_row", "left_anti").select(docs.columns)
+    return without(rows, benchmarks.report(rows, read(spark, sf_dir, "benchmark"), id_col="_row").filter("contaminated"), docs)
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
