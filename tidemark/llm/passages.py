@@ -62,7 +62,11 @@ def marks(text: Column, min_words: int, length: int) -> Column:
 
 
 def matches(found: DataFrame, min_words: int, length: int) -> DataFrame:
-    """Ranges of words (``start`` to ``stop``) that follow an earlier copy, which starts at ``first_start``."""
+    """The ``starts`` of word ranges that equal an earlier one, which lies from ``first_start`` to ``first_stop``.
+
+    A text that says the same over and over has many ranges like one first
+    copy; they share a row.
+    """
     found = found.repartition("hash")
     place = F.struct("id", "copy", "at")
     firsts = (found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
@@ -80,10 +84,11 @@ def matches(found: DataFrame, min_words: int, length: int) -> DataFrame:
     starts = F.filter("m", lambda m, i: ~follows(F.get("m", i - 1), m))
     stops = F.filter("m", lambda m, i: ~follows(m, F.get("m", i + 1)))
     ranges = F.explode(F.arrays_zip(starts.alias("a"), stops.alias("b"))).alias("r")
-    return rows.select("id", "copy", ranges).select(
-        "id", "copy", F.col("r.a.at").alias("start"), (F.col("r.b.at") + length).alias("stop"),
-        F.col("r.a.id").alias("first_id"), F.col("r.a.copy").alias("first_copy"),
+    found = rows.select("id", "copy", ranges).select(
+        "id", "copy", F.col("r.a.at").alias("start"), F.col("r.a.id").alias("first_id"), F.col("r.a.copy").alias("first_copy"),
         (F.col("r.a.at") - F.col("r.a.shift")).alias("first_start"), (F.col("r.b.at") + length - F.col("r.a.shift")).alias("first_stop"))
+    return found.groupBy("id", "copy", "first_id", "first_copy", "first_start", "first_stop").agg(
+        F.collect_list("start").alias("starts"))
 
 
 def _agreeing(pairs: Column) -> Column:
@@ -114,7 +119,8 @@ def repeated_ranges(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     before = sides.select(*first, F.col("at").alias("first_start"), "before")
     after = sides.select(*first, F.col("at").alias("first_stop"), "after")
     return (ranges.join(before, [*first, "first_start"]).join(after, [*first, "first_stop"])
-            .groupBy("id", "copy").agg(F.collect_list(F.struct("start", "stop", "before", "after")).alias("ranges")))
+            .groupBy("id", "copy").agg(F.collect_list(F.struct(
+                "starts", (F.col("first_stop") - F.col("first_start")).alias("length"), "before", "after")).alias("ranges")))
 
 
 def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
@@ -140,12 +146,14 @@ def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc
         def agrees(at: Column, expected: Column) -> Column:
             return F.coalesce(F.hash(F.rtrim(F.get(words, at), F.lit(WHITE_SPACE))) == expected, F.lit(False))
 
-        def extended(r: Column) -> Column:
-            left = F.transform(F.reverse(r["before"]), lambda word, k: agrees(r["start"] - k - 1, word))
-            right = F.transform(r["after"], lambda word, k: agrees(r["stop"] + k, word))
-            return F.struct((r["start"] - _agreeing(left)).alias("start"), (r["stop"] + _agreeing(right)).alias("stop"))
+        def extended(r: Column, start: Column) -> Column:
+            stop = start + r["length"]
+            left = F.transform(F.reverse(r["before"]), lambda word, k: agrees(start - k - 1, word))
+            right = F.transform(r["after"], lambda word, k: agrees(stop + k, word))
+            return F.struct((start - _agreeing(left)).alias("start"), (stop + _agreeing(right)).alias("stop"))
 
-        whole = F.filter(F.transform("ranges", extended), lambda r: r["stop"] - r["start"] >= min_words)
+        found = F.flatten(F.transform("ranges", lambda r: F.transform(r["starts"], lambda start: extended(r, start))))
+        whole = F.filter(found, lambda r: r["stop"] - r["start"] >= min_words)
         return F.array_distinct(F.flatten(F.transform(whole, lambda r: F.sequence(r["start"], r["stop"] - 1))))
 
     def rest(words: Column) -> Column:
