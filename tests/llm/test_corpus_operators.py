@@ -131,6 +131,13 @@ def test_mixture_reaches_targets_of_scarce_values(spark):
         assert all(abs(sums[k].drawn - share * 36_000) < 1500 for k, share in shares.items())
 
 
+def test_a_mixture_can_be_mixed_again(spark):
+    rows = docs_of(spark, ["one two", "three"]).withColumn("_source", F.lit(1))
+    once = mixing.mix(rows, ("source", "lang"))
+    twice = mixing.mix(once, ("source", "lang"))
+    assert twice.columns == once.columns and sorted(twice.collect()) == sorted(once.collect())
+
+
 def test_margins_are_not_summed_in_one_task(spark, monkeypatch):
     plans, settle = [], mixing.settle
     monkeypatch.setattr(mixing, "settle", lambda df, purpose: plans.append(df._jdf.queryExecution().toString()) or settle(df, purpose))
@@ -149,6 +156,33 @@ def test_benchmark_hits_by_brute_force(spark):
     assert got[0].items_sha256 == hashlib.sha256(b"0").hexdigest()
 
 
+def test_benchmark_report_against_all_windows(spark):
+    rng = random.Random(12)
+    vocabulary = [*VOWELS, "É", "x1"]
+    items = [(i if i % 5 else None, "-".join(rng.choices(vocabulary, k=rng.choice([1, 4, 13, 15, 40])))) for i in range(1, 30)]
+    texts = [None, "", "?!"] + [" ".join(rng.choices(vocabulary, k=rng.randrange(1, 80))) for _ in range(30)]
+    texts += [f"{texts[k + 5]}. {items[k][1].upper()} {texts[k + 9]}" for k in range(20)]
+
+    def words(text):
+        return [w.translate({c: c + 32 for c in range(65, 91)}) for w in re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub(
+            "[A-Z]", lambda m: m.group().lower(), text or ""))]
+    want = []
+    for text in texts:
+        own, hit, found = words(text), set(), set()
+        for item, item_text in items:
+            parts = words(item_text)
+            size = min(13, len(parts))
+            windows = {tuple(parts[k:k + size]) for k in range(len(parts) - size + 1)}
+            at = [k for k in range(len(own) - size + 1) if tuple(own[k:k + size]) in windows]
+            hit |= {k + j for k in at for j in range(size)}
+            found |= {str(item)} if at and item else set()
+        digest = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
+        want.append((len(own), len(hit), len(found), digest, len(hit) > 0 and 20 * len(hit) >= len(own)))
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    got = {r.doc_id: tuple(r)[1:] for r in benchmarks.report(docs_of(spark, texts), bench).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def test_benchmark_size_does_not_change_the_rows(odd, monkeypatch):
     bench = odd.select(F.col("doc_id").alias("item_id"), "text").filter("length(text) < 100")
     once = sorted(map(tuple, benchmarks.report(odd, bench).collect()), key=str)
@@ -168,6 +202,47 @@ def test_models_tell_random_strings_from_identifiers(spark):
     assert secrets.base_spans(text) == [(2, 0, 22), (25, 1, 41), (42, 2, 74)]
 
 
+def test_keys_without_a_known_form_are_found_in_held_out_texts(spark, data_dir):
+    """Keys made up for the test, in five alphabets and lengths, are planted in half of the texts; the models see only the others."""
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").filter("text is not null").select("doc_id", "text")
+    model = secrets.train(docs.filter("doc_id % 2 = 0").select("text"))
+    rng = random.Random(11)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    alphabets = [letters + letters.lower() + "0123456789+/", letters + letters.lower() + "0123456789", letters + "234567",
+                 letters.lower() + "0123456789", "0123456789ABCDEF"]
+    found = planted = wrong = ordinary = 0
+    for i, (_, text) in enumerate(sorted(docs.filter("doc_id % 2 = 1").collect())):
+        key = "".join(rng.choices(alphabets[i % 5], k=rng.choice([16, 20, 24, 32, 64])))
+        start = len(text) + 1
+        base, spans = secrets.find(f"{text} {key} end", model)
+        added = {(a, b) for a, kind, b in spans if kind == len(secrets.PATTERNS)}
+        assert set(base) <= set(spans)
+        planted, found = planted + 1, found + ((start, start + len(key)) in added)
+        ordinary += len(secrets.other_tokens(text, secrets.base_spans(text)))
+        wrong += len({(a, b) for a, b in added if b < start})
+    assert planted > 400 and found >= 0.97 * planted
+    assert ordinary > 50 and wrong <= 0.01 * ordinary
+
+
+def test_secret_spans_by_brute_force(spark):
+    rng = random.Random(13)
+    parts = ["token", "API_key", "passwd", ": ", "=", " = \"", "'", "AKIA", "ABCD1234EFGH", "0a1b2c3d" * 4, "deadbeef", " ", "é", "\n", "ſecret"]
+    texts = [None, ""] + ["".join(rng.choices(parts, k=12)) for _ in range(300)]
+    got = {r.doc_id: r for r in secrets.scan_secrets(docs_of(spark, texts)).collect()}
+    assign = re.compile(r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|"""
+                        r"""[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+    for i, text in enumerate(texts):
+        text = text or ""
+        kinds = [[m.span() for m in assign.finditer(text) if len(m[2]) >= 8],
+                 [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16],
+                 [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]]
+        base = sorted((a, k, b) for k, spans in enumerate(kinds) for a, b in spans)
+        named = [f"{('assign', 'access', 'hex')[k]}:{a}:{b}" for a, k, b in base]
+        assert [got[i].n_assign, got[i].n_access, got[i].n_hex] == list(map(len, kinds))
+        assert got[i].base_sha256 == hashlib.sha256(",".join(named).encode()).hexdigest()
+        assert set(named) <= set(got[i].spans.split(",")) | {""}
+
+
 def test_pseudonyms_keep_format_links_and_can_be_reversed():
     text = "a.b7@mail.example 4111 1111 1111 1111 +1 (415) 555-0100 10.0.0.255 2024-02-29 31.12.1999 078-05-1120 2023-02-30"
     new, count = pseudonyms.replace(text, b"key")
@@ -177,6 +252,16 @@ def test_pseudonyms_keep_format_links_and_can_be_reversed():
     assert sorted(pseudonyms.permute(v, 1000, b"k", "t") for v in range(1000)) == list(range(1000))
 
 
+def test_phone_numbers_stay_dialable():
+    rng = random.Random(3)
+    for _ in range(500):  # made-up numbers, a third of which cannot be dialled
+        area, exchange, line = rng.randrange(1000), rng.randrange(1000), rng.randrange(10_000)
+        text = f"+1 ({area:03}) {exchange:03}-{line:04}"
+        new, count = pseudonyms.replace(text, b"key")
+        assert count == 1 and (new[4] > "1" and new[9] > "1") == (area >= 200 and exchange >= 200)
+        assert pseudonyms.replace(new, b"key", back=True) == (text, 1)
+
+
 def test_archives_round_trip(spark, workdir):
     long, pages = "<p>\r\n\r\nWARC/1.1\r\n</p>\r\n" * 20, []
     for i, html in enumerate([long, "short", long, "short", None, "", long + "\r\n\r\n", "é\n" * 99, "\r\n", long]):
@@ -241,6 +326,26 @@ def test_quality_measures_and_bands(spark):
     assert (loop.n_words, loop.word_chars, loop.n_dup_lines, loop.n_repeat_words) == (120, 120, 19, 120) and loop.base_failed
 
 
+def test_quality_measures_by_brute_force(spark):
+    rng = random.Random(14)
+    parts = ["a", "b", "é#", "$x|", "<&>", "\x1f", "\u00a0"]
+    texts = [None, "", "\n\n"] + ["".join(rng.choice(parts) + rng.choice([" ", "\n", "\t", " \n", ""])
+                                     for _ in range(rng.randrange(60))) for _ in range(200)]
+    got = {r.doc_id: r for r in quality.judge(docs_of(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        text = text or ""
+        words, lines = re.findall(r"[^\x20\x09-\x0D]+", text), text.split("\n")
+        places = {}
+        for k in range(len(words) - 4):
+            places.setdefault(tuple(words[k:k + 5]), []).append(k)
+        repeated = {k + j for at in places.values() if len(at) > 1 for k in at for j in range(5)}
+        again = sum(bool(re.search(r"[^\x20\x09-\x0D]", line)) and line in lines[:k] for k, line in enumerate(lines))
+        want = [len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), again, len(repeated)]
+        failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
+        assert [got[i][c] for c in quality.MEASURES] == want and got[i].base_failed == failed
+        assert not (failed and got[i].kept)
+
+
 def test_quality_bands_tell_held_out_labels(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").selectExpr("doc_id", "quality = 1 as good")

@@ -80,7 +80,7 @@ def _scan(windows):
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(hits, longs), pa.array(starts, longs),
-                 pa.array(ends, longs), pa.array([sorted(map(str, x)) for x in items], pa.list_(pa.string()))],
+                 pa.array(ends, longs), pa.array([sorted(str(i) for i in x if i is not None) for x in items], pa.list_(pa.string()))],
                 ["id", "n_words", "hits", "starts", "ends", "items"])
     return run
 

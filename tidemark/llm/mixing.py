@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import settle
 
 MARGINS = ("source", "lang", "topic")
+RESULTS = ("tokens", "probability", "sampled", "expected_copies", "copies")
 # Part of all tokens that the sample holds.
 SAMPLE_SHARE = 0.6
 # Default targets are shares of tokens raised to this power, which lifts small sources against large ones.
@@ -94,8 +95,10 @@ def mix(docs: DataFrame, margins: tuple[str, ...] = MARGINS, targets: dict[str,
     then above 1, and ``copies`` is that number rounded up or down by the
     draw. A document's draw depends on its id alone, or on its text if it has
     none, so a rerun samples the same documents. A null source, language or topic is a value of its own.
-    Documents without tokens have probability 0.
+    Documents without tokens have probability 0. The added columns replace those
+    of the same names, so that a sample can be mixed again.
     """
+    docs = docs.drop(*RESULTS)
     tokens = F.coalesce(F.regexp_count(text_col, F.lit(r"\S+")), F.lit(0)).cast("long")
     cells = docs.select(*margins, tokens.alias("tokens")).groupBy(*margins).agg(F.sum("tokens").alias("tokens"))
     weights = settle(rake(cells, margins, targets, share), "mix").select(
@@ -104,8 +107,8 @@ def mix(docs: DataFrame, margins: tuple[str, ...] = MARGINS, targets: dict[str,
     same = [docs[m].eqNullSafe(weights[f"_{m}"]) for m in margins]
     key = F.when(docs[id_col].isNull(), F.xxhash64(docs[text_col])).otherwise(F.xxhash64(docs[id_col]))
     draw = F.pmod(key, F.lit(1 << 52)) / float(1 << 52)
-    expected = F.col("expected_copies")
+    expected = weights["expected_copies"]
     copies = F.floor(expected) + (draw < expected - F.floor(expected)).cast("long")
     return docs.join(weights, same).select(*[docs[c] for c in docs.columns], tokens.alias("tokens"),
                                            F.least(expected, F.lit(1.0)).alias("probability"),
-                                           (copies > 0).alias("sampled"), "expected_copies", copies.alias("copies"))
+                                           (copies > 0).alias("sampled"), expected, copies.alias("copies"))

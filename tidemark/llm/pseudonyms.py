@@ -61,6 +61,11 @@ def luhn(digits: str) -> int:
     return -total % 10
 
 
+def dialable(digits: str) -> bool:
+    """Whether neither the area code nor the exchange code of a ten-digit phone number starts with 0 or 1."""
+    return digits[0] > "1" and digits[3] > "1"
+
+
 def _fill(shape: str, digits: str) -> str:
     """Put ``digits`` in place of those of ``shape``, keeping its punctuation."""
     rest = iter(digits)
@@ -104,8 +109,13 @@ def _numbers(kind: str, text: str, key: bytes, back: bool) -> str | None:
         value, serial = divmod(value, 9999)
         area, group = divmod(value, 99)
         return f"{areas[area]:03}-{group + 1:02}-{serial + 1:04}"
+    # Repeating the permutation until the number is as valid as before keeps it one within each of the two groups.
     body = digits[-10:]
-    return _fill(text, digits[:-10] + str(permute(int(body), 10 ** 10, key, kind, back)).zfill(10))
+    valid = dialable(body)
+    while True:
+        body = str(permute(int(body), 10 ** 10, key, kind, back)).zfill(10)
+        if dialable(body) == valid:
+            return _fill(text, digits[:-10] + body)
 
 
 def _dates(text: str, key: bytes, back: bool) -> str | None:
@@ -144,9 +154,11 @@ def replace(text: str, key: bytes, back: bool = False) -> tuple[str, int]:
 def pseudonymise(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``text`` with pseudonyms, and ``n_replaced``.
 
-    Card numbers pass the Luhn check before and after; addresses, dates,
-    phone and social security numbers keep their format and stay valid; mail
-    addresses keep their domain. Numbers that fail validation stay as they
+    Card numbers pass the Luhn check before and after; addresses, dates and
+    social security numbers keep their format and stay valid; mail addresses
+    keep their domain. Phone numbers that can be dialled become others that
+    can, and those that cannot, which may be mistyped, become others that
+    cannot. Other numbers that fail validation stay as they
     are, as do null texts. Repeated rows give repeated results.
     """
     def run(batches):
