@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import (catalog, changes, drift, fetch_log, fingerprint, health, imports, models, payloads,
-                                published, publishing, revisions, similarity, stats)
-from tidemark.plans import archive, initial, missed, refresh, replay, store
+                                published, publishing, revisions, similarity, stats, vintages)
+from tidemark.plans import archive, initial, missed, refresh, repair, replay, store
 from tidemark.session import fresh_dir
 from tidemark.sources.tables import Tables
 from tidemark.streaming import alerts, change_stream as change_stream_op, import_status as import_stream
@@ -390,6 +390,20 @@ def publish_missed_changes(spark: SparkSession, root: str) -> DataFrame:
                                          t.revision_assets, fresh_dir(spark, "store"), AUDIT_AS_OF, RUN_ID)
 
 
+def repair_store(spark: SparkSession, root: str) -> DataFrame:
+    """Restore published payloads that the object store has lost, into a new store."""
+    t = Tables(spark, root)
+    return repair.repair_store(spark, t.revisions, t.revision_assets, t.stored_objects, t.snapshots,
+                               fresh_dir(spark, "store"), RUN_ID)
+
+
+def observation_vintages(spark: SparkSession, root: str) -> DataFrame:
+    """Write the history of all observations as a table, and read it back."""
+    path = fresh_dir(spark, "vintages")
+    vintages.observation_vintages(Tables(spark, root).snapshots).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def archive_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Archive the fetch log, compare the restored log with it, and list the archived payloads."""
     snaps = Tables(spark, root).snapshots

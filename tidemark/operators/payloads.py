@@ -118,9 +118,12 @@ def observation_restatements(snapshots: DataFrame) -> DataFrame:
 
 
 def first_release_values(snapshots: DataFrame) -> DataFrame:
-    """Per source and date: first published value and when, latest value and number of distinct values."""
-    valid = fetch_log.materialize(
-        validated_fetches(snapshots).filter(F.col("is_valid")).select("fetch_id", "source_id", "fetched_at"))
+    """Per source and date: first published value and when, latest value and number of distinct values.
+
+    Fetches that repeat the payload before them add nothing to any of these and are not parsed.
+    """
+    points = fetch_log.change_points(validated_fetches(snapshots).filter(F.col("is_valid"))).filter("changed")
+    valid = fetch_log.materialize(points.select("fetch_id", "source_id", "fetched_at"))
     obs = observations_of(snapshots, valid).filter(F.col("value").isNotNull() & F.col("obs_date").isNotNull())
     order = F.struct(*fetch_log.fetch_order())
     return (obs.groupBy("source_id", "obs_date")
