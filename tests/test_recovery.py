@@ -11,7 +11,7 @@ from tests.rows import snapshot, snapshots_df
 from tests.test_published import assets_of, bytes_by_tag, finalized, utc
 from tidemark import jobs
 from tidemark.operators import revisions, vintages
-from tidemark.plans import repair
+from tidemark.plans import repair, replay
 from tidemark.sources.tables import Tables
 
 
@@ -84,3 +84,26 @@ def test_repair_restores_published_bytes_once(spark, root, workdir):
     missing = revisions.missing_objects(t.revisions, t.revision_assets, listed)
     assert {(r.bucket, r.object_key) for r in missing.select(F.col("bucket"), "object_key").collect()} == {
         r[:2] for r in want if r[2] in ("no_bytes", "conflict")}
+
+
+def test_reclaimable_payloads_against_a_sequential_store(spark, root):
+    snapshots = Tables(spark, root).snapshots
+    rows = sorted(replay.replayed_assets(snapshots).collect(), key=lambda r: r.run_at)
+    store, versions, revisions_of = {}, {}, {}
+    for run_at in sorted({r.run_at for r in rows}):
+        run = [r for r in rows if r.run_at == run_at]
+        for r in run:
+            if store.get((r.bucket, r.object_key), (None, None))[1] != r.md5:
+                store[r.bucket, r.object_key] = run_at, r.md5
+                versions[run_at, r.bucket, r.object_key] = [r.md5, 0]
+        for name in {r.dataset_name for r in run if store[r.bucket, r.object_key][0] == run_at}:
+            listed = [(store[r.bucket, r.object_key][0], r.bucket, r.object_key) for r in run if r.dataset_name == name]
+            revisions_of.setdefault(name, []).append((run_at, listed))
+    for revisions_made in revisions_of.values():
+        for run_at, listed in revisions_made:
+            if run_at >= dt.datetime(2026, 1, 1) or run_at == revisions_made[-1][0]:
+                for version in listed:
+                    versions[version][1] += 1
+    got = jobs.reclaimable_payloads(spark, root).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(((*k, md5, n, n == 0) for k, (md5, n) in versions.items()), key=str)
+    assert any(r.reclaimable for r in got) and not all(r.reclaimable for r in got)

@@ -25,6 +25,8 @@ from tidemark.streaming import incremental, overdue, runner, volume
 UTC = dt.timezone.utc
 # Point in time for the "as of" reports on the fetch log.
 REPORT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=UTC)
+# Revisions before this time may be withdrawn.
+KEEP_FROM = dt.datetime(2026, 1, 1, tzinfo=UTC)
 # Point in time after the whole history, for revision audits and first publication.
 AUDIT_AS_OF = dt.datetime(2027, 2, 1, tzinfo=UTC)
 STALE_DAYS = 90
@@ -419,6 +421,10 @@ def replay_weekly_runs(spark: SparkSession, root: str) -> DataFrame:
     return replay.replay_weekly_runs(Tables(spark, root).snapshots)
 
 
+def reclaimable_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return replay.reclaimable_payloads(Tables(spark, root).snapshots, KEEP_FROM)
+
+
 # Streams
 
 def change_stream(spark: SparkSession, root: str) -> DataFrame:

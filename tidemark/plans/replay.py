@@ -36,8 +36,11 @@ def assign_runs(snapshots: DataFrame, first_run=FIRST_RUN) -> DataFrame:
     return rows.withColumn("run_at", F.timestamp_micros(F.lit(first_micros) + F.col("run_idx") * F.lit(WEEK_MICROS)))
 
 
-def replay_weekly_runs(snapshots: DataFrame, first_run=FIRST_RUN) -> DataFrame:
-    """Revisions committed by replaying every weekly run: ``run_at, dataset_name, n_assets, n_changed``."""
+def replayed_assets(snapshots: DataFrame, first_run=FIRST_RUN) -> DataFrame:
+    """The fetches of every eligible run, with ``changed`` where the store held other bytes, and ``stored_at``.
+
+    ``stored_at`` is the run that wrote the bytes which the store holds for the key after this run.
+    """
     runs = fetch_log.latest_by(assign_runs(snapshots, first_run), ["source_id", "run_idx"], fetch_log.fetch_order())
     key = Window.partitionBy("run_idx", "bucket", "object_key")
     runs = runs.withColumn("_collision", F.min("source_id").over(key) != F.max("source_id").over(key))
@@ -48,15 +51,40 @@ def replay_weekly_runs(snapshots: DataFrame, first_run=FIRST_RUN) -> DataFrame:
                .filter(F.col("_blocked")).select("run_idx", "dataset_name"))
     eligible = runs.join(blocked, ["run_idx", "dataset_name"], "left_anti")
     history = Window.partitionBy("bucket", "object_key").orderBy("run_idx", "fetch_id")
-    compared = (eligible.withColumn("_prev_md5", F.lag("md5").over(history))
-                .withColumn("_prev_size", F.lag("size").over(history))
-                .withColumn("changed", F.col("_prev_md5").isNull() | (F.col("_prev_md5") != F.col("md5"))
-                            | (F.col("_prev_size") != F.col("size"))))
-    per_run = compared.groupBy("run_at", "dataset_name").agg(
+    return (eligible.withColumn("_prev_md5", F.lag("md5").over(history))
+            .withColumn("_prev_size", F.lag("size").over(history))
+            .withColumn("changed", F.col("_prev_md5").isNull() | (F.col("_prev_md5") != F.col("md5"))
+                        | (F.col("_prev_size") != F.col("size")))
+            .withColumn("stored_at", F.max(F.when(F.col("changed"), F.col("run_at"))).over(history))
+            .drop("_prev_md5", "_prev_size", "_collision"))
+
+
+def replay_weekly_runs(snapshots: DataFrame, first_run=FIRST_RUN) -> DataFrame:
+    """Revisions committed by replaying every weekly run: ``run_at, dataset_name, n_assets, n_changed``."""
+    per_run = replayed_assets(snapshots, first_run).groupBy("run_at", "dataset_name").agg(
         F.count("*").alias("n_assets"), F.count_if(F.col("changed")).alias("n_changed"))
     return per_run.filter(F.col("n_changed") > 0)
 
 
+def reclaimable_payloads(snapshots: DataFrame, keep_from, first_run=FIRST_RUN) -> DataFrame:
+    """Every payload version that the replayed runs stored, and whether it could go with the revisions before ``keep_from``.
+
+    The newest revision of a dataset is kept whatever its age. A version is
+    ``reclaimable`` when none of the ``n_revisions`` that are kept lists it.
+    Nothing is deleted.
+    """
+    assets = fetch_log.materialize(replayed_assets(snapshots, first_run).select(
+        "run_at", "dataset_name", "bucket", "object_key", "md5", "changed", "stored_at"))
+    committed = assets.filter("changed").select("dataset_name", "run_at").distinct()
+    newest = committed.groupBy("dataset_name").agg(F.max("run_at").alias("newest"))
+    kept = (committed.join(newest, "dataset_name")
+            .select("dataset_name", "run_at", ((F.col("run_at") >= F.lit(keep_from).cast("timestamp"))
+                                               | (F.col("run_at") == F.col("newest"))).alias("kept")))
+    return (assets.join(kept, ["dataset_name", "run_at"]).groupBy(F.col("stored_at").alias("run_at"), "bucket", "object_key")
+            .agg(F.max(F.when(F.col("changed"), F.col("md5"))).alias("md5"), F.count_if("kept").alias("n_revisions"))
+            .withColumn("reclaimable", F.col("n_revisions") == 0))
+
+
 # Checking SQL (DuckDB): the replay stated with the eligible-run property described above.
 REPLAY_WEEKLY_RUNS_SQL = f"""
 WITH {_sql.FETCHES_CTE},
