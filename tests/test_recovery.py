@@ -11,7 +11,7 @@ from tests.rows import snapshot, snapshots_df
 from tests.test_published import assets_of, bytes_by_tag, finalized, utc
 from tidemark import jobs
 from tidemark.operators import revisions, vintages
-from tidemark.plans import repair, replay
+from tidemark.plans import recall, repair, replay, store
 from tidemark.sources.tables import Tables
 
 
@@ -107,3 +107,55 @@ def test_reclaimable_payloads_against_a_sequential_store(spark, root):
     got = jobs.reclaimable_payloads(spark, root).collect()
     assert sorted(map(tuple, got), key=str) == sorted(((*k, md5, n, n == 0) for k, (md5, n) in versions.items()), key=str)
     assert any(r.reclaimable for r in got) and not all(r.reclaimable for r in got)
+
+
+def test_recall_replaces_invalid_payloads_once(spark, root, workdir):
+    t = Tables(spark, root)
+    log = brute.fetches(root)
+    log = log[log.content.notna()].sort_values(["fetched_at", "fetch_id"])
+    bodies = {int(r.fetch_id): bytes(r.content) for r in log.itertuples()}
+    before, last = {}, {}
+    for r in log.itertuples():
+        before[int(r.fetch_id)] = last.get(r.source_id)
+        if brute.validate(bytes(r.content))[0] is None:
+            last[r.source_id] = int(r.fetch_id)
+    made = {}
+    for r in replay.replayed_assets(t.snapshots).collect():
+        made.setdefault((r.dataset_name, r.run_at), []).append(r)
+    made = {k: rows for k, rows in sorted(made.items()) if any(r.changed for r in rows)}
+    bad = {k: [r.fetch_id for r in rows if brute.validate(bodies[r.fetch_id])[0]] for k, rows in made.items()}
+    want, corrected = [], {}
+    for (name, run_at), wrong in bad.items():
+        if wrong:
+            good = [at for (other, at), w in bad.items() if other == name and at > run_at and not w]
+            n = sum(before[f] is not None for f in wrong)
+            want.append((run_at, name, len(made[name, run_at]), len(wrong), n, min(good, default=None)))
+            if n == len(wrong) and run_at == max(at for other, at in made if other == name):
+                corrected[name] = sorted(bodies[before[r.fetch_id] if r.fetch_id in wrong else r.fetch_id] for r in made[name, run_at])
+
+    def run(run_id):
+        got = recall.recall_bad_revisions(spark, t.snapshots, t.data_sets, workdir, dt.datetime(2027, 2, 1), run_id)
+        assert got.columns == ["run_at", "dataset_name", "n_assets", "n_invalid", "n_replaceable", "good_again_at"]
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+        return store.visible_revisions(spark, workdir).filter(F.col("run_id") == run_id).collect()
+
+    assert want and sorted(r.dataset_name for r in run(1) if r.finalized) == sorted(corrected)
+    published = {}
+    for r in store.read(spark, workdir, "objects").collect():
+        published.setdefault(r.dataset_name, []).append(bytes(r.content))
+    assert {name: sorted(found) for name, found in published.items()} == corrected
+    assert not run(2)
+
+
+def test_recall_corrects_a_dataset_and_reports_the_rest(spark, workdir):
+    good, newer, page = b"DATE,A\n2024-01-01,1\n", b"DATE,B\n2024-01-01,2\n", b"<html>made-up error page</html>"
+    rows = [snapshot(1, 1, good, days=0), snapshot(2, 1, page, days=7), snapshot(3, 2, newer, days=7, asset="other"),
+            snapshot(4, 3, page, days=7, dataset="never good")]
+    data_sets = spark.createDataFrame([("ds", "arn")], "dataset_name string, dataset_arn string")
+    args = (spark, snapshots_df(spark, rows), data_sets, workdir, dt.datetime(2027, 2, 1))
+    report = {r.dataset_name: (r.n_assets, r.n_invalid, r.n_replaceable) for r in recall.recall_bad_revisions(*args, 1).collect()}
+    assert report == {"ds": (2, 1, 1), "never good": (1, 1, 0)}
+    assert [r.dataset_name for r in store.visible_revisions(spark, workdir).collect()] == ["ds"]
+    assert sorted(bytes(r.content) for r in store.read(spark, workdir, "objects").collect()) == [good, newer]
+    recall.recall_bad_revisions(*args, 2)
+    assert store.visible_revisions(spark, workdir).count() == 1

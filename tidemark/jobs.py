@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import (catalog, changes, drift, fetch_log, fingerprint, health, imports, models, payloads,
                                 published, publishing, revisions, similarity, stats, vintages)
-from tidemark.plans import archive, initial, missed, refresh, repair, replay, store
+from tidemark.plans import archive, initial, missed, recall, refresh, repair, replay, store
 from tidemark.session import fresh_dir
 from tidemark.sources.tables import Tables
 from tidemark.streaming import alerts, change_stream as change_stream_op, import_status as import_stream
@@ -399,6 +399,12 @@ def repair_store(spark: SparkSession, root: str) -> DataFrame:
                                fresh_dir(spark, "store"), RUN_ID)
 
 
+def recall_bad_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Correct datasets whose newest revision holds invalid payloads, into a new store."""
+    t = Tables(spark, root)
+    return recall.recall_bad_revisions(spark, t.snapshots, t.data_sets, fresh_dir(spark, "store"), AUDIT_AS_OF, RUN_ID)
+
+
 def observation_vintages(spark: SparkSession, root: str) -> DataFrame:
     """Write the history of all observations as a table, and read it back."""
     path = fresh_dir(spark, "vintages")
