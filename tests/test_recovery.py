@@ -151,7 +151,7 @@ def test_recall_corrects_a_dataset_and_reports_the_rest(spark, workdir):
     good, newer, page = b"DATE,A\n2024-01-01,1\n", b"DATE,B\n2024-01-01,2\n", b"<html>made-up error page</html>"
     rows = [snapshot(1, 1, good, days=0), snapshot(2, 1, page, days=7), snapshot(3, 2, newer, days=7, asset="other"),
             snapshot(4, 3, page, days=7, dataset="never good")]
-    data_sets = spark.createDataFrame([("ds", "arn")], "dataset_name string, dataset_arn string")
+    data_sets = spark.createDataFrame([("ds", "arn", None)], "dataset_name string, dataset_arn string, product_id string")
     args = (spark, snapshots_df(spark, rows), data_sets, workdir, dt.datetime(2027, 2, 1))
     report = {r.dataset_name: (r.n_assets, r.n_invalid, r.n_replaceable) for r in recall.recall_bad_revisions(*args, 1).collect()}
     assert report == {"ds": (2, 1, 1), "never good": (1, 1, 0)}
