@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import math
 import random
 import re
 
@@ -346,6 +347,50 @@ def test_quality_measures_by_brute_force(spark):
         assert not (failed and got[i].kept)
 
 
+def plain_perplexity(texts, halves):
+    """Perplexities by modified Kneser-Ney models over five bytes, each half of the texts by the model of the other."""
+    padded = [b"\0" * 4 + t.encode() for t in texts]
+    grams = [[t[i:i + 5] for i in range(len(t) - 4)] for t in padded]
+    chance = {}
+    for half in (0, 1):
+        counts = [{g: 0 for of_text in grams for g in of_text}]
+        for text, of_text, own in zip(texts, grams, halves):
+            if own != half and 10 * len(re.findall(r"[#*$%&|<>]", text)) <= len(text.split()):
+                for g in of_text:
+                    counts[0][g] += 1
+        for _ in range(4):
+            shorter = {g[1:]: 0 for g in counts[0]}
+            for g, n in counts[0].items():
+                shorter[g[1:]] += n > 0
+            counts.insert(0, shorter)
+        lower = {b"": 1 / 256}
+        for level in counts:
+            n = [0] + [max(1, sum(c == k for c in level.values())) for k in (1, 2, 3, 4)]
+            off = [0] + [min(k, max(0.1, k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k])) for k in (1, 2, 3)]
+            total, rest = {}, {}
+            for g, c in level.items():
+                total[g[:-1]] = total.get(g[:-1], 0) + c
+                rest[g[:-1]] = rest.get(g[:-1], 0) + off[min(c, 3)]
+            lower = {g: (c - off[min(c, 3)] + rest[g[:-1]] * lower[g[1:]]) / total[g[:-1]] if total[g[:-1]] else lower[g[1:]]
+                     for g, c in level.items()}
+        chance[half] = lower
+    return [math.exp(-sum(math.log(chance[half][g]) for g in of_text) / max(1, len(of_text))) for of_text, half in zip(grams, halves)]
+
+
+@pytest.mark.parametrize("slots", [quality.SLOTS, 101])
+def test_quality_perplexity_by_brute_force(spark, monkeypatch, slots):
+    """With few slots, most n-grams are joined to the model."""
+    monkeypatch.setattr(quality, "SLOTS", slots)
+    rng = random.Random(21)
+    texts = [prose(rng, rng.randrange(1, 30)) + rng.choice(["", " é ü", " ## $$"]) for _ in range(60)] + ["", "a", "a"]
+    docs = docs_of(spark, texts).withColumn("lang", F.when(F.col("doc_id") % 3 > 0, "en"))
+    halves = [r.h for r in docs.orderBy("doc_id").select(F.xxhash64("text").bitwiseAND(F.lit(1)).alias("h")).collect()]
+    got = {r.doc_id: r.perplexity for r in quality.judge(docs).collect()}
+    for ids in (range(0, len(texts), 3), [i for i in range(len(texts)) if i % 3]):
+        want = plain_perplexity([texts[i] for i in ids], [halves[i] for i in ids])
+        assert [got[i] for i in ids] == pytest.approx(want, rel=1e-4)
+
+
 def test_quality_bands_tell_held_out_labels(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").selectExpr("doc_id", "quality = 1 as good")
