@@ -5,6 +5,7 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute
 from tests.rows import UTC, snapshot, snapshots_df, table, ts
@@ -86,6 +87,18 @@ def test_release_notes(spark, root):
     assert want and sorted(got) == sorted(want)
 
 
+def test_release_notes_hold_no_row_for_each_observation(spark):
+    """Compared series meet as arrays: no step sorts or groups single observations."""
+    days = [f"20{y:02}-{m:02}-01" for y in range(10, 40) for m in range(1, 13)]
+    old = "DATE,X\n" + "".join(f"{d},1.5\n" for d in days[:-2])
+    new = "DATE,X\r\n" + "".join(f"{d},{'.' if i == 3 else '1.50' if i else 2}\r\n" for i, d in enumerate(days) if i != 5)
+    snaps = snapshots_df(spark, [snapshot(1, 1, old.encode()), snapshot(2, 1, new.encode()), snapshot(2, 1, new.encode())])
+    pairs = snaps.groupBy().agg(F.max("fetch_id").alias("new_id"), F.min("fetch_id").alias("old_id"))
+    found = published.content_changes(pairs, snaps)
+    assert [tuple(r)[2:] for r in found.collect()] == [(2, 2, 1, dt.date(2039, 12, 1))]
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def missed_by_hand(root):
     """Per dataset: current payloads, those that were missed, and whether two sources share a key."""
     newest = {}

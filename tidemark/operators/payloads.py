@@ -89,6 +89,23 @@ def observations_of(snapshots: DataFrame, chosen: DataFrame) -> DataFrame:
     return obs.join(chosen, "fetch_id")
 
 
+def series_arrays(bodies: DataFrame) -> DataFrame:
+    """Each payload's ``dates`` and ``values`` as two arrays in line order, in place of its ``content``.
+
+    An observation takes 12 bytes this way, and a row of its own about a hundred.
+    """
+    keep = [c for c in bodies.columns if c != "content"]
+    texts = bodies.select(*keep, lines.payload_text_lines(F.col("content")).alias("_lines"))
+
+    def parsed(line: Column) -> Column:
+        fields = lines.parse_line(line)
+        return F.struct(fields["obs_date"].alias("obs_date"), fields["value"].alias("value"))
+
+    data = F.filter(F.slice("_lines", F.lit(2), F.size("_lines")), lambda line: line != "")
+    return texts.select(*keep, F.transform(data, parsed).alias("_series")).select(
+        *keep, F.col("_series.obs_date").alias("dates"), F.col("_series.value").alias("values"))
+
+
 def latest_valid_fetch(snapshots: DataFrame) -> DataFrame:
     """Each source's newest valid fetch (fetched_at, then fetch_id)."""
     valid = validated_fetches(snapshots).filter(F.col("is_valid"))

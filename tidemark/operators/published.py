@@ -82,23 +82,31 @@ def revision_release_notes(revisions: DataFrame, revision_assets: DataFrame, sna
 
 
 def content_changes(pairs: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Differences between pairs of valid payloads (``new_id``, ``old_id``), counted by observation date."""
+    """Differences between pairs of valid payloads (``new_id``, ``old_id``), counted by observation date.
+
+    The two series of a pair meet as arrays in one row, so that a task holds a
+    few bytes for each observation.
+    """
     both = [F.struct(F.col(name).alias("payload_id"), F.lit(name == "new_id").alias("is_new")) for name in ("new_id", "old_id")]
     sides = pairs.select("new_id", "old_id", F.explode(F.array(*both)).alias("side")).select("new_id", "old_id", "side.*")
     checked = with_validity(sides.select("payload_id").distinct(), snapshots).filter("problem is null")
-    valid = fetch_log.materialize(checked.select(F.col("payload_id").alias("fetch_id")))
-    values = payloads.observations_of(snapshots, valid).select(F.col("fetch_id").alias("payload_id"), "obs_date", "value")
+    valid = fetch_log.materialize(sides.join(checked.select("payload_id"), "payload_id"))
+    bodies = snapshots.filter(F.col("content").isNotNull()).select(F.col("fetch_id").alias("payload_id"), "content")
+    series = payloads.series_arrays(bodies.join(valid.select("payload_id").distinct(), "payload_id", "left_semi"))
 
     def side(is_new: bool):
-        return F.max(F.when(F.col("is_new") == is_new, F.struct("value")))
-
-    dates = (sides.join(values, "payload_id").groupBy("new_id", "old_id", "obs_date")
-             .agg(side(True).alias("new"), side(False).alias("old")))
-    restated = F.col("new").isNotNull() & F.col("old").isNotNull() & ~F.col("new.value").eqNullSafe(F.col("old.value"))
-    # Valid payloads have at least one date, so a pair with an invalid side shows by having dates of one side only.
-    return (dates.groupBy("new_id", "old_id")
-            .agg(F.count_if(F.col("old").isNull()).alias("n_added"), F.count_if(restated).alias("n_restated"),
-                 F.count_if(F.col("new").isNull()).alias("n_removed"),
-                 F.max(F.when(F.col("new").isNotNull(), F.col("obs_date"))).alias("last_date"),
-                 F.count("new").alias("_new"), F.count("old").alias("_old"))
-            .filter("_new > 0 and _old > 0").drop("_new", "_old"))
+        return F.any_value(F.when(F.col("is_new") == is_new, F.struct("dates", "values")), F.lit(True))
+
+    # Brought together first: series are then not sorted where they are read, in tasks as large as the files' parts.
+    # A fetch that landed twice gives equal rows, of which any one is taken.
+    met = (valid.join(series, "payload_id").repartition("new_id", "old_id").groupBy("new_id", "old_id")
+           .agg(side(True).alias("new"), side(False).alias("old")).filter("new is not null and old is not null"))
+
+    def observed(name: str):
+        return F.zip_with(f"{name}.dates", f"{name}.values", lambda day, value: F.concat_ws(" ", day.cast("string"), value.cast("string")))
+
+    # The dates of a valid payload differ from each other, so the sizes of sets count observations.
+    common = F.size(F.array_intersect("new.dates", "old.dates"))
+    return met.select("new_id", "old_id", (F.size("new.dates") - common).cast("long").alias("n_added"),
+                      (common - F.size(F.array_intersect(observed("new"), observed("old")))).cast("long").alias("n_restated"),
+                      (F.size("old.dates") - common).cast("long").alias("n_removed"), F.array_max("new.dates").alias("last_date"))
