@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import (archives, benchmarks, chat, mixing, near_copies, passages, pseudonyms, quality, secrets, urls)
+from tidemark.llm.tables import flag_listed
 
 DOCS = "doc_id long, text string, lang string, source string, id string, n long"
 ODD_TEXTS = [None, "", " \n\t", "one", "same words here again and again", "same words here again and again", "ä" * 50_000]
@@ -110,6 +111,21 @@ def test_passages_of_repeated_ids(spark):
     assert again.agg(F.sum("words_removed")).first()[0] == 0
 
 
+def test_texts_without_repeats_are_not_moved(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(40)) for i in range(300)]
+    texts.append("a b c " + texts[7])
+    docs = docs_of(spark, texts)
+    flags = {r.doc_id: r.listed for r in
+             flag_listed(docs, F.col("doc_id"), docs.select("doc_id").limit(5), "listed").select("doc_id", "listed").collect()}
+    assert len(flags) == 301 and 5 <= sum(flags.values()) < 10
+    out = passages.drop_repeats(docs)
+    assert {r.words_removed: r["count"] for r in out.groupBy("words_removed").count().collect()} == {0: 300, 40: 1}
+    plan = out._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union"
+    whole = plan.children().apply(1).toString()
+    assert whole.count("Join ") == whole.count("strategy=broadcast") == 1
+
+
 def test_mixture_reaches_its_targets(spark):
     rows = [(i, "w " * 10, ["en", "de"][i % 4 == 0], ["a", "b"][i % 3 == 0], "x", 1) for i in range(6000)]
     want = {"lang": {"en": 0.5, "de": 0.5}, "source": {"a": 0.6, "b": 0.4}}
