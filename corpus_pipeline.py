@@ -48,9 +48,13 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that benchmark passages make up less than a twentieth of."""
-    rows = numbered(docs)
-    return without(rows, benchmarks.report(rows, read(spark, sf_dir, "benchmark"), id_col="_row").filter("contaminated"), docs)
+    """Documents that benchmark passages make up less than a twentieth of.
+
+    Equal texts are judged alike, so the digest of a text stands for its rows, and they need not be numbered.
+    """
+    rows = docs.withColumn("_row", F.md5("text"))
+    found = benchmarks.report(rows, read(spark, sf_dir, "benchmark"), id_col="_row")
+    return without(rows, found.filter("contaminated"), docs)
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,3 +29,13 @@ def test_stages_judge_each_row_for_itself(spark, workdir):
     assert left(pipeline.drop_contaminated, [*rows, (None, item), (7, item)]) == rows
     sample = left(pipeline.sample_mixture, [(None, text) for text in texts])
     assert 10 < len(sample) < 38
+
+
+def test_decontamination_writes_no_copy_of_the_texts(spark, workdir, monkeypatch):
+    written = []
+    monkeypatch.setattr(pipeline, "settle", lambda df, purpose, settle=pipeline.settle: written.append(df.columns) or settle(df, purpose))
+    item = prose(random.Random(11), 30)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, item, "en", "s", 1), (1, "clean", "en", "s", 1), (2, None, "en", "s", 1)], DOCS)
+    assert sorted(r.doc_id for r in pipeline.drop_contaminated(spark, docs, workdir).collect()) == [1, 2]
+    assert written == [["_row"]]
