@@ -162,6 +162,14 @@ def test_margins_are_not_summed_in_one_task(spark, monkeypatch):
     assert plans and not any("Window" in plan for plan in plans)
 
 
+def test_a_margin_is_fitted_by_one_join(spark, monkeypatch):
+    joins, settle = [], mixing.settle
+    monkeypatch.setattr(mixing, "settle", lambda df, purpose: joins.append(
+        df._jdf.queryExecution().optimizedPlan().toString().count("Join ")) or settle(df, purpose))
+    mixing.mix(docs_of(spark, ["one two", "three"]), ("source", "lang")).collect()
+    assert max(joins) == 1
+
+
 def test_benchmark_hits_by_brute_force(spark):
     rng = random.Random(6)
     items = [prose(rng, n) for n in (30, 13, 5, 1)] + ["", None]

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from tidemark.llm import near_copies as groups
 from tidemark.llm.near_copies import near_copies, parity_sketch
 
 
@@ -58,3 +59,16 @@ def test_sketches_never_differ_more_than_their_sets():
         left = np.concatenate([common, rng.integers(0, 1 << 63, 30, np.uint64)])
         right = np.concatenate([common, rng.integers(0, 1 << 63, 9, np.uint64)])
         assert np.bitwise_count((parity_sketch(left) ^ parity_sketch(right)).view(np.uint64)).sum() <= 39
+
+
+def test_components_that_are_stars_are_not_searched_again(spark, monkeypatch):
+    written, settle = [], groups.settle
+    monkeypatch.setattr(groups, "settle", lambda df, purpose: written.append(purpose) or settle(df, purpose))
+
+    def components(*edges):
+        written.clear()
+        return dict(groups.components(spark.createDataFrame(edges, "a long, b long")).collect())
+
+    assert components((1, 2), (3, 1), (5, 4), (4, 5)) == {2: 1, 3: 1, 5: 4}
+    assert written == ["edges"]
+    assert components((9, 8), (8, 7), (7, 6), (6, 5), (2, 3), (4, 4)) == {9: 5, 8: 5, 7: 5, 6: 5, 3: 2}
