@@ -126,6 +126,13 @@ def test_texts_without_repeats_are_not_moved(spark):
     assert whole.count("Join ") == whole.count("strategy=broadcast") == 1
 
 
+def test_first_copies_are_found_in_one_pass(spark):
+    marks = spark.createDataFrame([(1, 0, 3, 7), (1, 0, 9, 7), (1, 0, 40, 7), (2, 0, 5, 7), (2, 0, 6, 8)], "id long, copy int, at int, hash long")
+    found = passages.matches(marks, 25, 13)
+    assert sorted((r.id, r.first_id, r.first_start, r.starts) for r in found.collect()) == [(1, 1, 3, [40]), (2, 1, 3, [5])]
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_mixture_reaches_its_targets(spark):
     rows = [(i, "w " * 10, ["en", "de"][i % 4 == 0], ["a", "b"][i % 3 == 0], "x", 1) for i in range(6000)]
     want = {"lang": {"en": 0.5, "de": 0.5}, "source": {"a": 0.6, "b": 0.4}}
